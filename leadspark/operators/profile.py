@@ -157,7 +157,7 @@ def prune_columns(df: DataFrame, columns: list[str], max_missing: float = 0.8) -
 def choose_encoding(df: DataFrame, columns: list[str], max_one_hot: int = 10) -> DataFrame:
     """One-hot for columns with fewer than ``max_one_hot`` distinct values, else target."""
     distinct = (_long_values(df, columns).where(F.col("value").isNotNull())
-                .groupBy("column_name", "value").agg()
+                .select("column_name", "value").distinct()
                 .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_distinct")))
     # Columns that are null everywhere have no row yet; they have 0 values.
     names = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
