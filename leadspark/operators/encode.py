@@ -52,11 +52,26 @@ class OneHot:
         return OneHot(cats)
 
     def dummy_names(self) -> list[str]:
-        return [f"{c}_{v}" for c, vs in self.categories.items() for v in vs[1:]]
+        """Matrix column names ``<column>_<category>``.
+
+        Categories compare exactly, but Spark resolves column names ignoring
+        case, so a name equal to an earlier one up to case gets a ``~k``
+        suffix.
+        """
+        seen: dict[str, int] = {}
+        names = []
+        for c, vs in self.categories.items():
+            for v in vs[1:]:
+                name = f"{c}_{v}"
+                k = seen.get(name.lower(), 0) + 1
+                seen[name.lower()] = k
+                names.append(name if k == 1 else f"{name}~{k}")
+        return names
 
     def columns(self) -> list[Column]:
-        return [(F.col(c) == F.lit(v)).cast("int").alias(f"{c}_{v}")
-                for c, vs in self.categories.items() for v in vs[1:]]
+        pairs = [(c, v) for c, vs in self.categories.items() for v in vs[1:]]
+        return [(F.col(c) == F.lit(v)).cast("int").alias(name)
+                for (c, v), name in zip(pairs, self.dummy_names())]
 
     def long_form(self, df: DataFrame, id_col: str = "lead_id") -> DataFrame:
         entries = [F.struct(F.lit(f"{c}_{v}").alias("dummy"),
