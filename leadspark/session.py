@@ -66,3 +66,26 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique path under the shared folder for one job's output."""
     base = checkpoint_dir(spark)
     return os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of a local session.
+
+    Pandas UDFs and ``mapInPandas`` functions live in this package, so
+    workers must import it.  On a cluster, install the package on the
+    executors (or pass it with ``--py-files``); in local mode the package
+    folder is zipped once per application and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
+        return
+    import shutil
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = tempfile.mkdtemp(prefix="leadspark-py-")
+    archive = shutil.make_archive(os.path.join(target, "leadspark"), "zip",
+                                  os.path.dirname(package_dir), os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from leadspark.session import new_work_path
+from leadspark.session import ship_package
 from leadspark.sources.tables import table_path, use_utc
 
 _S, _D = T.StringType(), T.DoubleType()
@@ -70,6 +71,7 @@ def nan_to_null(df: DataFrame) -> DataFrame:
 def read_contacts(spark: SparkSession, folder: str) -> DataFrame:
     """Read the contact export with its declared schema."""
     use_utc(spark)
+    ship_package(spark)
     return spark.read.schema(CONTACTS_SCHEMA).parquet(table_path(folder, "contacts"))
 
 

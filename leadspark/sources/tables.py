@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadspark.session import use_utc
+from leadspark.session import ship_package, use_utc
 
 TABLES = (
     "contacts",
@@ -31,4 +31,5 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a data folder; the session is switched to UTC."""
     use_utc(spark)
+    ship_package(spark)
     return spark.read.parquet(table_path(folder, name))
