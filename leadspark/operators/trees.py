@@ -4,9 +4,12 @@ A saved MLlib boosted-tree model stores its trees as a Parquet node table
 (per tree and node: split feature, threshold, children, leaf value and
 weighted row count) plus one weight per tree.  From that table alone:
 
+* ``score_with_node_arrays`` walks all trees at once over Arrow batches
+  with numpy (the node arrays are broadcast; their size is the model's),
+  which is how a compiled tree runtime scores, without the model object;
 * ``compiled_margin`` builds plain column expressions (nested ``when`` per
-  tree, trees summed in groups to keep generated code small), so scoring
-  needs no model object and runs under whole-stage code generation;
+  tree) - fine for small ensembles, but planning time grows with the node
+  count, so large ensembles use the array form;
 * ``tree_shap`` computes exact path-dependent Shapley values of the margin
   (Lundberg, Erion and Lee, "Consistent individualized feature attribution
   for tree ensembles", 2018, Algorithm 2), using the weighted row counts as
@@ -125,6 +128,75 @@ def compiled_margin(df: DataFrame, trees: list[Tree], features: list[str],
                                                                  range(0, len(trees), group)])
 
 
+@dataclass
+class NodeArrays:
+    """Trees as padded (tree x node) arrays for vectorised traversal."""
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+    weight: np.ndarray
+    depth: int
+
+
+def node_arrays(trees_: list[Tree]) -> NodeArrays:
+    size = max(len(t.left) for t in trees_)
+
+    def pad(values, fill, dtype):
+        out = np.full((len(trees_), size), fill, dtype=dtype)
+        for i, v in enumerate(values):
+            out[i, :len(v)] = v
+        return out
+
+    def depth(t: Tree, j: int = 0) -> int:
+        return 0 if t.left[j] < 0 else 1 + max(depth(t, t.left[j]), depth(t, t.right[j]))
+
+    return NodeArrays(pad([t.left for t in trees_], -1, np.int64),
+                      pad([t.right for t in trees_], -1, np.int64),
+                      pad([t.feature for t in trees_], -1, np.int64),
+                      pad([t.threshold for t in trees_], 0.0, np.float64),
+                      pad([t.value for t in trees_], 0.0, np.float64),
+                      np.array([t.weight for t in trees_], dtype=np.float64),
+                      max(depth(t) for t in trees_))
+
+
+def margins(x: np.ndarray, arrays: NodeArrays) -> np.ndarray:
+    """Log-odds margin of each row of ``x``: every tree walks one level per step."""
+    n, n_trees = x.shape[0], arrays.weight.shape[0]
+    node = np.zeros((n, n_trees), dtype=np.int64)
+    tree = np.arange(n_trees)[None, :]
+    for _ in range(arrays.depth):
+        feat = arrays.feature[tree, node]
+        leaf = feat < 0
+        xv = np.take_along_axis(x, np.where(leaf, 0, feat), axis=1)
+        # Spark sends a value left when it is <= the threshold (NaN goes right).
+        nxt = np.where(xv <= arrays.threshold[tree, node], arrays.left[tree, node],
+                       arrays.right[tree, node])
+        node = np.where(leaf, node, nxt)
+    return 2.0 * (arrays.value[tree, node] * arrays.weight[None, :]).sum(axis=1)
+
+
+def score_with_node_arrays(df: DataFrame, trees_: list[Tree], features: list[str],
+                           id_col: str = "lead_id") -> DataFrame:
+    """Probability from the node table, in Arrow batches; the arrays are broadcast."""
+    import pandas as pd
+    bc = df.sparkSession.sparkContext.broadcast(node_arrays(trees_))  # model-sized
+    names = [f"_f{i}" for i in range(len(features))]
+
+    def run(frames):
+        arrays = bc.value
+        for pdf in frames:
+            x = pdf[names].to_numpy(dtype=np.float64)
+            m = margins(x, arrays)
+            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "score": 1.0 / (1.0 + np.exp(-m))})
+
+    staged = df.select(id_col, *[F.col("`" + c + "`").cast("double").alias(n)
+                                 for c, n in zip(features, names)])
+    id_type = df.schema[id_col].dataType.simpleString()
+    return staged.mapInPandas(run, f"{id_col} {id_type}, score double")
+
+
 def probability(margin: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 

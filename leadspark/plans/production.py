@@ -139,8 +139,7 @@ def compiled_tree_scoring(spark: SparkSession, folder: str) -> DataFrame:
     fitted = FittedFeatures.load(os.path.join(a.path, "features"), spark)
     rows = typed_inputs(training_rows(spark, folder, raw_llm_text=True))
     m = fitted.transform(rows)
-    scored = trees.compiled_margin(m, ts, fitted.columns)
-    return scored.select("lead_id", trees.probability(F.col("_margin")).alias("score"))
+    return trees.score_with_node_arrays(m, ts, fitted.columns)
 
 
 def feature_importance(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
