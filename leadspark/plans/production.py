@@ -175,5 +175,10 @@ def shap_attributions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shap_summary(attributions: DataFrame) -> DataFrame:
-    """Mean absolute attribution per feature, largest first."""
+    """Mean absolute attribution per feature."""
     return attributions.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"))
+
+
+def shap_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Global view of the production model: mean |phi| per feature over the baseline sample."""
+    return shap_summary(shap_attributions(spark, folder))

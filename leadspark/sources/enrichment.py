@@ -51,7 +51,7 @@ def reply_items(reply: Column) -> Column:
     picked = F.when(trimmed.startswith("["), value).when(
         trimmed.startswith("{"),
         F.when(F.map_contains_key(as_object, "results"), as_object["results"])
-        .otherwise(F.element_at(F.map_values(as_object), 1)))
+        .otherwise(F.try_element_at(F.map_values(as_object), F.lit(1))))
     return F.from_json(picked, "array<string>")
 
 
@@ -67,7 +67,7 @@ def parse_enrichment_responses(calls: DataFrame) -> DataFrame:
     valid = typed.where(F.col("m").isNotNull() & F.col("idx").isNotNull()
                         & (F.col("idx") >= 0) & (F.col("idx") < F.size("lead_ids")))
     matched = valid.select(
-        F.element_at("lead_ids", (F.col("idx") + 1).cast("int")).alias("lead_id"), "preset",
+        F.get("lead_ids", F.col("idx").cast("int")).alias("lead_id"), "preset",
         F.col("m")[F.col("preset")].alias("value"), "call_id", "requested_at", "pos")
     best = matched.groupBy("lead_id", "preset").agg(F.max_by(
         F.struct("value", "call_id"), F.struct("requested_at", "call_id", "pos")).alias("b"))
