@@ -31,8 +31,9 @@ def label_engagement(contacts: DataFrame, keep: list[str] | None = None) -> Data
     (default: lead_id, _id, exported_at, laststate, status).
     """
     keep = keep or ["lead_id", "_id", "exported_at", "laststate", "status"]
-    return (contacts.select(*keep, engagement_label().alias("engaged"))
-            .where(F.col("engaged").isNotNull()))
+    # The same rule as a plain predicate, so the Parquet scan can push it down.
+    decided = F.col("laststate").isin(*POSITIVE_STATES) | (F.col("status") == DONE_STATUS)
+    return contacts.where(decided).select(*keep, engagement_label().alias("engaged"))
 
 
 LABEL_ENGAGEMENT_SQL = """

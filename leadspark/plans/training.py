@@ -24,7 +24,7 @@ from leadspark.plans.features import fit_features, split_rows
 from leadspark.plans.prepare import training_rows
 from leadspark.session import checkpoint_dir
 
-PARALLELISM = 4
+PARALLELISM = 8
 
 
 def runs_table(spark: SparkSession) -> str:
