@@ -118,6 +118,22 @@ class TargetEncoder:
         return joined.select(long[id_col], long.feature,
                              F.coalesce(self.stats.encoded, F.lit(self.prior)).alias("encoded"))
 
+    def add_columns(self, df: DataFrame, prefix: str = "te_") -> DataFrame:
+        """Add ``<prefix><feature>`` for each encoded column (unseen values take the prior).
+
+        One left join per column against that column's lookup rows: adaptive
+        execution broadcasts a small lookup at run time and keeps a shuffle
+        join for a large one; rows are never exploded or regrouped.
+        """
+        out = df
+        for c in self.columns_:
+            key = f"_te_key_{c}"
+            lookup = self.stats.where(F.col("feature") == c).select(
+                F.col("value").alias(key), F.col("encoded").alias(prefix + c))
+            out = out.join(lookup, out[c].eqNullSafe(lookup[key]), "left").drop(key)
+            out = out.withColumn(prefix + c, F.coalesce(F.col(prefix + c), F.lit(self.prior)))
+        return out
+
     def wide(self, df: DataFrame, id_col: str = "lead_id", prefix: str = "te_") -> DataFrame:
         """One column ``<prefix><feature>`` per encoded feature, keyed by ``id_col``."""
         long = self.long_form(df, id_col)

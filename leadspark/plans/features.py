@@ -126,8 +126,7 @@ class FittedFeatures:
         """Fixed-order numeric matrix: ``lead_id``, ``keep`` columns, then features."""
         base = rows.select("lead_id", *keep, *self.medians.columns(),
                            *fill_categories(list(CATEGORICAL)), *fx.text_feature_columns())
-        te = self.target.wide(base)
-        enc = base.join(te, "lead_id", "left")
+        enc = self.target.add_columns(base)
         feats = {c: F.col(c).cast("double") for c in NUMERIC}
         feats.update({c: F.col(f"`{c}`").cast("double") for c in fx.TEXT_FEATURES})
         feats.update({c: F.coalesce(F.col(f"te_{c}"), F.lit(self.target.prior)).cast("double")
