@@ -75,6 +75,41 @@ def read_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(CONTACTS_SCHEMA).parquet(table_path(folder, "contacts"))
 
 
+# Text the export tool writes for a missing value.
+NA_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "None")
+
+
+def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType = CONTACTS_SCHEMA) -> DataFrame:
+    """Read a headed CSV export (quoted multi-line text allowed) with a declared schema.
+
+    Missing-value tokens become null; the result has the same columns and
+    types as the Parquet export.
+    """
+    use_utc(spark)
+    ship_package(spark)
+    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("mode", "PERMISSIVE").schema(text_schema).csv(path))
+    cols = []
+    for f in schema.fields:
+        c = F.when(~F.col(f.name).isin(*NA_TOKENS), F.col(f.name))
+        cols.append((c if isinstance(f.dataType, T.StringType) else c.try_cast(f.dataType))
+                    .alias(f.name))
+    return raw.select(*cols)
+
+
+def write_csv_checked(df: DataFrame, path: str) -> DataFrame:
+    """Write a headed CSV (for outreach lists) and check row count on read-back."""
+    expected = df.count()
+    df.write.option("header", True).option("escape", '"').csv(path)
+    back = df.sparkSession.read.option("header", True).option("multiLine", True) \
+        .option("escape", '"').schema(T.StructType([T.StructField(c, T.StringType())
+                                                  for c in df.columns])).csv(path)
+    if back.count() != expected:
+        raise RuntimeError(f"wrote {expected} rows to {path} but read back another count")
+    return back
+
+
 def clean_contacts(raw: DataFrame) -> DataFrame:
     """Standardized names, NaN as null; rows and text unchanged."""
     return nan_to_null(standardize_columns(raw))

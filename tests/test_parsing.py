@@ -62,3 +62,19 @@ def test_enrichment_replies(spark):
     assert got[(102, "industry")] == ("IT", 3)  # latest call wins
     assert (101, "seniority") not in got and (103, "geography") not in got
     assert len(got) == 3
+
+
+def test_contacts_csv_roundtrip(spark, small):
+    import os
+    import tempfile
+
+    from leadspark.sources.contacts import read_contacts, read_contacts_csv, write_csv_checked
+    parquet = read_contacts(spark, small)
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-"), "contacts")
+    write_csv_checked(parquet, path)
+    back = read_contacts_csv(spark, path)
+    assert back.schema == parquet.schema
+    assert back.count() == parquet.count()
+    # Text survives the round trip except values equal to a missing-value token.
+    same = back.join(parquet, "lead_id").where(back["summary"].eqNullSafe(parquet["summary"]))
+    assert same.count() >= parquet.where("summary IS NULL OR summary <> ''").count()

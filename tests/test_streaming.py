@@ -51,3 +51,18 @@ def test_error_windows_stream_equals_batch(spark, small):
     streamed = error_windows_result(spark, target)
     batch = error_rate_windows(parse_request_lines(lines))
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_drift_windows_stream_equals_batch(spark, small):
+    from leadspark.plans.drift import weekly_drift
+    from leadspark.streaming.drift import drift_windows_result, start_drift_windows
+    root = tempfile.mkdtemp(prefix="drift-")
+    lines = read_table(spark, small, "prediction_lines")
+    landing, cp = os.path.join(root, "in"), os.path.join(root, "cp")
+    _land(lines, landing, 2, [0])
+    start_drift_windows(spark, landing, root, cp).awaitTermination()
+    _land(lines, landing, 2, [1])
+    start_drift_windows(spark, landing, root, cp).awaitTermination()
+    streamed = drift_windows_result(spark, root)
+    batch = weekly_drift(parse_prediction_lines(lines)).select(*streamed.columns)
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
