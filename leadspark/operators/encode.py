@@ -134,12 +134,6 @@ class TargetEncoder:
             out = out.withColumn(prefix + c, F.coalesce(F.col(prefix + c), F.lit(self.prior)))
         return out
 
-    def wide(self, df: DataFrame, id_col: str = "lead_id", prefix: str = "te_") -> DataFrame:
-        """One column ``<prefix><feature>`` per encoded feature, keyed by ``id_col``."""
-        long = self.long_form(df, id_col)
-        wide = long.groupBy(id_col).pivot("feature", self.columns_).agg(F.first("encoded"))
-        return wide.select(id_col, *[F.col(f"`{c}`").alias(prefix + c) for c in self.columns_])
-
 
 def sigmoid_weight(n: float, min_samples: float = 20.0, smoothing: float = 2.0) -> float:
     return 1.0 / (1.0 + math.exp(-(n - min_samples) / smoothing))

@@ -12,7 +12,6 @@ import os
 import uuid
 from dataclasses import dataclass
 
-import numpy as np
 import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ from leadspark.operators.models import ModelSpec, PRODUCTION_GBT, fit, score
 from leadspark.operators.ranking import score_confidence, score_label
 from leadspark.operators.split import hash_sample
 from leadspark.plans.features import FittedFeatures, fit_features, split_rows
-from leadspark.plans.prepare import LLM_COLUMNS, training_rows, validate_leads
+from leadspark.plans.prepare import training_rows, validate_leads
 from leadspark.session import new_work_path
 from leadspark.sources.enrichment import PRESETS
 

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from leadspark.operators import evaluate
 from leadspark.operators.models import (COMPARISON_GBT, ModelSpec, feature_sets, fit, fit_many,
                                         score)
-from leadspark.operators.ranking import ranking_quality
 from leadspark.plans.contacts import stratified_folds
 from leadspark.plans.features import fit_features, split_rows
 from leadspark.plans.prepare import training_rows
@@ -103,6 +102,7 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
                 **_metrics(scored)}
 
     results = fit_many(jobs, one, PARALLELISM)
+    m.unpersist()
     log_runs(spark, [{**r, "run_name": f"{r['model']}_{r['feature_set']}",
                       "params": dict(jobs[i][0].params)} for i, r in enumerate(results)])
     schema = ("model string, feature_set string, n_features int, accuracy double, "
@@ -153,6 +153,9 @@ def cross_validated_metrics(spark: SparkSession, folder: str, k: int = 5) -> Dat
                 for r in ev for metric in ("accuracy", "precision", "recall", "f1", "roc_auc")]
 
     out = [row for part in fit_many(jobs, one, PARALLELISM) for row in part]
+    for m, _ in mats.values():
+        m.unpersist()
+    rows.unpersist()
     df = spark.createDataFrame(out, "model string, feature_set string, split string, "
                                     "metric string, fold int, value double")
     return df.groupBy("model", "feature_set", "split", "metric").agg(
@@ -202,12 +205,11 @@ def overfit_report(spark: SparkSession, folder: str) -> DataFrame:
         return [(spec.kind, name, r["split"], "f1", f, float(r["f1"])) for r in ev]
 
     out = [row for part in fit_many(jobs, one, PARALLELISM) for row in part]
+    for m, _ in mats.values():
+        m.unpersist()
+    rows.unpersist()
     cv = spark.createDataFrame(out, "model string, feature_set string, split string, "
                                     "metric string, fold int, value double")
     cv = cv.groupBy("model", "feature_set", "split", "metric").agg(
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
     return evaluate.overfit_report(cv)
-
-
-def ranking_by_split(scored: DataFrame) -> DataFrame:
-    return ranking_quality(scored, ["split"])

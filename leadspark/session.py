@@ -17,10 +17,16 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app_name: str = "leadspark",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session configured the way the jobs expect."""
+                  shuffle_partitions: int = 8, extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a session configured the way the jobs expect.
+
+    In local mode the executors run inside the driver JVM, so the driver
+    heap is what the jobs get; it only applies when the JVM starts here.
+    """
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
