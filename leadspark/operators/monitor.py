@@ -274,3 +274,23 @@ SELECT CAST(ts AS DATE) AS day, COUNT(*) AS n, COUNT(*) FILTER (WHERE label = 'e
        (COUNT(*) FILTER (WHERE label = 'engaged'))::DOUBLE / COUNT(*) < 0.10 AS alert
 FROM p GROUP BY 1
 """
+
+
+def health_check_windows(requests: DataFrame, path: str = "/health", width: str = "5 minutes",
+                         min_failures: int = 3) -> DataFrame:
+    """Failed health checks per tumbling window, alerting at ``min_failures`` or more."""
+    checks = requests.where(F.col("endpoint") == path)
+    agg = checks.groupBy(F.window("ts", width).alias("w")).agg(
+        F.count(F.lit(1)).alias("checks"),
+        F.count_if(~_is_success(F.col("status_code"))).alias("failed"))
+    return agg.select(F.col("w.start").alias("window_start"), "checks", "failed",
+                      (F.col("failed") >= min_failures).alias("alert"))
+
+
+HEALTH_CHECK_ALERTS_SQL = f"""
+WITH r AS ({PARSED_REQUESTS_SQL})
+SELECT time_bucket(INTERVAL 5 MINUTE, ts) AS window_start, COUNT(*) AS checks,
+       COUNT(*) FILTER (WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 299) AS failed,
+       COUNT(*) FILTER (WHERE status_code IS NULL OR status_code NOT BETWEEN 200 AND 299) >= 3 AS alert
+FROM r WHERE endpoint = '/health' GROUP BY 1
+"""

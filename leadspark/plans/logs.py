@@ -78,3 +78,8 @@ def latency_alert_windows(spark, folder):
 
 def engagement_rate_alert(spark, folder):
     return monitor.engagement_rate_days(predictions(spark, folder))
+
+
+def health_check_alerts(spark, folder):
+    """Five-minute windows of health-check requests, alerting on three or more failures."""
+    return monitor.health_check_windows(requests(spark, folder))

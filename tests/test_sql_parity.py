@@ -44,6 +44,7 @@ CASES = [
     (logs.endpoint_latency_stats, monitor.ENDPOINT_LATENCY_STATS_SQL),
     (logs.health_windows, monitor.HEALTH_WINDOWS_SQL),
     (logs.engagement_rate_alert, monitor.ENGAGEMENT_RATE_ALERT_SQL),
+    (logs.health_check_alerts, monitor.HEALTH_CHECK_ALERTS_SQL),
     (prepare.parse_enrichment, PARSE_ENRICHMENT_RESPONSES_SQL),
     (prepare.enrichment_cost_report, enrich.COST_REPORT_SQL),
     (prepare.enrichment_budget_admission, enrich.BUDGET_ADMISSION_SQL),
