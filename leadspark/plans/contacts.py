@@ -22,10 +22,12 @@ def contacts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def labelled(spark: SparkSession, folder: str) -> DataFrame:
+    """Contacts with a decided outcome and their engagement label."""
     return labels.label_engagement(contacts(spark, folder))
 
 
 def label_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows before and after labelling, class counts, positive rate and ratio."""
     return labels.label_summary(contacts(spark, folder))
 
 
@@ -52,42 +54,51 @@ def latest_contact_state_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count, column count and columns per data type of the export."""
     return profile.data_profile(read_contacts(spark, folder))
 
 
 def missingness_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-column missing share, distinct values, top value and quality flags."""
     return profile.missingness_report(read_contacts(spark, folder))
 
 
 def value_frequencies(spark: SparkSession, folder: str, column: str = "companyIndustry") -> DataFrame:
+    """Count and share of each value of one export column."""
     return profile.value_frequencies(read_contacts(spark, folder), column)
 
 
 def skill_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each skill across all contacts."""
     return profile.token_frequencies(read_contacts(spark, folder), "skills", "skill")
 
 
 def engagement_rate_by_category(spark: SparkSession, folder: str,
                                 column: str = "industry") -> DataFrame:
+    """Labelled contacts and engagement rate per value of a column."""
     lab = labels.label_engagement(contacts(spark, folder), ["lead_id", column])
     return profile.engagement_rate_by_category(lab, column)
 
 
 def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekly export: response precision, lift, target ratio and decision."""
     return labels.campaign_performance(labelled(spark, folder))
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded 80/20 train/test split that keeps each class's share."""
     lab = labelled(spark, folder).select("lead_id", "engaged")
     return split.stratified_split(lab)
 
 
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
+    """Seeded assignment to five class-balanced folds."""
     lab = labelled(spark, folder).select("lead_id", "engaged")
     return split.stratified_folds(lab)
 
 
 def class_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """Class counts and balanced weights of the training rows."""
     train = stratified_split(spark, folder).where(F.col("split") == "train")
     return split.class_weights(train)
 
@@ -100,6 +111,7 @@ def baseline_sample(spark: SparkSession, folder: str, n: int = 100) -> DataFrame
 
 
 def baseline_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Majority-class and prior-rate random predictions for the test rows."""
     return split.baseline_classifier(stratified_split(spark, folder))
 
 

@@ -32,18 +32,22 @@ CATEGORICAL = ONE_HOT + TARGET_ENCODED
 
 
 def text_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Presence, size and job-role flags from summary, skills and job title."""
     return contacts(spark, folder).select("lead_id", *fx.text_feature_columns())
 
 
 def company_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Company size rank, age, maturity band and industry group flags."""
     return contacts(spark, folder).select("lead_id", *fx.company_feature_columns())
 
 
 def location_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Major-hub, country and same-location flags."""
     return contacts(spark, folder).select("lead_id", *fx.location_feature_columns())
 
 
 def interaction_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Four combined industry, size, age, hub and founder flags."""
     return contacts(spark, folder).select("lead_id", *fx.interaction_feature_columns())
 
 
@@ -58,6 +62,7 @@ def filled(rows: DataFrame, medians: Medians) -> DataFrame:
 
 
 def fill_missing_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Training medians for numeric gaps and UNKNOWN for categorical gaps."""
     rows = split_rows(spark, folder)
     medians = Medians.fit(rows.where(F.col("split") == "train"), list(NUMERIC))
     return filled(rows, medians)
@@ -72,18 +77,21 @@ def _filled_with_split(spark, folder):
 
 
 def one_hot_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Dummy values of low-cardinality categories learned on training rows."""
     rows = _filled_with_split(spark, folder)
     enc = OneHot.fit(rows.where(F.col("split") == "train"), list(ONE_HOT))
     return enc.long_form(rows)
 
 
 def target_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Smoothed engagement rate per category learned on training rows."""
     rows = _filled_with_split(spark, folder)
     enc = TargetEncoder.fit(rows.where(F.col("split") == "train"), list(TARGET_ENCODED))
     return enc.long_form(rows)
 
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric features scaled by training mean and population deviation."""
     rows = _filled_with_split(spark, folder)
     scaler = Scaler.fit(rows.where(F.col("split") == "train"), list(NUMERIC))
     scaled = rows.select("lead_id", *scaler.columns())
@@ -93,6 +101,7 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Null, infinity and constant checks of the numeric features."""
     return profile.check_feature_matrix(fill_missing_values(spark, folder), list(NUMERIC))
 
 
@@ -101,6 +110,7 @@ CORRELATION_COLUMNS = NUMERIC + ("has_summary", "has_skills", "has_jobtitle", "s
 
 
 def correlated_feature_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric feature pairs with |r| >= 0.9 and the member to drop."""
     rows = training_rows(spark, folder)
     text = rows.select("lead_id", *NUMERIC, *fx.text_feature_columns()[:6])
     return profile_correlations(text, list(CORRELATION_COLUMNS))

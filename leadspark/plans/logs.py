@@ -20,10 +20,12 @@ def requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_prediction_log(spark, folder):
+    """Typed prediction-log entries with the scored lead's fields as columns."""
     return predictions(spark, folder)
 
 
 def parse_request_log(spark, folder):
+    """Typed request-log entries, older and newer field names both read."""
     return requests(spark, folder)
 
 
@@ -37,46 +39,57 @@ def archive_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_stats(spark, folder):
+    """Logged score count, engaged share, quartiles and mean."""
     return monitor.score_stats(predictions(spark, folder))
 
 
 def inference_latency_stats(spark, folder):
+    """Inference latency statistics per model version."""
     return monitor.inference_latency_stats(predictions(spark, folder))
 
 
 def uptime_stats(spark, folder):
+    """Requests, success share and error share of the service."""
     return monitor.uptime_stats(requests(spark, folder))
 
 
 def score_histogram(spark, folder):
+    """Twenty equal-width score bins per predicted label, empty bins kept."""
     return monitor.score_histogram(predictions(spark, folder))
 
 
 def recent_predictions(spark, folder):
+    """The 100 newest log entries."""
     return monitor.recent_predictions(predictions(spark, folder, keep_raw=True))
 
 
 def recent_in_score_range(spark, folder):
+    """Of the 20 newest entries, those with a score between 0.3 and 0.7."""
     return monitor.recent_in_score_range(predictions(spark, folder, keep_raw=True))
 
 
 def monitoring_summary(spark, folder):
+    """The dashboard's headline figures in one row."""
     return monitor.monitoring_summary(predictions(spark, folder), requests(spark, folder))
 
 
 def endpoint_latency_stats(spark, folder):
+    """Requests, errors and response-time percentiles per endpoint and method."""
     return monitor.endpoint_latency_stats(requests(spark, folder))
 
 
 def health_windows(spark, folder):
+    """Error rate per ten-minute window, alerting above five percent."""
     return monitor.error_rate_windows(requests(spark, folder))
 
 
 def latency_alert_windows(spark, folder):
+    """Approximate p95 response time per five-minute window, alerting above 50 ms."""
     return monitor.latency_windows(requests(spark, folder))
 
 
 def engagement_rate_alert(spark, folder):
+    """Daily engaged share of predictions, alerting under ten percent."""
     return monitor.engagement_rate_days(predictions(spark, folder))
 
 

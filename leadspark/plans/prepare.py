@@ -105,20 +105,24 @@ def prune_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_enrichment(spark, folder):
+    """One enrichment value per contact and field, parsed from the model replies."""
     return parsed_enrichment(spark, folder)
 
 
 def enrichment_cost_report(spark, folder):
+    """Calls, failures, tokens and dollars per model."""
     return enrich.cost_report(read_table(spark, folder, "enrichment_calls"),
                               read_table(spark, folder, "model_prices"))
 
 
 def enrichment_budget_admission(spark, folder, budget_usd: float = 10.0):
+    """Calls replayed in time order against a budget: which were admitted."""
     return enrich.budget_admission(read_table(spark, folder, "enrichment_calls"),
                                    read_table(spark, folder, "model_prices"), budget_usd)
 
 
 def enrichment_coverage(spark, folder):
+    """Per field: contacts asked about, enriched, and failed or retried calls."""
     calls = read_table(spark, folder, "enrichment_calls")
     return enrich.coverage(calls, parse_enrichment_responses(calls))
 

@@ -20,50 +20,62 @@ def scored_labelled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_leads(spark, folder):
+    """Every currently scored lead with its 1-based position by score (ties by lead_id)."""
     return ranking.rank_leads(scored(spark, folder))
 
 
 def prediction_labels(spark, folder):
+    """The service's label (engaged at 0.5) and confidence band per scored lead."""
     return ranking.prediction_labels(scored(spark, folder))
 
 
 def priority_tiers(spark, folder):
+    """How many scored leads fall in each outreach priority tier."""
     return ranking.priority_tiers(scored(spark, folder))
 
 
 def top_k_leads(spark, folder, k: int = 20):
+    """The k best-scored leads: who to contact first."""
     return ranking.top_k_leads(scored(spark, folder), k)
 
 
 def leads_above_threshold(spark, folder, threshold: float = ranking.OUTREACH_THRESHOLD):
+    """All leads at or above the outreach threshold, ranked."""
     return ranking.leads_above_threshold(scored(spark, folder), threshold)
 
 
 def precision_at_k(spark, folder):
+    """Precision, list share and lift of the top k labelled leads for standard list sizes."""
     return ranking.precision_at_k(scored_labelled(spark, folder))
 
 
 def precision_recall_curve(spark, folder):
+    """Precision and recall at every distinct score threshold of labelled leads."""
     return ranking.precision_recall_curve(scored_labelled(spark, folder))
 
 
 def roc_curve(spark, folder):
+    """True and false positive rates at every distinct score threshold."""
     return ranking.roc_curve(scored_labelled(spark, folder))
 
 
 def ranking_quality(spark, folder):
+    """Average precision and ROC AUC of the exported scores on labelled leads."""
     return ranking.ranking_quality(scored_labelled(spark, folder))
 
 
 def threshold_for_precision(spark, folder, target: float = 0.65):
+    """The threshold reaching a target precision with the most recall, or unreachable."""
     return ranking.threshold_for_precision(scored_labelled(spark, folder), target)
 
 
 def batch_summary(spark, folder):
+    """Per model version and scorer: scored rows, mean score, predicted engaged."""
     return ranking.batch_summary(read_table(spark, folder, "lead_scores"))
 
 
 def compare_scorings(spark, folder, tolerance: float = 1e-4):
+    """Batch scores reconciled with one-at-a-time scores: OK, FAIL or SKIP per lead."""
     scores = read_table(spark, folder, "lead_scores")
     local = ranking.current_scores(scores)
     single = ranking.latest_non_null(scores, ranking.PRODUCTION_VERSION, "single")
@@ -71,14 +83,17 @@ def compare_scorings(spark, folder, tolerance: float = 1e-4):
 
 
 def ab_test_assignment(spark, folder):
+    """Model arm against a random control arm of the same size: precision and lift."""
     return ranking.ab_test_assignment(scored(spark, folder), labelled(spark, folder))
 
 
 def evaluate_classifier(spark, folder):
+    """Confusion counts and metrics of the exported scores on the train and test splits."""
     rows = scored(spark, folder).join(stratified_split(spark, folder), "lead_id")
     return evaluate.evaluate_scores(rows, "split", ["train", "test"])
 
 
 def classification_report(spark, folder):
+    """Per-class and averaged precision, recall and F1 on the test split."""
     rows = scored(spark, folder).join(stratified_split(spark, folder), "lead_id")
     return evaluate.classification_report(rows.where(F.col("split") == "test"))

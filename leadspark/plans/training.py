@@ -59,14 +59,17 @@ def _test_scores(spark, folder, spec: ModelSpec) -> DataFrame:
 
 
 def train_logistic_regression(spark, folder):
+    """Class-weighted logistic regression on scaled features; test-split scores."""
     return _test_scores(spark, folder, ModelSpec("logistic_regression"))
 
 
 def train_random_forest(spark, folder):
+    """Class-weighted random forest on unscaled features; test-split scores."""
     return _test_scores(spark, folder, ModelSpec("random_forest"))
 
 
 def train_boosted_trees(spark, folder):
+    """The production boosted trees' test-split scores and labels."""
     from leadspark.plans.production import production_artifacts
     art = production_artifacts(spark, folder)
     return art.test_scores.select("lead_id", "score", F.when(F.col("score") >= 0.5, "engaged")
