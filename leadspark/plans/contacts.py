@@ -38,6 +38,7 @@ def drop_personal_data(df: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def drop_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The export without personal-data and id/state columns, for modelling."""
     kept, _ = drop_personal_data(contacts(spark, folder))
     return kept
 

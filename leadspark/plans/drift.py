@@ -36,6 +36,7 @@ def _counts(rows: DataFrame):
 
 
 def score_drift_ks(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-sample KS test of logged scores, before and after the split date."""
     rows = sided(spark, folder)
     counts = drift.paired_counts(drift.long_values(rows, ["score"], True))
     ks = drift.ks_test(counts)
@@ -47,6 +48,7 @@ def score_drift_ks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def categorical_drift_chi2(spark: SparkSession, folder: str) -> DataFrame:
+    """Chi-square (or z) test per categorical input feature."""
     _, cat = _counts(sided(spark, folder))
     t = drift.chi2_test(cat)
     return t.select("feature", "test", "statistic", "p_value",
@@ -54,6 +56,7 @@ def categorical_drift_chi2(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distance_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Wasserstein (numeric) or Jensen-Shannon (categorical) distance per feature."""
     num, cat = _counts(sided(spark, folder))
     w = drift.wasserstein(num).select("feature", F.lit("wasserstein").alias("method"), "distance")
     j = drift.jensen_shannon(cat).select("feature", F.lit("jensen_shannon").alias("method"), "distance")
@@ -72,6 +75,7 @@ def _report(spark, folder):
 
 
 def data_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset drift verdict: features tested, drifted, and their share."""
     report, _, _ = _report(spark, folder)
     return drift.dataset_drift(report).drop("cmp")
 
@@ -85,6 +89,7 @@ def drift_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def psi_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Population stability index per input feature, banded."""
     rows = sided(spark, folder)
     num_long = drift.long_values(rows, drift.NUMERIC_FEATURES, True)
     cat = drift.paired_counts(drift.long_values(rows, drift.CATEGORICAL_FEATURES, False))
@@ -93,6 +98,7 @@ def psi_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cramers_v_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Cramer's V of period against category per categorical feature."""
     _, cat = _counts(sided(spark, folder))
     return drift.cramers_v(cat).drop("cmp")
 

@@ -93,6 +93,7 @@ def split_feature_types(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def choose_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """One-hot or target encoding per categorical column, by its distinct count."""
     rows = training_rows(spark, folder)
     cols = [f.name for f in rows.schema.fields
             if f.dataType.typeName() == "string" and f.name not in FREE_TEXT]
@@ -100,6 +101,7 @@ def choose_encoding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prune_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Modelling columns to drop: mostly missing, or at most one distinct value."""
     rows = training_rows(spark, folder)
     return profile.prune_columns(rows, [c for c in rows.columns if c not in ("lead_id", "engaged")])
 

@@ -83,6 +83,7 @@ def load_artifacts(spark: SparkSession, path: str) -> tuple[PipelineModel, Fitte
 
 
 def train_and_export_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, evaluate, save and register the production model; one summary row."""
     a = production_artifacts(spark, folder)
     row = (a.version, a.n_train, a.n_test, len(a.features.columns), a.metrics["f1"],
            a.metrics["precision"], a.metrics["recall"], a.metrics["roc_auc"])
@@ -142,6 +143,7 @@ def compiled_tree_scoring(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
+    """The production model's 20 most important features."""
     a = production_artifacts(spark, folder)
     gbt = a.model.stages[-1]
     imp = gbt.featureImportances.toArray()
