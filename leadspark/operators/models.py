@@ -125,7 +125,11 @@ def fit(spec: ModelSpec, train: DataFrame, features: list[str], label: str = LAB
             subsamplingRate=float(p["subsample"]),
             featureSubsetStrategy=str(p.get("feature_share", "all")),
             minInstancesPerNode=int(p.get("min_child_rows", 1)),
-            minInfoGain=float(p.get("min_gain", 0.0)), seed=spec.seed, cacheNodeIds=True)
+            minInfoGain=float(p.get("min_gain", 0.0)), seed=spec.seed,
+            # Lineage is cut every ``checkpoint_every`` iterations, so a lost
+            # executor costs at most that many iterations of recomputation.
+            checkpointInterval=int(p.get("checkpoint_every", 50)),
+            cacheNodeIds=bool(p.get("cache_node_ids", False)))
         stages = [VectorAssembler(inputCols=features, outputCol="features"), est]
     elif k == "majority":
         pos = train.agg(F.avg(F.col(label).cast("double"))).first()[0] or 0.0
