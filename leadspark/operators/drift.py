@@ -60,22 +60,40 @@ def _totals(counts: DataFrame) -> DataFrame:
         F.count_if(F.col("n_ref") > 0).alias("k_ref"), F.count(F.lit(1)).alias("k_all"))
 
 
-def ks_test(counts: DataFrame) -> DataFrame:
-    """Two-sample KS per (cmp, feature) on numeric value counts."""
+def numeric_distances(counts: DataFrame) -> DataFrame:
+    """KS statistic and reference-scaled Wasserstein-1 per (cmp, feature), one ordered pass.
+
+    Both come from the same running sums of reference and current counts in
+    value order: KS is the largest gap of the two distribution functions,
+    Wasserstein the gap integrated up to the next distinct value.
+    """
     tot = _totals(counts)
     cum = running_totals(counts, [F.col("value")], {"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
-                         group=["cmp", "feature"])
-    gap = cum.join(tot, ["cmp", "feature"]).select(
-        "cmp", "feature", F.abs(F.try_divide(F.col("c_ref"), F.col("tot_ref"))
-                                - F.try_divide(F.col("c_cur"), F.col("tot_cur"))).alias("gap"))
-    d = gap.groupBy("cmp", "feature").agg(F.max("gap").alias("statistic"))
-    out = tot.join(d, ["cmp", "feature"], "left")
+                         group=["cmp", "feature"], next_of="value")
+    j = cum.join(tot, ["cmp", "feature"])
+    gap = F.abs(F.try_divide(F.col("c_ref"), F.col("tot_ref"))
+                - F.try_divide(F.col("c_cur"), F.col("tot_cur")))
+    area = F.coalesce(gap * (F.col("next_value") - F.col("value")), F.lit(0.0))
+    agg = j.groupBy("cmp", "feature", "tot_ref", "tot_cur").agg(
+        F.max(gap).alias("statistic"), F.sum(area).alias("w"),
+        F.sum(F.col("n_ref") * F.col("value")).alias("_sx"),
+        F.sum(F.col("n_ref") * F.col("value") * F.col("value")).alias("_sxx"))
+    mean = F.col("_sx") / F.col("tot_ref")
+    sd = F.sqrt(F.greatest(F.col("_sxx") / F.col("tot_ref") - mean * mean, F.lit(0.0)))
     empty = (F.col("tot_ref") == 0) | (F.col("tot_cur") == 0)
-    stat = F.when(~empty, F.col("statistic"))
-    return out.select("cmp", "feature", F.col("tot_ref").alias("n_ref"), F.col("tot_cur").alias("n_cur"),
-                      stat.alias("statistic"),
-                      F.when(~empty, ks_pvalue_udf(F.col("statistic"), F.col("tot_ref"), F.col("tot_cur")))
-                      .alias("p_value"))
+    return agg.select(
+        "cmp", "feature", F.col("tot_ref").alias("n_ref"), F.col("tot_cur").alias("n_cur"),
+        F.when(~empty, F.col("statistic")).alias("statistic"),
+        F.when(~empty, ks_pvalue_udf(F.col("statistic"), F.col("tot_ref"), F.col("tot_cur")))
+        .alias("p_value"),
+        F.when(~empty & (sd > 1e-12 * F.greatest(F.abs(mean), F.lit(1.0))), F.col("w") / sd)
+        .alias("distance"))
+
+
+def ks_test(counts: DataFrame) -> DataFrame:
+    """Two-sample KS per (cmp, feature) on numeric value counts."""
+    return numeric_distances(counts).select("cmp", "feature", "n_ref", "n_cur", "statistic",
+                                            "p_value")
 
 
 def chi2_test(counts: DataFrame) -> DataFrame:
@@ -113,23 +131,7 @@ def chi2_test(counts: DataFrame) -> DataFrame:
 
 def wasserstein(counts: DataFrame) -> DataFrame:
     """Wasserstein-1 between the empirical distributions over the reference deviation."""
-    tot = _totals(counts)
-    cum = running_totals(counts, [F.col("value")], {"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
-                         group=["cmp", "feature"], next_of="value")
-    j = cum.join(tot, ["cmp", "feature"])
-    gap = F.abs(F.col("c_ref") / F.col("tot_ref") - F.col("c_cur") / F.col("tot_cur"))
-    area = F.coalesce(gap * (F.col("next_value") - F.col("value")), F.lit(0.0))
-    mom = counts.groupBy("cmp", "feature").agg(
-        F.sum(F.col("n_ref") * F.col("value")).alias("_sx"),
-        F.sum(F.col("n_ref") * F.col("value") * F.col("value")).alias("_sxx"))
-    w = j.groupBy("cmp", "feature", "tot_ref", "tot_cur").agg(F.sum(area).alias("w"))
-    out = w.join(mom, ["cmp", "feature"])
-    mean = F.col("_sx") / F.col("tot_ref")
-    var = F.greatest(F.col("_sxx") / F.col("tot_ref") - mean * mean, F.lit(0.0))
-    sd = F.sqrt(var)
-    return out.select("cmp", "feature", F.when(sd > 1e-12 * F.greatest(F.abs(mean), F.lit(1.0)),
-                                                F.col("w") / sd).alias("distance"),
-                      F.col("tot_ref").alias("n_ref"), F.col("tot_cur").alias("n_cur"))
+    return numeric_distances(counts).select("cmp", "feature", "distance", "n_ref", "n_cur")
 
 
 def jensen_shannon(counts: DataFrame) -> DataFrame:
@@ -207,10 +209,11 @@ def drift_report(num_counts: DataFrame, cat_counts: DataFrame,
         .withColumn("value", F.col("value").cast("string")))
 
     big = F.col("n_ref") > large_reference
-    ks = ks_test(num_c).select("cmp", "feature", F.lit("ks").alias("test"),
-                               F.col("p_value").alias("score"), "n_ref", "n_cur")
-    ws = wasserstein(num_c).select("cmp", "feature", F.lit("wasserstein").alias("test"),
-                                   F.col("distance").alias("score"), "n_ref", "n_cur")
+    dist = numeric_distances(num_c).persist()
+    ks = dist.select("cmp", "feature", F.lit("ks").alias("test"),
+                     F.col("p_value").alias("score"), "n_ref", "n_cur")
+    ws = dist.select("cmp", "feature", F.lit("wasserstein").alias("test"),
+                     F.col("distance").alias("score"), "n_ref", "n_cur")
     ch = chi2_test(cat_c).select("cmp", "feature", "test", F.col("p_value").alias("score"),
                                  "n_ref", "n_cur")
     js = jensen_shannon(cat_c).select("cmp", "feature", F.lit("jensen_shannon").alias("test"),

@@ -30,11 +30,9 @@ def parse_request_log(spark, folder):
 
 
 def archive_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the log into a new date-partitioned table; a second run adds nothing."""
+    """Archive the log into a new date-partitioned table (rerunning it adds nothing)."""
     path = new_work_path(spark, "prediction_archive")
-    rows = archive_rows(predictions(spark, folder, keep_raw=True))
-    append_new(spark, rows, path)
-    append_new(spark, rows, path)
+    append_new(spark, archive_rows(predictions(spark, folder, keep_raw=True)), path)
     return read_archive(spark, path)
 
 
