@@ -55,6 +55,8 @@ def paired_counts(long: DataFrame) -> DataFrame:
 
 
 def _totals(counts: DataFrame) -> DataFrame:
+    """Per (cmp, feature) totals: one row per comparison and feature, so always
+    broadcast when joined back (the join keys are few, a shuffle would skew)."""
     return counts.groupBy("cmp", "feature").agg(
         F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"),
         F.count_if(F.col("n_ref") > 0).alias("k_ref"), F.count(F.lit(1)).alias("k_all"))
@@ -70,7 +72,7 @@ def numeric_distances(counts: DataFrame) -> DataFrame:
     tot = _totals(counts)
     cum = running_totals(counts, [F.col("value")], {"c_ref": F.col("n_ref"), "c_cur": F.col("n_cur")},
                          group=["cmp", "feature"], next_of="value")
-    j = cum.join(tot, ["cmp", "feature"])
+    j = cum.join(F.broadcast(tot), ["cmp", "feature"])
     gap = F.abs(F.try_divide(F.col("c_ref"), F.col("tot_ref"))
                 - F.try_divide(F.col("c_cur"), F.col("tot_cur")))
     area = F.coalesce(gap * (F.col("next_value") - F.col("value")), F.lit(0.0))
@@ -104,7 +106,7 @@ def chi2_test(counts: DataFrame) -> DataFrame:
     current period need no row of their own.
     """
     tot = _totals(counts)
-    j = counts.join(tot, ["cmp", "feature"])
+    j = counts.join(F.broadcast(tot), ["cmp", "feature"])
     expected = F.col("tot_cur") * F.col("n_ref") / F.col("tot_ref")
     agg = j.groupBy("cmp", "feature", "tot_ref", "tot_cur", "k_ref", "k_all").agg(
         F.sum(F.when(F.col("n_ref") > 0, F.col("n_cur") * F.col("n_cur") / expected)).alias("_s"),
@@ -137,7 +139,7 @@ def wasserstein(counts: DataFrame) -> DataFrame:
 def jensen_shannon(counts: DataFrame) -> DataFrame:
     """Square root of the Jensen-Shannon divergence (natural log) of category shares."""
     tot = _totals(counts)
-    j = counts.join(tot, ["cmp", "feature"])
+    j = counts.join(F.broadcast(tot), ["cmp", "feature"])
     p = F.col("n_ref") / F.col("tot_ref")
     q = F.col("n_cur") / F.col("tot_cur")
     m = (p + q) / 2.0
@@ -151,7 +153,7 @@ def jensen_shannon(counts: DataFrame) -> DataFrame:
 def cramers_v(counts: DataFrame) -> DataFrame:
     """Cramer's V of the 2 x k (period x category) table."""
     tot = _totals(counts)
-    j = counts.join(tot, ["cmp", "feature"])
+    j = counts.join(F.broadcast(tot), ["cmp", "feature"])
     n = F.col("tot_ref") + F.col("tot_cur")
     col_total = F.col("n_ref") + F.col("n_cur")
     e_ref = F.col("tot_ref") * col_total / n
@@ -167,7 +169,7 @@ def psi_numeric(long: DataFrame, bins: int = 10) -> DataFrame:
     """Per (cmp, feature): reference-range equal-width bin of each value, counted by side."""
     rng = long.where(F.col("side") == "ref").groupBy("cmp", "feature").agg(
         F.min("value").alias("lo"), F.max("value").alias("hi"))
-    j = long.join(rng, ["cmp", "feature"])
+    j = long.join(F.broadcast(rng), ["cmp", "feature"])  # one row per (cmp, feature)
     w = (F.col("hi") - F.col("lo")) / bins
     b = F.when(w <= 0, F.lit(1)).otherwise(
         F.least(F.greatest(F.floor((F.col("value") - F.col("lo")) / w) + 1, F.lit(1)), F.lit(bins)))
@@ -177,7 +179,7 @@ def psi_numeric(long: DataFrame, bins: int = 10) -> DataFrame:
 def psi(counts: DataFrame, floor: float = 1e-4) -> DataFrame:
     """Population stability index over bins or categories, shares floored."""
     tot = _totals(counts)
-    j = counts.join(tot, ["cmp", "feature"])
+    j = counts.join(F.broadcast(tot), ["cmp", "feature"])
     q = F.greatest(F.col("n_ref") / F.col("tot_ref"), F.lit(floor))
     p = F.greatest(F.col("n_cur") / F.col("tot_cur"), F.lit(floor))
     agg = j.groupBy("cmp", "feature").agg(F.sum((p - q) * F.log(p / q)).alias("psi"))
@@ -203,9 +205,9 @@ def drift_report(num_counts: DataFrame, cat_counts: DataFrame,
     kinds = num_counts.select("cmp", "feature").distinct().join(ref_distinct, ["cmp", "feature"], "left")
     as_cat = kinds.where(F.coalesce(F.col("_kd"), F.lit(0)) <= max_categorical_values).select("cmp", "feature")
     as_num = kinds.where(F.coalesce(F.col("_kd"), F.lit(0)) > max_categorical_values).select("cmp", "feature")
-    num_c = num_counts.join(as_num, ["cmp", "feature"], "left_semi")
+    num_c = num_counts.join(F.broadcast(as_num), ["cmp", "feature"], "left_semi")
     cat_c = cat_counts.unionByName(
-        num_counts.join(as_cat, ["cmp", "feature"], "left_semi")
+        num_counts.join(F.broadcast(as_cat), ["cmp", "feature"], "left_semi")
         .withColumn("value", F.col("value").cast("string")))
 
     big = F.col("n_ref") > large_reference

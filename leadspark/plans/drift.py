@@ -151,7 +151,9 @@ def weekly_counts(entries: DataFrame, baseline_end: dt.datetime = BASELINE_END):
         cur = drift.long_values(later, features, numeric, week.cast("string"), F.lit("cur")) \
             .groupBy("cmp", "feature", "value").agg(F.count(F.lit(1)).alias("n_cur"))
         pairs = cur.select("cmp", "feature").distinct()
-        ref_w = pairs.join(ref, "feature").select("cmp", "feature", "value", "n_ref",
+        # (week, feature) pairs number weeks x features: broadcast them, so the
+        # baseline counts are never shuffled onto a handful of feature keys.
+        ref_w = ref.join(F.broadcast(pairs), "feature").select("cmp", "feature", "value", "n_ref",
                                                   F.lit(0).cast("long").alias("n_cur"))
         cur_w = cur.select("cmp", "feature", "value", F.lit(0).cast("long").alias("n_ref"), "n_cur")
         return ref_w.unionByName(cur_w).groupBy("cmp", "feature", "value").agg(
