@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadspark.operators import monitor
 from leadspark.session import new_work_path
-from leadspark.sources.archive import append_new, archive_rows, read_archive
+from leadspark.sources.archive import (REQUEST_ARCHIVE_COLUMNS, append_new, archive_rows,
+                                      read_archive, request_archive_rows)
 from leadspark.sources.logs import parse_prediction_lines, parse_request_lines
 from leadspark.sources.tables import read_table
 
@@ -94,3 +95,12 @@ def engagement_rate_alert(spark, folder):
 def health_check_alerts(spark, folder):
     """Five-minute windows of health-check requests, alerting on three or more failures."""
     return monitor.health_check_windows(requests(spark, folder))
+
+
+def archive_request_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Store request-log entries in a date-partitioned table with deterministic ids."""
+    path = new_work_path(spark, "request_archive")
+    lines = read_table(spark, folder, "request_lines")
+    rows = request_archive_rows(parse_request_lines(lines, keep_raw=True))
+    append_new(spark, rows, path, REQUEST_ARCHIVE_COLUMNS)
+    return spark.read.parquet(path).select(*REQUEST_ARCHIVE_COLUMNS)

@@ -34,14 +34,28 @@ def archive_rows(parsed: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["log_id"])
 
 
-def append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
+REQUEST_ARCHIVE_COLUMNS = ("log_id", "event_date", "created_at", "endpoint", "method",
+                           "status_code", "response_ms")
+
+
+def request_archive_rows(parsed: DataFrame) -> DataFrame:
+    """Archive rows of parsed request-log entries (``parse_request_lines(keep_raw=True)``)."""
+    rows = parsed.select(
+        log_id(F.col("source"), F.col("line")).alias("log_id"),
+        F.to_date("ts").alias("event_date"), F.col("ts").alias("created_at"),
+        "endpoint", "method", "status_code", "response_ms")
+    return rows.dropDuplicates(["log_id"])
+
+
+def append_new(spark: SparkSession, rows: DataFrame, path: str,
+               columns: tuple[str, ...] = ARCHIVE_COLUMNS) -> None:
     """Append the rows whose id is not yet archived under ``path``."""
     try:
         stored = spark.read.parquet(path).select("event_date", "log_id")
         fresh = rows.join(stored, ["event_date", "log_id"], "left_anti")
     except AnalysisException:
         fresh = rows
-    fresh = fresh.select(*ARCHIVE_COLUMNS)
+    fresh = fresh.select(*columns)
     fresh.write.mode("append").partitionBy("event_date").parquet(path)
 
 

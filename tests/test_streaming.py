@@ -66,3 +66,16 @@ def test_drift_windows_stream_equals_batch(spark, small):
     streamed = drift_windows_result(spark, root)
     batch = weekly_drift(parse_prediction_lines(lines)).select(*streamed.columns)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_request_archive_is_idempotent(spark, small):
+    from leadspark.sources.archive import REQUEST_ARCHIVE_COLUMNS, request_archive_rows
+    lines = read_table(spark, small, "request_lines")
+    rows = request_archive_rows(parse_request_lines(lines, keep_raw=True))
+    path = os.path.join(tempfile.mkdtemp(prefix="requests-"), "archive")
+    append_new(spark, rows, path, REQUEST_ARCHIVE_COLUMNS)
+    append_new(spark, rows.union(rows), path, REQUEST_ARCHIVE_COLUMNS)
+    stored = spark.read.parquet(path)
+    distinct = lines.select("source", "line").distinct()
+    parsed = parse_request_lines(distinct, keep_raw=True).count()
+    assert stored.count() == parsed == stored.select("log_id").distinct().count()
