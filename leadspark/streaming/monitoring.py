@@ -6,9 +6,10 @@
   own partials), and the current result sums the partials.  The result is
   the same as the batch job at any time.
 * Latency windows keep a bounded percentile sketch per window in Spark's
-  state store, with a watermark (default four days, longer than the
-  lateness seen in the logs) that lets old windows be evicted.  Each batch
-  upserts the windows it updated.
+  state store, so every line counts however late it arrives (repeated lines
+  can be re-written months later).  A watermark can be given to also cap the
+  number of windows kept, at the price of dropping lines older than it.
+  Each batch upserts the windows it updated.
 """
 
 from __future__ import annotations
@@ -55,9 +56,11 @@ def error_windows_result(spark: SparkSession, target: str, max_error_rate: float
 
 
 def start_latency_windows(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                          watermark: str = "4 days") -> StreamingQuery:
+                          watermark: str | None = None) -> StreamingQuery:
     """p95 latency per five-minute window with bounded state; windows upserted by start."""
-    parsed = parse_request_lines(_lines(spark, landing)).withWatermark("ts", watermark)
+    parsed = parse_request_lines(_lines(spark, landing))
+    if watermark:
+        parsed = parsed.withWatermark("ts", watermark)
     windows = latency_windows(parsed)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:

@@ -79,3 +79,32 @@ def test_request_archive_is_idempotent(spark, small):
     distinct = lines.select("source", "line").distinct()
     parsed = parse_request_lines(distinct, keep_raw=True).count()
     assert stored.count() == parsed == stored.select("log_id").distinct().count()
+
+
+def test_latency_windows_stream_matches_batch(spark, small):
+    from leadspark.operators.monitor import latency_windows
+    from leadspark.streaming.monitoring import start_latency_windows
+    root = tempfile.mkdtemp(prefix="latency-")
+    # Lines arrive in file order (late lines are at most days behind), first half first.
+    lines = read_table(spark, small, "request_lines").withColumn("_pos", F.monotonically_increasing_id())
+    half = lines.approxQuantile("_pos", [0.5], 0.0)[0]
+    landing, target, cp = (os.path.join(root, x) for x in ("in", "out", "cp"))
+    lines.where(F.col("_pos") <= half).drop("_pos").write.mode("append").parquet(landing)
+    start_latency_windows(spark, landing, target, cp).awaitTermination()
+    lines.where(F.col("_pos") > half).drop("_pos").write.mode("append").parquet(landing)
+    start_latency_windows(spark, landing, target, cp).awaitTermination()
+    lines = lines.drop("_pos")
+    streamed = {r["window_start"]: r for r in spark.read.parquet(target).collect()}
+    parsed = parse_request_lines(lines).where("response_ms IS NOT NULL")
+    batch = {r["window_start"]: r for r in latency_windows(parsed).collect()}
+    assert set(streamed) == set(batch)
+    values = {}
+    for r in parsed.collect():
+        start = r["ts"].replace(minute=r["ts"].minute - r["ts"].minute % 5, second=0, microsecond=0)
+        values.setdefault(start, []).append(r["response_ms"])
+    for w, row in streamed.items():
+        assert row["requests"] == batch[w]["requests"]
+        xs = sorted(values[w])
+        exact_rank = 0.95 * (len(xs) - 1)
+        ranks = [i for i, x in enumerate(xs) if x == row["p95_ms"]]
+        assert ranks and min(abs(i - exact_rank) for i in ranks) <= max(1.0, 0.01 * len(xs))
