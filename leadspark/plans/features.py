@@ -181,6 +181,8 @@ def fit_features(train: DataFrame, label: str = "engaged") -> FittedFeatures:
 
 def build_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The numeric matrix of all labelled leads, encoders fitted on training rows."""
-    rows = split_rows(spark, folder)
+    # Fitting reads the prepared rows several times (medians, categories,
+    # encodings); keep them instead of re-parsing replies for each pass.
+    rows = split_rows(spark, folder).persist()
     fitted = fit_features(rows.where(F.col("split") == "train"))
     return fitted.transform(rows, keep=("engaged", "split"))

@@ -72,7 +72,7 @@ def train_and_save(spark: SparkSession, rows: DataFrame, path: str) -> Artifacts
 def production_artifacts(spark: SparkSession, folder: str) -> Artifacts:
     key = (spark.sparkContext.applicationId, os.path.abspath(folder))
     if key not in _TRAINED:
-        _TRAINED[key] = train_and_save(spark, split_rows(spark, folder),
+        _TRAINED[key] = train_and_save(spark, split_rows(spark, folder).persist(),
                                        new_work_path(spark, "production_model"))
     return _TRAINED[key]
 
