@@ -48,3 +48,10 @@ def test_median_even_count_and_scaler_constant(spark):
     assert empty.values == {"a": 0.0}
     sc = Scaler.fit(df, ["b"])
     assert sc.stats["b"] == (5.0, 1.0)
+
+
+def test_long_form_keeps_exact_category_names(spark):
+    enc = OneHot({"x": ["A", "B", "b"]})
+    rows = spark.createDataFrame([(1, "b"), (2, "B")], "lead_id long, x string")
+    out = {(r["lead_id"], r["dummy"]): r["value"] for r in enc.long_form(rows).collect()}
+    assert out == {(1, "x_B"): 0, (1, "x_b"): 1, (2, "x_B"): 1, (2, "x_b"): 0}
