@@ -46,3 +46,15 @@ def test_training_uses_train_rows_only(spark, small):
                   .distinct().collect()}
     for r in test_only:
         assert (("industry", r["v"]) in seen) == (r["v"] in train_vals)
+
+
+def test_same_seed_same_scores_whatever_the_row_order(spark, small):
+    rows = split_rows(spark, small).persist()
+    fitted = fit_features(rows.where(F.col("split") == "train"))
+    m = fitted.transform(rows, keep=("engaged", "split")).persist()
+    train = m.where(F.col("split") == "train")
+    spec = ModelSpec("boosted_trees", {"trees": 5, "depth": 3, "subsample": 0.7})
+    a = score(fit(spec, train, fitted.columns), m)
+    b = score(fit(spec, train.repartition(5).orderBy(F.rand(1)), fitted.columns), m)
+    diff = a.join(b.withColumnRenamed("score", "s2"), "lead_id")
+    assert diff.where(F.abs(F.col("score") - F.col("s2")) > 1e-12).count() == 0
