@@ -95,7 +95,7 @@ def company_feature_columns(size="companysize", founded="companyfoundedon",
 
 def country(col: str = "companylocation") -> Column:
     """Two capital letters after a final ', ' at the very end, else null."""
-    return F.nullif(F.regexp_extract(F.col(col), r", ([A-Z]{2})$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(F.col(col), r", ([A-Z]{2})\z", 1), F.lit(""))
 
 
 def location_feature_columns(company_loc="companylocation", loc="location") -> list[Column]:
@@ -119,3 +119,69 @@ def interaction_feature_columns() -> list[Column]:
         _flag(F.col("industry").isin(*TECH_INDUSTRIES)), size_ordinal(), company_age(),
         _flag(F.col("companylocation").isin(*MAJOR_HUBS)),
         contains_any("jobtitle", ROLE_PATTERNS["is_founder"]))
+
+
+def _sql_any(column: str, needles) -> str:
+    return " OR ".join(f"contains(lower({column}), '{n.lower()}')" for n in needles)
+
+
+def _sql_flag(cond: str) -> str:
+    return f"CAST(coalesce({cond}, false) AS INTEGER)"
+
+
+def _sql_list(values) -> str:
+    return ", ".join("'" + v + "'" for v in values)
+
+
+_SIZE_CASE = "CASE companySize " + " ".join(f"WHEN '{k}' THEN {v}" for k, v in SIZE_RANKS.items()) + " END"
+_FOUNDED = "CASE WHEN isnan(companyFoundedOn) THEN NULL ELSE companyFoundedOn END"
+
+TEXT_FEATURES_SQL = f"""
+SELECT lead_id,
+       CAST(summary IS NOT NULL AS INTEGER) AS has_summary,
+       CAST(skills IS NOT NULL AS INTEGER) AS has_skills,
+       CAST(jobTitle IS NOT NULL AS INTEGER) AS has_jobtitle,
+       CAST(coalesce(length(summary), 0) AS INTEGER) AS summary_length,
+       CAST(coalesce(length(jobTitle), 0) AS INTEGER) AS jobtitle_length,
+       CAST(coalesce(len(string_split(skills, ',')), 0) AS INTEGER) AS skills_count,
+       {", ".join(_sql_flag(_sql_any("jobTitle", pats)) + " AS " + name
+                  for name, pats in ROLE_PATTERNS.items())}
+FROM contacts
+"""
+
+COMPANY_FEATURES_SQL = f"""
+SELECT lead_id, CAST({_SIZE_CASE} AS INTEGER) AS companysize_ordinal,
+       {REFERENCE_YEAR}.0 - {_FOUNDED} AS company_age,
+       CASE WHEN {_FOUNDED} IS NULL THEN 'UNKNOWN'
+            WHEN {REFERENCE_YEAR}.0 - {_FOUNDED} <= 3 THEN 'startup'
+            WHEN {REFERENCE_YEAR}.0 - {_FOUNDED} <= 10 THEN 'growth'
+            WHEN {REFERENCE_YEAR}.0 - {_FOUNDED} <= 20 THEN 'mature'
+            ELSE 'established' END AS company_maturity,
+       {_sql_flag(f"industry IN ({_sql_list(TECH_INDUSTRIES)})")} AS is_tech,
+       {_sql_flag(f"industry IN ({_sql_list(CONSULTING_INDUSTRIES)})")} AS is_consulting
+FROM contacts
+"""
+
+_COUNTRY = "NULLIF(regexp_extract(companyLocation, ', ([A-Z]{2})$', 1), '')"
+
+LOCATION_FEATURES_SQL = f"""
+SELECT lead_id, {_sql_flag(f"companyLocation IN ({_sql_list(MAJOR_HUBS)})")} AS is_major_hub,
+       {_COUNTRY} AS company_country,
+       {_sql_flag(f"{_COUNTRY} = 'FR'")} AS is_france, {_sql_flag(f"{_COUNTRY} = 'US'")} AS is_us,
+       {_sql_flag("location = companyLocation")} AS same_location
+FROM contacts
+"""
+
+INTERACTION_FLAGS_SQL = f"""
+WITH f AS (
+  SELECT lead_id, {_sql_flag(f"industry IN ({_sql_list(TECH_INDUSTRIES)})")} AS is_tech,
+         {_SIZE_CASE} AS size_rank, {REFERENCE_YEAR}.0 - {_FOUNDED} AS age,
+         {_sql_flag(f"companyLocation IN ({_sql_list(MAJOR_HUBS)})")} AS hub,
+         {_sql_flag(_sql_any("jobTitle", ROLE_PATTERNS["is_founder"]))} AS founder
+  FROM contacts)
+SELECT lead_id, {_sql_flag("is_tech = 1 AND size_rank >= 5")} AS tech_large,
+       {_sql_flag("is_tech = 1 AND age < 5")} AS tech_young,
+       {_sql_flag("hub = 1 AND size_rank >= 6")} AS hub_large,
+       {_sql_flag("founder = 1 AND age < 5")} AS founder_young
+FROM f
+"""

@@ -67,6 +67,14 @@ def prediction_labels(scored: DataFrame) -> DataFrame:
                          score_label(s).alias("label"), score_confidence(s).alias("confidence"))
 
 
+PREDICTION_LABELS_SQL = f"""
+SELECT lead_id, round_even(score, 4) AS score_4dp,
+       CASE WHEN score >= 0.5 THEN 'engaged' ELSE 'not_engaged' END AS label,
+       CASE WHEN score >= 0.7 THEN 'high' WHEN score >= 0.4 THEN 'medium' ELSE 'low' END AS confidence
+FROM ({CURRENT_SCORES_SQL})
+"""
+
+
 def priority_tier(score: Column) -> Column:
     """Outreach tier: Low (0, .6], Medium (.6, .75], High (.75, .85], Critical (.85, 1]."""
     return (F.when((score > 0) & (score <= 0.6), "Low")

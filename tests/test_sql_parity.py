@@ -2,9 +2,10 @@
 
 import pytest
 
+from leadspark.functions import features as fx
 from leadspark.operators import enrich, evaluate, labels, monitor, profile, ranking
 from leadspark.operators.contact_state import LATEST_CONTACT_STATE_SQL
-from leadspark.plans import contacts, logs, prepare, runs, scores
+from leadspark.plans import contacts, features, logs, prepare, runs, scores
 from leadspark.sources.enrichment import PARSE_ENRICHMENT_RESPONSES_SQL
 from leadspark.sources.logs import PARSED_PREDICTIONS_SQL, PARSED_REQUESTS_SQL
 
@@ -25,6 +26,11 @@ CASES = [
     (contacts.class_weights, contacts.CLASS_WEIGHTS_SQL),
     (contacts.baseline_sample, contacts.BASELINE_SAMPLE_SQL),
     (scores.rank_leads, ranking.RANK_LEADS_SQL),
+    (scores.prediction_labels, ranking.PREDICTION_LABELS_SQL),
+    (features.text_features, fx.TEXT_FEATURES_SQL),
+    (features.company_features, fx.COMPANY_FEATURES_SQL),
+    (features.location_features, fx.LOCATION_FEATURES_SQL),
+    (features.interaction_flags, fx.INTERACTION_FLAGS_SQL),
     (scores.priority_tiers, ranking.PRIORITY_TIERS_SQL),
     (scores.top_k_leads, ranking.TOP_K_LEADS_SQL),
     (scores.leads_above_threshold, ranking.LEADS_ABOVE_THRESHOLD_SQL),
