@@ -287,3 +287,71 @@ def ab_test_assignment(scored: DataFrame, labelled: DataFrame, model_share: floa
     precision = F.try_divide(F.col("engaged").cast("double"), F.col("labelled"))
     return per.select("arm", "selected", "labelled", "engaged", precision.alias("precision"),
                       F.try_divide(precision, base).alias("lift"))
+
+
+# Reference SQL of the ranking metrics over the scored, labelled leads.
+_SCORED_LABELLED_SQL = f"""
+SELECT s.lead_id, s.score, l.engaged
+FROM ({CURRENT_SCORES_SQL}) s
+JOIN (SELECT lead_id, CASE WHEN lastState IN ('linkedinReplied', 'linkedinInterested') THEN 1
+                           WHEN status = 'done' THEN 0 END AS engaged FROM contacts) l
+  ON s.lead_id = l.lead_id
+WHERE l.engaged IS NOT NULL
+"""
+_CUMULATIVE_SQL = f"""
+WITH sl AS ({_SCORED_LABELLED_SQL}),
+c AS (SELECT score, COUNT(*) FILTER (WHERE engaged = 1) AS pos,
+             COUNT(*) FILTER (WHERE engaged = 0) AS neg FROM sl GROUP BY score),
+cum AS (SELECT score, pos, neg, SUM(pos) OVER (ORDER BY score DESC) AS tp,
+               SUM(neg) OVER (ORDER BY score DESC) AS fp FROM c),
+tot AS (SELECT SUM(pos) AS p, SUM(neg) AS n FROM c)
+"""
+
+PRECISION_RECALL_CURVE_SQL = _CUMULATIVE_SQL + """
+SELECT score AS threshold, tp::BIGINT AS tp, fp::BIGINT AS fp, tp / (tp + fp) AS precision,
+       CASE WHEN (SELECT p FROM tot) > 0 THEN tp / (SELECT p FROM tot) END AS recall
+FROM cum
+"""
+
+ROC_CURVE_SQL = _CUMULATIVE_SQL + """
+SELECT score AS threshold,
+       CASE WHEN (SELECT p FROM tot) > 0 THEN tp / (SELECT p FROM tot) END AS tpr,
+       CASE WHEN (SELECT n FROM tot) > 0 THEN fp / (SELECT n FROM tot) END AS fpr
+FROM cum
+"""
+
+RANKING_QUALITY_SQL = _CUMULATIVE_SQL + """
+SELECT (SELECT p + n FROM tot)::BIGINT AS n, (SELECT p FROM tot)::BIGINT AS positives,
+       CASE WHEN (SELECT p FROM tot) > 0 AND (SELECT n FROM tot) > 0
+            THEN SUM(pos * tp / (tp + fp)) / (SELECT p FROM tot) END AS average_precision,
+       CASE WHEN (SELECT p FROM tot) > 0 AND (SELECT n FROM tot) > 0
+            THEN SUM(neg * (tp - pos + pos / 2.0)) / ((SELECT p FROM tot) * (SELECT n FROM tot)) END
+         AS roc_auc
+FROM cum
+"""
+
+PRECISION_AT_K_SQL = f"""
+WITH sl AS ({_SCORED_LABELLED_SQL}),
+r AS (SELECT row_number() OVER (ORDER BY score DESC, lead_id) AS k,
+             SUM(engaged) OVER (ORDER BY score DESC, lead_id ROWS UNBOUNDED PRECEDING) AS hits
+      FROM sl),
+t AS (SELECT COUNT(*) AS n, AVG(engaged::DOUBLE) AS base FROM sl),
+p AS (SELECT k::INTEGER AS k, hits::BIGINT AS hits, hits / k AS precision,
+             k / (SELECT n FROM t) AS list_share,
+             CASE WHEN (SELECT base FROM t) > 0 THEN hits / k / (SELECT base FROM t) END AS lift
+      FROM r WHERE k IN ({", ".join(str(k) for k in STANDARD_LIST_SIZES)}) AND k <= (SELECT n FROM t))
+SELECT k, hits, precision, list_share, lift,
+       row_number() OVER (ORDER BY precision DESC, k) = 1 AS is_best
+FROM p
+"""
+
+THRESHOLD_FOR_PRECISION_SQL = _CUMULATIVE_SQL + f""",
+pr AS (SELECT score AS threshold, tp, fp, tp / (tp + fp) AS precision, tp / (SELECT p FROM tot) AS recall
+       FROM cum),
+best AS (SELECT * FROM pr WHERE precision >= 0.65 ORDER BY recall DESC, threshold ASC LIMIT 1),
+base AS (SELECT AVG(engaged::DOUBLE) AS b FROM ({_SCORED_LABELLED_SQL}))
+SELECT (SELECT COUNT(*) FROM best) > 0 AS reachable, best.threshold, best.precision, best.recall,
+       (best.tp + best.fp)::BIGINT AS n_contacts,
+       CASE WHEN (SELECT b FROM base) > 0 THEN best.precision / (SELECT b FROM base) END AS lift
+FROM (SELECT 1 AS one) d LEFT JOIN best ON true
+"""

@@ -27,6 +27,11 @@ CASES = [
     (contacts.baseline_sample, contacts.BASELINE_SAMPLE_SQL),
     (scores.rank_leads, ranking.RANK_LEADS_SQL),
     (scores.prediction_labels, ranking.PREDICTION_LABELS_SQL),
+    (scores.precision_recall_curve, ranking.PRECISION_RECALL_CURVE_SQL),
+    (scores.roc_curve, ranking.ROC_CURVE_SQL),
+    (scores.ranking_quality, ranking.RANKING_QUALITY_SQL),
+    (scores.precision_at_k, ranking.PRECISION_AT_K_SQL),
+    (scores.threshold_for_precision, ranking.THRESHOLD_FOR_PRECISION_SQL),
     (features.text_features, fx.TEXT_FEATURES_SQL),
     (features.company_features, fx.COMPANY_FEATURES_SQL),
     (features.location_features, fx.LOCATION_FEATURES_SQL),
