@@ -32,6 +32,9 @@ CASES = [
     (scores.ranking_quality, ranking.RANKING_QUALITY_SQL),
     (scores.precision_at_k, ranking.PRECISION_AT_K_SQL),
     (scores.threshold_for_precision, ranking.THRESHOLD_FOR_PRECISION_SQL),
+    (scores.evaluate_classifier, scores.EVALUATE_CLASSIFIER_SQL),
+    (scores.classification_report, scores.CLASSIFICATION_REPORT_SQL),
+    (scores.ab_test_assignment, scores.AB_TEST_ASSIGNMENT_SQL),
     (features.text_features, fx.TEXT_FEATURES_SQL),
     (features.company_features, fx.COMPANY_FEATURES_SQL),
     (features.location_features, fx.LOCATION_FEATURES_SQL),
