@@ -136,3 +136,38 @@ SELECT lead_id, exported_at, jobTitle AS jobtitle, companyName AS companyname,
        summary, skills, icebreaker
 FROM contacts
 """
+
+STANDARDIZE_COLUMN_NAMES_SQL = r"""
+WITH c AS (SELECT ordinal_position::INTEGER AS position, column_name AS original,
+                  regexp_replace(lower(trim(column_name)), '\s+', '_', 'g') AS standardized
+           FROM information_schema.columns WHERE table_name = 'contacts')
+SELECT position, original, standardized, COUNT(*) OVER (PARTITION BY standardized) > 1 AS collides
+FROM c
+"""
+
+DATA_PROFILE_SQL = """
+WITH t AS (SELECT CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'VARCHAR' THEN 'string'
+                                 WHEN 'DOUBLE' THEN 'double' WHEN 'INTEGER' THEN 'int'
+                                 WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                                 ELSE lower(data_type) END AS data_type
+           FROM information_schema.columns WHERE table_name = 'contacts')
+SELECT data_type, (SELECT COUNT(*) FROM contacts) AS n_rows, (SELECT COUNT(*) FROM t)::INTEGER AS n_columns,
+       COUNT(*)::INTEGER AS n_type_columns
+FROM t GROUP BY data_type
+"""
+
+_BASELINE_HEX = "md5('baseline:' || lead_id::VARCHAR)"
+BASELINE_CLASSIFIER_SQL = f"""
+WITH sp AS ({SPLIT_SQL}),
+st AS (SELECT COUNT(*) FILTER (WHERE engaged = 1) AS pos, COUNT(*) AS n FROM sp WHERE split = 'train'),
+d AS (SELECT lead_id,
+             ('0x' || substr({_BASELINE_HEX}, 1, 8))::UBIGINT::DOUBLE / 4294967296.0
+             + ('0x' || substr({_BASELINE_HEX}, 9, 8))::UBIGINT::DOUBLE / 18446744073709551616.0 AS u
+      FROM sp WHERE split = 'test')
+SELECT lead_id,
+       CAST(CASE WHEN (SELECT pos FROM st) * 2 >= (SELECT n FROM st) THEN 1 ELSE 0 END AS INTEGER)
+         AS majority_prediction,
+       (SELECT CASE WHEN n > 0 THEN pos / n END FROM st) AS prior,
+       CAST(u < (SELECT CASE WHEN n > 0 THEN pos / n END FROM st) AS INTEGER) AS random_prediction
+FROM d
+"""

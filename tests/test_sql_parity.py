@@ -6,6 +6,7 @@ from leadspark.functions import features as fx
 from leadspark.operators import enrich, evaluate, labels, monitor, profile, ranking
 from leadspark.operators.contact_state import LATEST_CONTACT_STATE_SQL
 from leadspark.plans import contacts, features, logs, prepare, runs, scores
+from leadspark.sources.contacts import standardize_column_names_job
 from leadspark.sources.enrichment import PARSE_ENRICHMENT_RESPONSES_SQL
 from leadspark.sources.logs import PARSED_PREDICTIONS_SQL, PARSED_REQUESTS_SQL
 
@@ -22,6 +23,9 @@ CASES = [
     (contacts.engagement_rate_by_category, profile.ENGAGEMENT_RATE_BY_INDUSTRY_SQL),
     (contacts.campaign_performance, labels.CAMPAIGN_PERFORMANCE_SQL),
     (contacts.stratified_split, contacts.SPLIT_SQL),
+    (contacts.baseline_classifier, contacts.BASELINE_CLASSIFIER_SQL),
+    (contacts.data_profile, contacts.DATA_PROFILE_SQL),
+    (standardize_column_names_job, contacts.STANDARDIZE_COLUMN_NAMES_SQL),
     (contacts.stratified_folds, contacts.FOLDS_SQL),
     (contacts.class_weights, contacts.CLASS_WEIGHTS_SQL),
     (contacts.baseline_sample, contacts.BASELINE_SAMPLE_SQL),
