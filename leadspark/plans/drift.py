@@ -11,6 +11,7 @@ from leadspark.operators import drift
 from leadspark.operators.labels import label_engagement
 from leadspark.plans.contacts import contacts
 from leadspark.plans.logs import predictions
+from leadspark.sources.logs import PARSED_PREDICTIONS_SQL as _PARSED
 from leadspark.session import new_work_path
 
 SPLIT_AT = dt.datetime(2025, 5, 19, tzinfo=dt.timezone.utc)
@@ -181,3 +182,61 @@ def drift_windows(spark: SparkSession, folder: str) -> DataFrame:
     weekly.write.mode("overwrite").partitionBy("week_start").parquet(path)
     return spark.read.parquet(path).select("week_start", "n_rows", "n_features", "n_drifted",
                                            "drift_share", "dataset_drift")
+
+
+# Reference SQL of the split-period PSI and Cramer's V.
+_SIDED_SQL = f"""
+SELECT *, CASE WHEN ts < TIMESTAMPTZ '2025-05-19 00:00:00+00' THEN 'ref' ELSE 'cur' END AS side
+FROM ({_PARSED})
+"""
+
+
+def _cat_long_sql() -> str:
+    parts = [f"SELECT side, '{f}' AS feature, CAST({f} AS VARCHAR) AS value FROM s WHERE {f} IS NOT NULL"
+             for f in drift.CATEGORICAL_FEATURES]
+    return " UNION ALL ".join(parts)
+
+
+def _num_long_sql() -> str:
+    parts = [f"SELECT side, '{f}' AS feature, CAST({f} AS DOUBLE) AS x FROM s WHERE {f} IS NOT NULL"
+             for f in drift.NUMERIC_FEATURES]
+    return " UNION ALL ".join(parts)
+
+
+CRAMERS_V_DRIFT_SQL = f"""
+WITH s AS ({_SIDED_SQL}), l AS ({_cat_long_sql()}),
+c AS (SELECT feature, value, COUNT(*) FILTER (WHERE side = 'ref') AS r,
+             COUNT(*) FILTER (WHERE side = 'cur') AS q FROM l GROUP BY feature, value),
+t AS (SELECT feature, SUM(r) AS tr, SUM(q) AS tq, COUNT(*) AS k FROM c GROUP BY feature),
+x AS (SELECT c.feature, t.k, t.tr + t.tq AS n,
+             SUM(CASE WHEN t.tr * (r + q) / (t.tr + t.tq) > 0
+                      THEN (r - t.tr * (r + q) / (t.tr + t.tq)) ^ 2 / (t.tr * (r + q) / (t.tr + t.tq)) ELSE 0 END
+                 + CASE WHEN t.tq * (r + q) / (t.tr + t.tq) > 0
+                      THEN (q - t.tq * (r + q) / (t.tr + t.tq)) ^ 2 / (t.tq * (r + q) / (t.tr + t.tq)) ELSE 0 END)
+               AS chi2
+      FROM c JOIN t ON c.feature = t.feature GROUP BY c.feature, t.k, t.tr, t.tq)
+SELECT feature, CASE WHEN k <= 1 THEN 0.0 ELSE sqrt(chi2 / n) END AS cramers_v,
+       CASE WHEN k <= 1 THEN 0.0 ELSE sqrt(chi2 / n) END > 0.3 AS drift
+FROM x
+"""
+
+PSI_DRIFT_SQL = f"""
+WITH s AS ({_SIDED_SQL}),
+nl AS ({_num_long_sql()}),
+rng AS (SELECT feature, MIN(x) AS lo, MAX(x) AS hi FROM nl WHERE side = 'ref' GROUP BY feature),
+nb AS (SELECT nl.side, nl.feature,
+              CAST(CASE WHEN (hi - lo) / 10 <= 0 THEN 1
+                        ELSE least(greatest(floor((x - lo) / ((hi - lo) / 10)) + 1, 1), 10) END AS VARCHAR)
+                AS value
+       FROM nl JOIN rng ON nl.feature = rng.feature),
+l AS (SELECT side, feature, value FROM nb UNION ALL {_cat_long_sql()}),
+c AS (SELECT feature, value, COUNT(*) FILTER (WHERE side = 'ref') AS r,
+             COUNT(*) FILTER (WHERE side = 'cur') AS q FROM l GROUP BY feature, value),
+t AS (SELECT feature, SUM(r) AS tr, SUM(q) AS tq FROM c GROUP BY feature),
+p AS (SELECT c.feature, SUM((greatest(q / tq, 0.0001) - greatest(r / tr, 0.0001))
+                            * ln(greatest(q / tq, 0.0001) / greatest(r / tr, 0.0001))) AS psi
+      FROM c JOIN t ON c.feature = t.feature GROUP BY c.feature)
+SELECT feature, psi, CASE WHEN psi < 0.1 THEN 'none' WHEN psi < 0.25 THEN 'moderate'
+                          ELSE 'significant' END AS band
+FROM p
+"""

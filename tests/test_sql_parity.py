@@ -5,7 +5,7 @@ import pytest
 from leadspark.functions import features as fx
 from leadspark.operators import enrich, evaluate, labels, monitor, profile, ranking
 from leadspark.operators.contact_state import LATEST_CONTACT_STATE_SQL
-from leadspark.plans import contacts, features, logs, prepare, runs, scores
+from leadspark.plans import contacts, drift, features, logs, prepare, runs, scores
 from leadspark.sources.contacts import standardize_column_names_job
 from leadspark.sources.enrichment import PARSE_ENRICHMENT_RESPONSES_SQL
 from leadspark.sources.logs import PARSED_PREDICTIONS_SQL, PARSED_REQUESTS_SQL
@@ -64,6 +64,8 @@ CASES = [
     (logs.engagement_rate_alert, monitor.ENGAGEMENT_RATE_ALERT_SQL),
     (logs.health_check_alerts, monitor.HEALTH_CHECK_ALERTS_SQL),
     (prepare.parse_enrichment, PARSE_ENRICHMENT_RESPONSES_SQL),
+    (drift.cramers_v_drift, drift.CRAMERS_V_DRIFT_SQL),
+    (drift.psi_drift, drift.PSI_DRIFT_SQL),
     (prepare.enrichment_cost_report, enrich.COST_REPORT_SQL),
     (prepare.enrichment_budget_admission, enrich.BUDGET_ADMISSION_SQL),
     (prepare.enrichment_coverage, enrich.coverage_sql(PARSE_ENRICHMENT_RESPONSES_SQL)),
