@@ -240,3 +240,32 @@ SELECT feature, psi, CASE WHEN psi < 0.1 THEN 'none' WHEN psi < 0.25 THEN 'moder
                           ELSE 'significant' END AS band
 FROM p
 """
+
+DISTANCE_DRIFT_SQL = f"""
+WITH s AS ({_SIDED_SQL}),
+nl AS ({_num_long_sql()}),
+nc AS (SELECT feature, x, COUNT(*) FILTER (WHERE side = 'ref') AS r,
+              COUNT(*) FILTER (WHERE side = 'cur') AS q FROM nl GROUP BY feature, x),
+nt AS (SELECT feature, SUM(r) AS tr, SUM(q) AS tq, SUM(r * x) AS sx, SUM(r * x * x) AS sxx
+       FROM nc GROUP BY feature),
+cum AS (SELECT feature, x, SUM(r) OVER w AS cr, SUM(q) OVER w AS cq,
+               lead(x) OVER (PARTITION BY feature ORDER BY x) AS nx
+        FROM nc WINDOW w AS (PARTITION BY feature ORDER BY x)),
+w AS (SELECT cum.feature, SUM(coalesce(abs(cr / tr - cq / tq) * (nx - x), 0.0)) AS area,
+             sqrt(greatest(sxx / tr - (sx / tr) * (sx / tr), 0.0)) AS sd, abs(sx / tr) AS m
+      FROM cum JOIN nt ON cum.feature = nt.feature GROUP BY cum.feature, sxx, sx, tr),
+cl AS ({_cat_long_sql()}),
+cc AS (SELECT feature, value, COUNT(*) FILTER (WHERE side = 'ref') AS r,
+              COUNT(*) FILTER (WHERE side = 'cur') AS q FROM cl GROUP BY feature, value),
+ct AS (SELECT feature, SUM(r) AS tr, SUM(q) AS tq FROM cc GROUP BY feature),
+js AS (SELECT cc.feature,
+              SUM(CASE WHEN r > 0 THEN 0.5 * (r / tr) * ln((r / tr) / ((r / tr + q / tq) / 2)) ELSE 0 END
+                  + CASE WHEN q > 0 THEN 0.5 * (q / tq) * ln((q / tq) / ((r / tr + q / tq) / 2)) ELSE 0 END)
+                AS d
+       FROM cc JOIN ct ON cc.feature = ct.feature GROUP BY cc.feature),
+out AS (SELECT feature, 'wasserstein' AS method,
+               CASE WHEN sd > 1e-12 * greatest(m, 1.0) THEN area / sd END AS distance FROM w
+        UNION ALL
+        SELECT feature, 'jensen_shannon', sqrt(greatest(d, 0.0)) FROM js)
+SELECT feature, method, distance, coalesce(distance >= 0.1, false) AS drift FROM out
+"""

@@ -66,6 +66,7 @@ CASES = [
     (prepare.parse_enrichment, PARSE_ENRICHMENT_RESPONSES_SQL),
     (drift.cramers_v_drift, drift.CRAMERS_V_DRIFT_SQL),
     (drift.psi_drift, drift.PSI_DRIFT_SQL),
+    (drift.distance_drift, drift.DISTANCE_DRIFT_SQL),
     (prepare.enrichment_cost_report, enrich.COST_REPORT_SQL),
     (prepare.enrichment_budget_admission, enrich.BUDGET_ADMISSION_SQL),
     (prepare.enrichment_coverage, enrich.coverage_sql(PARSE_ENRICHMENT_RESPONSES_SQL)),
