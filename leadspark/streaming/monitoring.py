@@ -1,6 +1,6 @@
 """Streaming forms of the monitoring windows.
 
-* Error-rate windows count every line however late it arrives.  Instead of
+* Error-rate windows and daily engagement count every line however late it arrives.  Instead of
   keeping window state open forever, each micro-batch writes its partial
   counts per window under its own batch id (a replayed batch overwrites its
   own partials), and the current result sums the partials.  The result is
@@ -71,3 +71,27 @@ def start_latency_windows(spark: SparkSession, landing: str, target: str, checkp
 
     return (windows.writeStream.outputMode("update").foreachBatch(upsert)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def start_engagement_days(spark: SparkSession, landing: str, target: str,
+                          checkpoint: str) -> StreamingQuery:
+    """Per-batch partial prediction and engaged counts per UTC day, written by batch id."""
+    from leadspark.sources.logs import parse_prediction_lines
+    parsed = parse_prediction_lines(_lines(spark, landing))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        part = batch.groupBy(F.to_date("ts").alias("day")).agg(
+            F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == "engaged").alias("engaged"))
+        part.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+
+    return (parsed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def engagement_days_result(spark: SparkSession, target: str, min_share: float = 0.10) -> DataFrame:
+    """Current daily engaged share from the stored partial counts."""
+    agg = spark.read.parquet(target).groupBy("day").agg(F.sum("n").alias("n"),
+                                                        F.sum("engaged").alias("engaged"))
+    share = F.col("engaged") / F.col("n")
+    return agg.select("day", "n", "engaged", share.alias("engaged_share"),
+                      (share < min_share).alias("alert"))

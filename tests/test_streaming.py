@@ -108,3 +108,18 @@ def test_latency_windows_stream_matches_batch(spark, small):
         exact_rank = 0.95 * (len(xs) - 1)
         ranks = [i for i, x in enumerate(xs) if x == row["p95_ms"]]
         assert ranks and min(abs(i - exact_rank) for i in ranks) <= max(1.0, 0.01 * len(xs))
+
+
+def test_engagement_days_stream_equals_batch(spark, small):
+    from leadspark.operators.monitor import engagement_rate_days
+    from leadspark.streaming.monitoring import engagement_days_result, start_engagement_days
+    root = tempfile.mkdtemp(prefix="engaged-")
+    lines = read_table(spark, small, "prediction_lines")
+    landing, target, cp = (os.path.join(root, x) for x in ("in", "out", "cp"))
+    _land(lines, landing, 2, [0])
+    start_engagement_days(spark, landing, target, cp).awaitTermination()
+    _land(lines, landing, 2, [1])
+    start_engagement_days(spark, landing, target, cp).awaitTermination()
+    streamed = engagement_days_result(spark, target)
+    batch = engagement_rate_days(parse_prediction_lines(lines))
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
