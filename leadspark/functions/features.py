@@ -185,3 +185,22 @@ SELECT lead_id, {_sql_flag("is_tech = 1 AND size_rank >= 5")} AS tech_large,
        {_sql_flag("founder = 1 AND age < 5")} AS founder_young
 FROM f
 """
+
+
+def completeness_columns(summary="summary", skills="skills", title="jobtitle",
+                         languages="languages") -> list[Column]:
+    """Presence of the four profile texts, their mean, and the number of listed languages."""
+    flags = [presence(c) for c in (summary, skills, title, languages)]
+    total = flags[0] + flags[1] + flags[2] + flags[3]
+    return [presence(languages).alias("has_languages"), list_size(languages).alias("languages_count"),
+            (total / F.lit(4.0)).alias("profile_completeness")]
+
+
+PROFILE_COMPLETENESS_SQL = """
+SELECT lead_id, CAST(languages IS NOT NULL AS INTEGER) AS has_languages,
+       CAST(coalesce(len(string_split(languages, ',')), 0) AS INTEGER) AS languages_count,
+       (CAST(summary IS NOT NULL AS INTEGER) + CAST(skills IS NOT NULL AS INTEGER)
+        + CAST(jobTitle IS NOT NULL AS INTEGER) + CAST(languages IS NOT NULL AS INTEGER)) / 4.0
+         AS profile_completeness
+FROM contacts
+"""

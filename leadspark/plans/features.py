@@ -186,3 +186,9 @@ def build_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     rows = split_rows(spark, folder).persist()
     fitted = fit_features(rows.where(F.col("split") == "train"))
     return fitted.transform(rows, keep=("engaged", "split"))
+
+
+def profile_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each contact's profile is: language presence and count, and the
+    share of summary, skills, job title and languages that are present."""
+    return contacts(spark, folder).select("lead_id", *fx.completeness_columns())

@@ -43,6 +43,7 @@ CASES = [
     (features.company_features, fx.COMPANY_FEATURES_SQL),
     (features.location_features, fx.LOCATION_FEATURES_SQL),
     (features.interaction_flags, fx.INTERACTION_FLAGS_SQL),
+    (features.profile_completeness, fx.PROFILE_COMPLETENESS_SQL),
     (scores.priority_tiers, ranking.PRIORITY_TIERS_SQL),
     (scores.top_k_leads, ranking.TOP_K_LEADS_SQL),
     (scores.leads_above_threshold, ranking.LEADS_ABOVE_THRESHOLD_SQL),
