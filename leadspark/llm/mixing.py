@@ -100,7 +100,7 @@ def _closed(rounded: DataFrame, rounds: int = 8) -> DataFrame:
         can_turn = F.when(F.col("gap") > 0, F.col("copies") < F.col("rate")).otherwise(F.col("copies") > F.col("rate"))
         best = (rounded.join(F.broadcast(now), "place").where(can_turn & (miss < F.abs("gap")))
                 .join(F.broadcast(done), "row", "left_anti")
-                .groupBy("place").agg(F.min(F.struct(miss.alias("miss"), F.col("size"), F.col("row"))).alias("best")).collect())
+                .groupBy("place").agg(F.min(F.struct(miss.alias("miss"), F.col("size"), F.xxhash64("id"), F.col("row"))).alias("best")).collect())
         for place, pick in best:
             step = 1 if gaps[place] > 0 else -1
             turned[pick.row] = step
