@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from leadspark.functions.json_text import one_json_value
+
 # Enrichment presets: the field each asks for, the training column it fills
 # and that column's type.
 PRESETS = (
@@ -37,16 +39,10 @@ PRESETS = (
 )
 
 
-def _single_json_value(text: Column) -> Column:
-    """The raw text of ``text`` when it is exactly one JSON value, else null."""
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>")
-    return F.when(F.size(wrapped) == 1, wrapped[0])
-
-
 def reply_items(reply: Column) -> Column:
     """The reply's item array as raw JSON texts (null when there is none)."""
-    value = _single_json_value(reply)
-    trimmed = F.ltrim(value)
+    value = one_json_value(reply, "string")
+    trimmed = F.ltrim(F.regexp_replace(reply, r"^\s+", ""))  # of a JSON string, the quote comes first
     as_object = F.from_json(value, "map<string,string>")
     picked = F.when(trimmed.startswith("["), value).when(
         trimmed.startswith("{"),

@@ -78,3 +78,22 @@ def test_contacts_csv_roundtrip(spark, small):
     # Text survives the round trip except values equal to a missing-value token.
     same = back.join(parquet, "lead_id").where(back["summary"].eqNullSafe(parquet["summary"]))
     assert same.count() >= parquet.where("summary IS NULL OR summary <> ''").count()
+
+
+def test_lines_must_be_one_json_object(spark):
+    good = '{"timestamp": "2025-01-06T00:00:00Z", "score": 0.5, "input": {"summary": "a"}}'
+    # Deliberately malformed lines, made up for the test.
+    bad = [good + " x", good + good, good.replace('"', "'"), good + "}", good + "] [", f"[{good}]", f'"{good}"', good[:-1], ""]
+    lines = spark.createDataFrame([("a", x) for x in [good, f" {good} ", *bad]], "source string, line string")
+    for parse in (parse_prediction_lines, parse_request_lines):
+        assert parse(lines).count() == 2
+
+
+def test_replies_must_be_one_json_value(spark):
+    item = '[{"index": 0, "industry": "x"}]'
+    # Deliberately malformed replies, made up for the test.
+    replies = [item, item + "] and more", item + "}", f'"{item}"', "Here: " + item, '{"results": ' + item + "}"]
+    calls = spark.createDataFrame([(i, "industry", [i], r) for i, r in enumerate(replies)],
+                                  "call_id long, preset string, lead_ids array<long>, response string").selectExpr(
+        "*", "'ok' AS status", "timestamp'2025-01-06' AS requested_at")
+    assert sorted(r.lead_id for r in parse_enrichment_responses(calls).collect()) == [0, 5]
