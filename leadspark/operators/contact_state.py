@@ -17,10 +17,12 @@ Each merge writes a new state version; nothing is rewritten in place.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
+
+from leadspark.sources.stored import read_if_stored
 
 _CARRY = ["lead_id", "exported_at", "lastState", "status"]
 
@@ -46,13 +48,6 @@ def current_state(contacts: DataFrame) -> DataFrame:
     return _collapse(rows)
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def merge_export(spark: SparkSession, root: str, export: DataFrame) -> DataFrame:
     """Upsert ``export`` into the state stored under ``root``; return the new state.
 
@@ -62,27 +57,29 @@ def merge_export(spark: SparkSession, root: str, export: DataFrame) -> DataFrame
     """
     state_path = os.path.join(root, "state")
     ledger_path = os.path.join(root, "ledger")
-    stored = _read_or_none(spark, state_path)
+    stored = read_if_stored(spark, state_path)
     if stored is not None:
         version = stored.agg(F.max("version")).first()[0]
-        state = stored.where(F.col("version") == version).drop("version")
-        ledger = _read_or_none(spark, ledger_path).where(F.col("version") <= version)
+        state = stored.where(F.col("version") == version).drop("version", "merge")
+        saved = stored.select("merge").distinct()  # one id per merge
+        ledger = spark.read.parquet(ledger_path).join(F.broadcast(saved), "merge", "left_semi")
         fresh = export.join(ledger.select("lead_id"), "lead_id", "left_anti")
     else:
         version, state, fresh = 0, None, export
     nxt = version + 1
-    # The ledger entries of a merge carry its version and only count once the
-    # state of that version exists, so a merge that fails half-way can simply
-    # be run again: its ledger rows are ignored until the state is committed.
-    (fresh.select("lead_id").withColumn("version", F.lit(nxt))
+    merge = uuid.uuid4().hex
+    # Ledger entries carry the id of their merge and count only once a state
+    # with that id is saved.  The entries of a merge that failed half-way are
+    # ignored for good, whichever export is merged next.
+    (fresh.select("lead_id").withColumn("merge", F.lit(merge))
      .write.mode("append").parquet(ledger_path))
     incoming = fresh.select("_id", *_CARRY,
                             F.col("exported_at").alias("first_exported_at"),
                             F.lit(1).cast("long").alias("n_exports"))
     merged = incoming if state is None else incoming.unionByName(state)
-    (_collapse(merged).withColumn("version", F.lit(nxt))
+    (_collapse(merged).withColumn("version", F.lit(nxt)).withColumn("merge", F.lit(merge))
      .write.mode("append").partitionBy("version").parquet(state_path))
-    return spark.read.parquet(state_path).where(F.col("version") == nxt).drop("version")
+    return spark.read.parquet(state_path).where(F.col("version") == nxt).drop("version", "merge")
 
 
 LATEST_CONTACT_STATE_SQL = """

@@ -10,10 +10,11 @@ partition pruning read only the archive dates present in the new batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspark.sources.stored import read_if_stored
+
 ARCHIVE_COLUMNS = ("log_id", "event_date", "created_at", "input_features", "predicted_score",
                    "inference_time_ms", "model_version")
 
@@ -50,11 +51,11 @@ def request_archive_rows(parsed: DataFrame) -> DataFrame:
 def append_new(spark: SparkSession, rows: DataFrame, path: str,
                columns: tuple[str, ...] = ARCHIVE_COLUMNS) -> None:
     """Append the rows whose id is not yet archived under ``path``."""
-    try:
-        stored = spark.read.parquet(path).select("event_date", "log_id")
+    stored, fresh = read_if_stored(spark, path), rows
+    if stored is not None:
+        dates = [r[0] for r in rows.select("event_date").distinct().collect()]  # so that only these folders are read
+        stored = stored.where(F.col("event_date").isin(dates)).select("event_date", "log_id")
         fresh = rows.join(stored, ["event_date", "log_id"], "left_anti")
-    except AnalysisException:
-        fresh = rows
     fresh = fresh.select(*columns)
     fresh.write.mode("append").partitionBy("event_date").parquet(path)
 

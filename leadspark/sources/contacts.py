@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -100,11 +100,12 @@ def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType = CON
 
 def write_csv_checked(df: DataFrame, path: str) -> DataFrame:
     """Write a headed CSV (for outreach lists) and check row count on read-back."""
-    expected = df.count()
-    df.write.option("header", True).option("escape", '"').csv(path)
+    written = Observation()
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.option("header", True).option("escape", '"').csv(path)
     back = df.sparkSession.read.option("header", True).option("multiLine", True) \
         .option("escape", '"').schema(T.StructType([T.StructField(c, T.StringType())
                                                   for c in df.columns])).csv(path)
+    expected = written.get["rows"]
     if back.count() != expected:
         raise RuntimeError(f"wrote {expected} rows to {path} but read back another count")
     return back
@@ -119,14 +120,17 @@ def write_checked(df: DataFrame, path: str, partition_by: list[str] | None = Non
                   mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet, read it back, and check row count and schema.
 
+    ``df`` is computed once: its rows are counted as they are written.
+
     Returns the table as read back, so later steps read the stored copy and
     not the lineage that produced it.
     """
-    writer = df.write.mode(mode)
+    written = Observation()
+    writer = df.observe(written, F.count(F.lit(1)).alias("rows")).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    expected = df.count()
     writer.parquet(path)
+    expected = written.get["rows"]
     back = df.sparkSession.read.parquet(path)
     if partition_by:
         back = back.select(*df.columns)
