@@ -25,6 +25,10 @@ def ks_asymptotic(d: float, n: int, m: int) -> float:
     lam = d * math.sqrt(n * m / (n + m))
     if lam == 0:
         return 1.0
+    if lam < 1.18:
+        # The series below converges slowly here; this one, of the same function, quickly.
+        inside = sum(math.exp(-((2 * k - 1) * math.pi / lam) ** 2 / 8) for k in range(1, 21))
+        return min(1.0, max(0.0, 1.0 - math.sqrt(2 * math.pi) / lam * inside))
     total = 0.0
     for k in range(1, 101):
         term = 2.0 * (-1) ** (k - 1) * math.exp(-2.0 * k * k * lam * lam)

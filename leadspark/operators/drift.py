@@ -56,9 +56,10 @@ def paired_counts(long: DataFrame) -> DataFrame:
 
 def _totals(counts: DataFrame) -> DataFrame:
     """Per (cmp, feature) totals: one row per comparison and feature, so always
-    broadcast when joined back (the join keys are few, a shuffle would skew)."""
+    broadcast when joined back (the join keys are few, a shuffle would skew).
+    Totals are doubles, so that products of counts cannot overflow."""
     return counts.groupBy("cmp", "feature").agg(
-        F.sum("n_ref").alias("tot_ref"), F.sum("n_cur").alias("tot_cur"),
+        F.sum("n_ref").cast("double").alias("tot_ref"), F.sum("n_cur").cast("double").alias("tot_cur"),
         F.count_if(F.col("n_ref") > 0).alias("k_ref"), F.count(F.lit(1)).alias("k_all"))
 
 
@@ -80,11 +81,11 @@ def numeric_distances(counts: DataFrame) -> DataFrame:
         F.max(gap).alias("statistic"), F.sum(area).alias("w"),
         F.sum(F.col("n_ref") * F.col("value")).alias("_sx"),
         F.sum(F.col("n_ref") * F.col("value") * F.col("value")).alias("_sxx"))
-    mean = F.col("_sx") / F.col("tot_ref")
-    sd = F.sqrt(F.greatest(F.col("_sxx") / F.col("tot_ref") - mean * mean, F.lit(0.0)))
+    mean = F.try_divide("_sx", "tot_ref")
+    sd = F.sqrt(F.greatest(F.try_divide("_sxx", "tot_ref") - mean * mean, F.lit(0.0)))
     empty = (F.col("tot_ref") == 0) | (F.col("tot_cur") == 0)
     return agg.select(
-        "cmp", "feature", F.col("tot_ref").alias("n_ref"), F.col("tot_cur").alias("n_cur"),
+        "cmp", "feature", F.col("tot_ref").cast("long").alias("n_ref"), F.col("tot_cur").cast("long").alias("n_cur"),
         F.when(~empty, F.col("statistic")).alias("statistic"),
         F.when(~empty, ks_pvalue_udf(F.col("statistic"), F.col("tot_ref"), F.col("tot_cur")))
         .alias("p_value"),
@@ -107,28 +108,29 @@ def chi2_test(counts: DataFrame) -> DataFrame:
     """
     tot = _totals(counts)
     j = counts.join(F.broadcast(tot), ["cmp", "feature"])
-    expected = F.col("tot_cur") * F.col("n_ref") / F.col("tot_ref")
+    expected = F.try_divide(F.col("tot_cur") * F.col("n_ref"), F.col("tot_ref"))
     agg = j.groupBy("cmp", "feature", "tot_ref", "tot_cur", "k_ref", "k_all").agg(
-        F.sum(F.when(F.col("n_ref") > 0, F.col("n_cur") * F.col("n_cur") / expected)).alias("_s"),
+        F.sum(F.when(F.col("n_ref") > 0, F.try_divide(F.col("n_cur").cast("double") * F.col("n_cur"), expected))).alias("_s"),
         F.sum(F.when(F.col("n_ref") > 0, F.col("n_cur"))).alias("_o"),
         F.count_if((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("_new"),
         F.min("value").alias("_v"),
         F.min_by("n_ref", "value").alias("_r1"), F.min_by("n_cur", "value").alias("_c1"))
     chi = F.coalesce(F.col("_s"), F.lit(0.0)) - 2.0 * F.coalesce(F.col("_o"), F.lit(0)) + F.col("tot_cur")
-    p1 = F.col("_r1") / F.col("tot_ref")
-    p2 = F.col("_c1") / F.col("tot_cur")
+    p1 = F.try_divide("_r1", "tot_ref")
+    p2 = F.try_divide("_c1", "tot_cur")
     pooled = (F.col("_r1") + F.col("_c1")) / (F.col("tot_ref") + F.col("tot_cur"))
-    se = F.sqrt(pooled * (1 - pooled) * (1.0 / F.col("tot_ref") + 1.0 / F.col("tot_cur")))
+    se = F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1.0), "tot_ref") + F.try_divide(F.lit(1.0), "tot_cur")))
     z = F.when(se > 0, (p1 - p2) / se).otherwise(F.lit(0.0))
     is_z = F.col("k_all") == 2
-    stat = F.when(is_z, z).otherwise(chi)
-    p = (F.when((F.col("tot_ref") == 0) | (F.col("tot_cur") == 0), F.lit(None).cast("double"))
+    one_sided = (F.col("tot_ref") == 0) | (F.col("tot_cur") == 0)
+    stat = F.when(~one_sided, F.when(is_z, z).otherwise(chi))
+    p = (F.when(one_sided, F.lit(None).cast("double"))
          .when(is_z, normal_two_sided_udf(z))
          .when(F.col("_new") > 0, F.lit(0.0))
          .otherwise(chi2_sf_udf(chi, F.col("k_ref") - 1)))
     return agg.select("cmp", "feature", F.when(is_z, "z").otherwise("chi2").alias("test"),
                       stat.alias("statistic"), p.alias("p_value"),
-                      F.col("tot_ref").alias("n_ref"), F.col("tot_cur").alias("n_cur"))
+                      F.col("tot_ref").cast("long").alias("n_ref"), F.col("tot_cur").cast("long").alias("n_cur"))
 
 
 def wasserstein(counts: DataFrame) -> DataFrame:
@@ -137,17 +139,21 @@ def wasserstein(counts: DataFrame) -> DataFrame:
 
 
 def jensen_shannon(counts: DataFrame) -> DataFrame:
-    """Square root of the Jensen-Shannon divergence (natural log) of category shares."""
+    """Square root of the Jensen-Shannon divergence (natural log) of category shares.
+
+    Null where a feature has values in one period only.
+    """
     tot = _totals(counts)
     j = counts.join(F.broadcast(tot), ["cmp", "feature"])
-    p = F.col("n_ref") / F.col("tot_ref")
-    q = F.col("n_cur") / F.col("tot_cur")
+    p = F.try_divide("n_ref", "tot_ref")
+    q = F.try_divide("n_cur", "tot_cur")
     m = (p + q) / 2.0
     term = (F.when(p > 0, 0.5 * p * F.log(p / m)).otherwise(0.0)
             + F.when(q > 0, 0.5 * q * F.log(q / m)).otherwise(0.0))
     agg = j.groupBy("cmp", "feature", "tot_ref", "tot_cur").agg(F.sum(term).alias("js"))
-    return agg.select("cmp", "feature", F.sqrt(F.greatest(F.col("js"), F.lit(0.0))).alias("distance"),
-                      F.col("tot_ref").alias("n_ref"), F.col("tot_cur").alias("n_cur"))
+    both = (F.col("tot_ref") > 0) & (F.col("tot_cur") > 0)
+    return agg.select("cmp", "feature", F.when(both, F.sqrt(F.greatest(F.col("js"), F.lit(0.0)))).alias("distance"),
+                      F.col("tot_ref").cast("long").alias("n_ref"), F.col("tot_cur").cast("long").alias("n_cur"))
 
 
 def cramers_v(counts: DataFrame) -> DataFrame:
@@ -180,8 +186,8 @@ def psi(counts: DataFrame, floor: float = 1e-4) -> DataFrame:
     """Population stability index over bins or categories, shares floored."""
     tot = _totals(counts)
     j = counts.join(F.broadcast(tot), ["cmp", "feature"])
-    q = F.greatest(F.col("n_ref") / F.col("tot_ref"), F.lit(floor))
-    p = F.greatest(F.col("n_cur") / F.col("tot_cur"), F.lit(floor))
+    q = F.greatest(F.try_divide("n_ref", "tot_ref"), F.lit(floor))  # a side without values has the floor
+    p = F.greatest(F.try_divide("n_cur", "tot_cur"), F.lit(floor))
     agg = j.groupBy("cmp", "feature").agg(F.sum((p - q) * F.log(p / q)).alias("psi"))
     return agg.select("cmp", "feature", "psi",
                       F.when(F.col("psi") < 0.1, "none").when(F.col("psi") < 0.25, "moderate")

@@ -196,12 +196,12 @@ def ranking_quality(scored_labelled: DataFrame, group: list[str] | None = None)
         F.sum("pos").alias("positives"),
         F.sum("neg").alias("_neg"),
         F.sum(F.col("pos") * precision).alias("_ap"),
-        F.sum(F.col("neg") * (F.col("tp") - F.col("pos") + F.col("pos") / 2.0)).alias("_auc"))
+        F.sum(F.col("neg").cast("double") * (F.col("tp") - F.col("pos") + F.col("pos") / 2.0)).alias("_auc"))
     both = (F.col("positives") > 0) & (F.col("_neg") > 0)
     return agg.select(
         *group, "n", "positives",
         F.when(both, F.col("_ap") / F.col("positives")).alias("average_precision"),
-        F.when(both, F.col("_auc") / (F.col("positives") * F.col("_neg"))).alias("roc_auc"))
+        F.when(both, F.col("_auc") / (F.col("positives").cast("double") * F.col("_neg"))).alias("roc_auc"))
 
 
 def threshold_for_precision(scored_labelled: DataFrame, target: float = 0.65) -> DataFrame:

@@ -113,7 +113,8 @@ def retrain_signals(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF
     end = _ts(as_of)
     recent = labelled.where((F.col("exported_at") >= end - F.expr("INTERVAL 30 DAYS"))
                             & (F.col("exported_at") < end))
-    latest = logs.agg(F.max_by("model_version", F.struct("ts", "source")).alias("v"))
+    newest = logs.agg(F.max("ts")).scalar()  # of entries at the same time, the first source counts
+    latest = logs.where(F.col("ts") == newest).agg(F.min_by("model_version", F.struct("source", "model_version")).alias("v"))
     version = latest.select("v").scalar()
     since = logs.where(F.col("model_version") == version).select(F.min("ts")).scalar()
     new_labels = labelled.where(F.col("exported_at") > since).select(F.count(F.lit(1))).scalar()
@@ -178,8 +179,7 @@ def drift_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly drift verdicts; each week is (re)written as its own partition."""
     weekly = weekly_drift(predictions(spark, folder))
     path = new_work_path(spark, "drift_windows")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    weekly.write.mode("overwrite").partitionBy("week_start").parquet(path)
+    weekly.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("week_start").parquet(path)
     return spark.read.parquet(path).select("week_start", "n_rows", "n_features", "n_drifted",
                                            "drift_share", "dataset_drift")
 

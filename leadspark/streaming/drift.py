@@ -35,8 +35,7 @@ def start_drift_windows(spark: SparkSession, landing: str, root: str, checkpoint
         relevant = stored.where(F.col("ts") < _ts(BASELINE_END)).unionByName(
             stored.join(touched, week == touched.w, "left_semi"))
         result = weekly_drift(relevant)
-        s.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        result.write.mode("overwrite").partitionBy("week_start").parquet(weeks_path)
+        result.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("week_start").parquet(weeks_path)
 
     return (lines.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

@@ -65,8 +65,7 @@ def start_latency_windows(spark: SparkSession, landing: str, target: str, checkp
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         # Each updated window replaces its own partition.
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        (batch.withColumn("day", F.to_date("window_start")).write.mode("overwrite")
+        (batch.withColumn("day", F.to_date("window_start")).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
          .partitionBy("day", "window_start").parquet(target))
 
     return (windows.writeStream.outputMode("update").foreachBatch(upsert)

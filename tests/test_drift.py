@@ -6,6 +6,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from leadspark.functions.stats import ks_pvalue
 from leadspark.operators import drift
 
 
@@ -51,3 +52,28 @@ def test_psi_and_cramers_v(spark):
     assert math.isclose(v["cramers_v"], abs(50 * 10 - 50 * 90) / math.sqrt(100 * 100 * 140 * 60))
     one = drift.cramers_v(_rows(spark, ["a"] * 3, ["a"] * 4, numeric=False)).first()
     assert one["cramers_v"] == 0.0 and not one["drift"]
+
+
+def test_new_and_retired_features_do_not_fail(spark):
+    counts = spark.createDataFrame([("all", "new", "a", 0, 5), ("all", "new", "b", 0, 5), ("all", "retired", "a", 7, 0)],
+                                   "cmp string, feature string, value string, n_ref long, n_cur long")
+    for row in drift.chi2_test(counts).collect():
+        assert row.statistic is None and row.p_value is None
+    assert [r.distance for r in drift.jensen_shannon(counts).collect()] == [None, None]
+    assert all(r.psi > 0 for r in drift.psi(counts).collect())
+    assert drift.cramers_v(counts).count() == 2
+
+
+def test_counts_in_the_billions(spark):
+    n = 5_000_000_000
+    counts = spark.createDataFrame([("all", "f", v, k * n, k * n) for v, k in (("a", 1), ("b", 2), ("c", 3))],
+                                   "cmp string, feature string, value string, n_ref long, n_cur long")
+    row = drift.chi2_test(counts).first()
+    assert abs(row.statistic) < 1e-3 and row.p_value > 0.99 and row.n_ref == 6 * n
+    assert drift.cramers_v(counts).first().cramers_v < 1e-6
+
+
+def test_nearly_equal_large_samples_do_not_drift():
+    assert ks_pvalue(1e-6, 10**6, 10**6) == 1.0
+    below, above = (ks_pvalue(x / 500**0.5, 1000, 1000) for x in (1.1799999, 1.1800001))
+    assert abs(below - above) < 1e-6
