@@ -34,8 +34,8 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> dict[tuple[str, str
             vx = row[f"xx{i}"] - mx * mx
             vy = row[f"yy{i}"] - my * my
             cov = row[f"xy{i}"] - mx * my
-            scale = max(abs(row[f"xx{i}"]), abs(row[f"yy{i}"]), 1.0)
-            if vx > 1e-12 * scale and vy > 1e-12 * scale:
+            # A column is constant if it varies only by rounding, on its own scale.
+            if vx > 1e-12 * row[f"xx{i}"] and vy > 1e-12 * row[f"yy{i}"]:
                 corr = max(-1.0, min(1.0, cov / math.sqrt(vx * vy)))
         out[(a, b)] = out[(b, a)] = corr
     return out

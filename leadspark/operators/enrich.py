@@ -25,22 +25,22 @@ from pyspark.sql import functions as F
 
 from leadspark.operators.ordering import running_totals, with_position
 
-# Profile lines of an enrichment prompt: label, accepted source columns (first
-# present wins, matched ignoring case) and the longest text kept.
-CORE_PROFILE_FIELDS = (
-    ("Title", ("jobTitle", "title", "position"), None),
-    ("Company", ("companyName",), None),
-    ("Industry", ("companyIndustry", "industry"), None),
-    ("Company Size", ("companySize",), None),
-    ("Location", ("location",), None),
-)
-EXTENDED_PROFILE_FIELDS = (
-    ("Headline", ("tagline",), None),
-    ("Summary", ("summary",), 500),
-    ("Skills", ("skills",), None),
-    ("Note", ("icebreaker",), None),
-    ("Company Info", ("companyDescription",), 300),
-    ("Company Focus", ("companySpecialties",), None),
+# What a prompt tells about a contact, with the longest text kept.  The presets
+# ask about the role, the employer and the market; names and addresses are left out.
+PROFILE_FIELDS = (
+    ("Works as", "jobTitle", None),
+    ("Describes their work as", "tagline", None),
+    ("Employer", "companyName", None),
+    ("Employer's industry", "companyIndustry", None),
+    ("Employees", "companySize", None),
+    ("Legal form", "companyType", None),
+    ("Lives in", "location", None),
+    ("Employer's seat", "companyLocation", None),
+    ("Speaks", "languages", None),
+    ("Can do", "skills", 300),
+    ("About the contact", "summary", 500),
+    ("About the employer", "companyDescription", 300),
+    ("Employer offers", "companySpecialties", 300),
 )
 NO_PROFILE = "No profile data"
 
@@ -57,46 +57,21 @@ PRESET_QUESTIONS = {
 }
 
 
-def _find(columns: list[str], aliases: tuple[str, ...]) -> str | None:
-    lower = {c.lower(): c for c in columns}
-    for alias in aliases:
-        if alias.lower() in lower:
-            return lower[alias.lower()]
-    return None
-
-
-def build_profile_text(df: DataFrame, output: str = "profile_text",
-                       extended: bool = False) -> DataFrame:
-    """Add one prompt text per contact: ``Label: value`` lines.
+def build_profile_text(df: DataFrame, output: str = "profile_text") -> DataFrame:
+    """Add one prompt text per contact: a ``Label: value`` line for each field it has.
 
-    The name line joins first and last name.  A field that is blank in every
-    row is left out (one aggregate decides); a missing value in one row is an
-    empty value.  With no field at all the text is ``No profile data``.
+    Blank fields and absent columns are left out, long texts are cut, and white
+    space is folded so that a value stays on its line.  A contact without any
+    field gets ``No profile data``.
     """
-    cols = df.columns
-    specs: list[tuple[str, Column]] = []
-    first, last = _find(cols, ("firstName",)), _find(cols, ("lastName",))
-    if first or last:
-        parts = [F.coalesce(F.col(c), F.lit("")) for c in (first, last) if c]
-        name = F.concat_ws(" ", *parts) if len(parts) == 2 else parts[0]
-        specs.append(("Name", name, [c for c in (first, last) if c]))
-    for label, aliases, limit in CORE_PROFILE_FIELDS + (EXTENDED_PROFILE_FIELDS if extended else ()):
-        c = _find(cols, aliases)
-        if c is None:
-            continue
-        value = F.coalesce(F.col(c).cast("string"), F.lit(""))
-        if limit:
-            value = F.substring(value, 1, limit)
-        specs.append((label, value, [c]))
-    if not specs:
-        return df.withColumn(output, F.lit(NO_PROFILE))
-    present = df.agg(*[F.bool_or(F.exists(F.array(*[F.col(s) for s in sources]),
-                                          lambda v: F.trim(v) != "")).alias(f"_{i}")
-                       for i, (_, _, sources) in enumerate(specs)]).first()
-    lines = [F.concat(F.lit(f"{label}: "), value)
-             for i, (label, value, _) in enumerate(specs) if present[f"_{i}"]]
-    text = F.concat_ws("\n", *lines) if lines else F.lit(NO_PROFILE)
-    return df.withColumn(output, text)
+    present = {c.lower(): c for c in df.columns}
+    lines = []
+    for label, column, limit in PROFILE_FIELDS:
+        if column.lower() in present:
+            value = F.trim(F.regexp_replace(F.col(present[column.lower()]).cast("string"), r"\s+", " "))
+            lines.append(F.when(value != "", F.concat(F.lit(f"{label}: "), F.substring(value, 1, limit) if limit else value)))
+    text = F.concat_ws("\n", *lines) if lines else F.lit("")
+    return df.withColumn(output, F.when(text != "", text).otherwise(NO_PROFILE))
 
 
 def batch_contacts(profiles: DataFrame, batch_size: int = 10, text: str = "profile_text") -> DataFrame:

@@ -186,12 +186,12 @@ def check_feature_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
                       ((F.col("n_null") == 0) & (F.col("n_infinite") == 0)).alias("ok"))
 
 
-def checked_matrix(df: DataFrame, columns: list[str]) -> tuple[DataFrame, list[str]]:
-    """Fail on nulls or infinities; return the matrix without constant columns."""
-    report = check_feature_matrix(df, columns).collect()  # one row per column
-    failing = sorted(r["column_name"] for r in report if not r["ok"])
+def checked_matrix(df: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Fail on nulls or infinities; return the report and the matrix without constant columns."""
+    checked = check_feature_matrix(df, columns)
+    rows = checked.collect()  # one row per column
+    failing = sorted(r["column_name"] for r in rows if not r["ok"])
     if failing:
         raise ValueError(f"feature matrix has nulls or infinities in {failing}")
-    constant = {r["column_name"] for r in report if r["constant"]}
-    kept = [c for c in columns if c not in constant]
-    return df.drop(*constant), kept
+    report = df.sparkSession.createDataFrame(rows, checked.schema)
+    return report, df.drop(*[r["column_name"] for r in rows if r["constant"]])

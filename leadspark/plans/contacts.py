@@ -37,9 +37,15 @@ def drop_personal_data(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df.drop(*dropped), dropped
 
 
-def drop_personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The export without personal-data and id/state columns, for modelling."""
-    kept, _ = drop_personal_data(contacts(spark, folder))
+def drop_personal_data_job(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """The export without personal-data and id/state columns, for modelling.
+
+    The names of the dropped columns are written to ``report``, by default a
+    new table under the shared folder.
+    """
+    kept, dropped = drop_personal_data(contacts(spark, folder))
+    (spark.createDataFrame([(c,) for c in dropped], "column_name string").coalesce(1)
+     .write.parquet(report or new_work_path(spark, "dropped_columns")))
     return kept
 
 

@@ -22,6 +22,7 @@ from leadspark.operators.encode import (Medians, OneHot, Scaler, TargetEncoder,
                                         fill_categories)
 from leadspark.plans.contacts import contacts, stratified_split
 from leadspark.plans.prepare import training_rows
+from leadspark.session import new_work_path
 
 NUMERIC = ("llm_quality", "llm_engagement", "llm_decision_maker", "llm_company_fit",
            "companyfoundedon")
@@ -100,9 +101,16 @@ def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     return scaled.select("lead_id", F.inline(pairs))
 
 
-def check_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Null, infinity and constant checks of the numeric features."""
-    return profile.check_feature_matrix(fill_missing_values(spark, folder), list(NUMERIC))
+def check_feature_matrix(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Null, infinity and constant checks of the numeric features.
+
+    Fails on nulls or infinities.  The matrix without constant features is
+    written to ``target``, by default a new table under the shared folder.
+    """
+    filled = fill_missing_values(spark, folder)
+    report, matrix = profile.checked_matrix(filled, list(NUMERIC))
+    matrix.write.parquet(target or new_work_path(spark, "feature_matrix"))
+    return report
 
 
 CORRELATION_COLUMNS = NUMERIC + ("has_summary", "has_skills", "has_jobtitle", "summary_length",

@@ -30,16 +30,29 @@ def parsed_enrichment(spark: SparkSession, folder: str) -> DataFrame:
 def training_rows(spark: SparkSession, folder: str, raw_llm_text: bool = False) -> DataFrame:
     """Labelled leads with lead columns and the eight enrichment columns (unwritten)."""
     lab = labels.label_engagement(contacts(spark, folder), ["lead_id", *LEAD_COLUMNS])
+    return _enriched(spark, folder, lab, raw_llm_text).select("lead_id", "engaged", *LEAD_COLUMNS, *LLM_COLUMNS)
+
+
+def scoring_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every contact with lead and enrichment columns, as text, for scoring."""
+    leads = contacts(spark, folder).select("lead_id", *LEAD_COLUMNS)
+    return _enriched(spark, folder, leads, True).select("lead_id", *LEAD_COLUMNS, *LLM_COLUMNS)
+
+
+def _enriched(spark: SparkSession, folder: str, leads: DataFrame, raw_llm_text: bool) -> DataFrame:
     parsed = parsed_enrichment(spark, folder)
     llm = enrichment_text_columns(parsed) if raw_llm_text else enrichment_columns(parsed)
-    joined = lab.join(llm, "lead_id", "left")
-    return joined.select("lead_id", "engaged", *LEAD_COLUMNS, *LLM_COLUMNS)
+    return leads.join(llm, "lead_id", "left")
 
 
 def prepare_training_table(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Write the labelled training table, read it back and check it."""
-    rows = training_rows(spark, folder)
-    return write_checked(rows, target or new_work_path(spark, "training_table"))
+    """Write the labelled training table, read it back and check it.
+
+    The summary of its labels is written beside it, under ``<target>-labels``.
+    """
+    target = target or new_work_path(spark, "training_table")
+    labels.label_summary(contacts(spark, folder)).write.parquet(f"{target}-labels")
+    return write_checked(training_rows(spark, folder), target)
 
 
 # Scoring input bounds: integer ranges, unit-interval numbers and text lengths.
@@ -130,11 +143,8 @@ def enrichment_coverage(spark, folder):
 
 
 def build_profile_text(spark, folder):
-    """Prompt text per labelled contact, with the extended profile fields."""
-    raw = read_table(spark, folder, "contacts")
-    lab = raw.select("*", labels.engagement_label("lastState", "status").alias("_e")).where(
-        F.col("_e").isNotNull()).drop("_e")
-    return enrich.build_profile_text(lab, extended=True).select("lead_id", "profile_text")
+    """Prompt text of every contact, also of those whose outcome is still open."""
+    return enrich.build_profile_text(read_table(spark, folder, "contacts")).select("lead_id", "profile_text")
 
 
 def _configured_client(spark: SparkSession):
@@ -161,12 +171,12 @@ def offline_client_factory():
 
 def enrich_leads_with_llm(spark: SparkSession, folder: str, budget_usd: float = 10.0,
                           model: str | None = None) -> DataFrame:
-    """Enrich every labelled contact for all presets, in batches of ten, within a budget."""
+    """Enrich every contact for all presets, in batches of ten, within a budget."""
     prices = read_table(spark, folder, "model_prices")
     model = model or spark.conf.get("leadspark.enrichment.model", None) or \
         prices.orderBy("input_usd_per_mtok", "model").select("model").first()[0]
     profiles = build_profile_text(spark, folder)
     batches = enrich.batch_contacts(profiles)
     planned = enrich.plan_calls(batches, [p for p, _, _ in PRESETS], model, prices, budget_usd)
-    calls = enrich.call_model(planned, _configured_client(spark), backoff_s=0.0)
+    calls = enrich.call_model(planned, _configured_client(spark))
     return write_checked(calls, new_work_path(spark, "enrichment_calls"))

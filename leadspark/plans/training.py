@@ -153,7 +153,8 @@ def cross_validated_metrics(spark: SparkSession, folder: str, k: int = 5) -> Dat
             "_split", F.when(F.col("fold") == f, "test").otherwise("train"))
         ev = evaluate.evaluate_scores(scored, "_split", ["train", "test"]).collect()
         return [(spec.kind, name, r["split"], metric, f, float(r[metric] or 0.0))
-                for r in ev for metric in ("accuracy", "precision", "recall", "f1", "roc_auc")]
+                for r in ev for metric in ("accuracy", "precision", "recall", "f1", "roc_auc")
+                if r[metric] is not None or metric != "roc_auc"]  # undefined without both classes
 
     out = [row for part in fit_many(jobs, one, PARALLELISM) for row in part]
     for m, _ in mats.values():

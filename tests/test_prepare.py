@@ -1,5 +1,6 @@
 from leadspark.operators.enrich import NO_PROFILE, build_profile_text
-from leadspark.plans.prepare import validate_leads
+from leadspark.plans.prepare import build_profile_text as profile_job
+from leadspark.plans.prepare import scoring_rows, validate_leads
 
 
 def test_validation_rules_and_order(spark):
@@ -22,13 +23,15 @@ def test_validation_rules_and_order(spark):
 
 def test_profile_text(spark):
     df = spark.createDataFrame(
-        [(1, "Ana", None, "CTO", " ", "y" * 600), (2, None, "Li", None, "  ", None)],
-        "lead_id long, firstName string, lastName string, jobTitle string, location string, "
-        "summary string")
-    out = {r["lead_id"]: r["profile_text"]
-           for r in build_profile_text(df, extended=True).collect()}
-    # Location is blank in every row, so it is left out everywhere.
-    assert out[1] == "Name: Ana \nTitle: CTO\nSummary: " + "y" * 500
-    assert out[2] == "Name:  Li\nTitle: \nSummary: "
-    empty = spark.createDataFrame([(1, "x")], "lead_id long, other string")
-    assert build_profile_text(empty).first()["profile_text"] == NO_PROFILE
+        [(1, "Ana", "CTO", " ", "y" * 600), (2, "Li", None, "Lyon,\n FR", None), (3, "Al", "", None, " ")],
+        "lead_id long, firstName string, jobTitle string, location string, summary string")
+    out = {r["lead_id"]: r["profile_text"] for r in build_profile_text(df).collect()}
+    assert out == {1: "Works as: CTO\nAbout the contact: " + "y" * 500, 2: "Lives in: Lyon, FR", 3: NO_PROFILE}
+    other = spark.createDataFrame([(1, "x")], "lead_id long, other string")
+    assert build_profile_text(other).first()["profile_text"] == NO_PROFILE
+
+
+def test_every_contact_gets_a_profile_and_a_score_input(spark, small):
+    contacts = spark.read.parquet(f"{small}/contacts.parquet").select("lead_id")
+    for rows in (profile_job(spark, small), scoring_rows(spark, small)):
+        assert rows.count() == contacts.count() and contacts.join(rows, "lead_id", "left_anti").count() == 0
