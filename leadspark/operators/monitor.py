@@ -245,17 +245,27 @@ FROM r GROUP BY 1
 
 def latency_windows(requests: DataFrame, width: str = "5 minutes", max_p95_ms: float = 50.0,
                     accuracy: int = 1000) -> DataFrame:
-    """Approximate p95 response time per tumbling window (bounded state), with an alert.
+    """p95 response time per tumbling window from a sketch of bounded size, with an alert.
 
-    ``percentile_approx`` keeps a sketch of bounded size per window; its
-    rank error is at most ``requests / accuracy``.
+    ``percentile_approx`` is off by at most ``requests / accuracy`` ranks.  It
+    is read at every five-hundredth; the two values around the exact rank are
+    picked from these and interpolated.  That is exact in windows of up to 250
+    requests and off by 0.3% of the requests at most in larger ones.
     """
+    steps = 500
     rows = requests.where(F.col("response_ms").isNotNull())
     agg = rows.groupBy(F.window("ts", width).alias("w")).agg(
         F.count(F.lit(1)).alias("requests"),
-        F.percentile_approx("response_ms", 0.95, accuracy).alias("p95_ms"))
-    return agg.select(F.col("w.start").alias("window_start"), "requests", "p95_ms",
-                      (F.col("p95_ms") > max_p95_ms).alias("alert"))
+        F.percentile_approx("response_ms", [i / steps for i in range(1, steps + 1)], accuracy).alias("values"))
+    rank = 0.95 * (F.col("requests") - 1)
+
+    def value_at(place: Column) -> Column:  # aims at the middle of the value's share of the ranks
+        return F.element_at("values", F.ceil((place + 0.5) / F.col("requests") * steps).cast("int"))
+
+    low, high = value_at(F.floor(rank)), value_at(F.ceil(rank))
+    p95 = low + (high - low) * (rank - F.floor(rank))
+    return agg.select(F.col("w.start").alias("window_start"), "requests", p95.alias("p95_ms"),
+                      (p95 > max_p95_ms).alias("alert"))
 
 
 def engagement_rate_days(predictions: DataFrame, min_share: float = 0.10) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from leadspark.operators.monitor import error_rate_windows
@@ -105,9 +107,10 @@ def test_latency_windows_stream_matches_batch(spark, small):
     for w, row in streamed.items():
         assert row["requests"] == batch[w]["requests"]
         xs = sorted(values[w])
-        exact_rank = 0.95 * (len(xs) - 1)
-        ranks = [i for i, x in enumerate(xs) if x == row["p95_ms"]]
-        assert ranks and min(abs(i - exact_rank) for i in ranks) <= max(1.0, 0.01 * len(xs))
+        rank, slack = 0.95 * (len(xs) - 1), 0.01 * len(xs)
+        low, high = (np.interp(r, range(len(xs)), xs) for r in (rank - slack, rank + slack))
+        assert low - 1e-9 <= row["p95_ms"] <= high + 1e-9
+        assert row["alert"] == (row["p95_ms"] > 50)
 
 
 def test_engagement_days_stream_equals_batch(spark, small):
