@@ -22,6 +22,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspark.operators.labels import engagement_label
 from leadspark.sources.stored import read_if_stored
 
 _CARRY = ["lead_id", "exported_at", "lastState", "status"]
@@ -90,3 +91,23 @@ SELECT _id, lead_id, exported_at, first_exported_at, n_exports, lastState, statu
   FROM contacts)
 WHERE rn = 1
 """
+
+
+def state_history(contacts: DataFrame) -> DataFrame:
+    """Per contact, its campaign state in each export, and when its outcome closed.
+
+    A contact has one row per export, so its history stays short.
+    """
+    closed = F.when(engagement_label("lastState", "status").isNotNull(), F.col("exported_at"))
+    rows = F.sort_array(F.collect_list(F.struct("exported_at", "lead_id", "lastState")))
+    return contacts.groupBy("_id").agg(rows.alias("_rows"), F.min(closed).alias("closed_at")).select(
+        "_id", F.col("_rows.exported_at").alias("exports"), F.col("_rows.lastState").alias("states"), "closed_at")
+
+
+LEAD_STATE_HISTORY_SQL = """
+SELECT _id, list(exported_at ORDER BY exported_at, lead_id) AS exports,
+       list(lastState ORDER BY exported_at, lead_id) AS states,
+       min(CASE WHEN lastState IN ('linkedinReplied', 'linkedinInterested') OR status = 'done' THEN exported_at END)
+         AS closed_at
+FROM contacts GROUP BY _id
+"""

@@ -355,3 +355,25 @@ SELECT (SELECT COUNT(*) FROM best) > 0 AS reachable, best.threshold, best.precis
        CASE WHEN (SELECT b FROM base) > 0 THEN best.precision / (SELECT b FROM base) END AS lift
 FROM (SELECT 1 AS one) d LEFT JOIN best ON true
 """
+
+
+def score_calibration(scored_labelled: DataFrame, groups: int = 10) -> DataFrame:
+    """Mean score beside the engagement rate, in ``groups`` equal parts by rising score.
+
+    If scores read as probabilities, the two are close in every part.
+    """
+    placed = with_position(scored_labelled, [F.col("score"), F.col("lead_id")], "_position")
+    total = scored_labelled.agg(F.count(F.lit(1)).alias("_n"))  # one row
+    decile = (1 + F.floor(groups * (F.col("_position") - 1) / F.col("_n"))).cast("int")
+    return (placed.join(F.broadcast(total)).groupBy(decile.alias("decile"))
+            .agg(F.count(F.lit(1)).alias("leads"), F.avg("score").alias("mean_score"),
+                 F.avg(F.col("engaged").cast("double")).alias("engagement_rate")))
+
+
+SCORE_CALIBRATION_SQL = f"""
+WITH sl AS ({_SCORED_LABELLED_SQL}),
+p AS (SELECT *, row_number() OVER (ORDER BY score, lead_id) AS position, count(*) OVER () AS n FROM sl)
+SELECT CAST(1 + 10 * (position - 1) // n AS INTEGER) AS decile, COUNT(*) AS leads, AVG(score) AS mean_score,
+       AVG(engaged::DOUBLE) AS engagement_rate
+FROM p GROUP BY 1
+"""

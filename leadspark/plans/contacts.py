@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import labels, profile, split
-from leadspark.operators.contact_state import current_state, merge_export
+from leadspark.operators.contact_state import current_state, merge_export, state_history
 from leadspark.session import new_work_path
 from leadspark.sources.contacts import clean_contacts, read_contacts, write_checked
 
@@ -60,6 +60,11 @@ def latest_contact_state_batch(spark: SparkSession, folder: str) -> DataFrame:
     return current_state(read_contacts(spark, folder))
 
 
+def lead_state_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each contact's campaign states across exports, and the export that closed its outcome."""
+    return state_history(read_contacts(spark, folder))
+
+
 def data_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row count, column count and columns per data type of the export."""
     return profile.data_profile(read_contacts(spark, folder))

@@ -50,6 +50,11 @@ def precision_at_k(spark, folder):
     return ranking.precision_at_k(scored_labelled(spark, folder))
 
 
+def score_calibration(spark, folder):
+    """Per score decile of labelled leads, the mean score and the observed engagement rate."""
+    return ranking.score_calibration(scored_labelled(spark, folder))
+
+
 def precision_recall_curve(spark, folder):
     """Precision and recall at every distinct score threshold of labelled leads."""
     return ranking.precision_recall_curve(scored_labelled(spark, folder))
