@@ -48,19 +48,19 @@ def feature_sets(columns: Sequence[str]) -> dict[str, list[str]]:
             "all": cols}
 
 
-def training_partitions(df: DataFrame, rows_per_partition: int = 200_000,
+def training_partitions(df: DataFrame, rows_per_partition: int = 50_000,
                         key: str = "lead_id") -> DataFrame:
     """Repartition training rows to their size, in a fixed order.
 
     Many small tasks only add overhead, so the partition count follows the
-    row count.  Row subsampling in tree ensembles depends on the order of
+    row count, and nothing but the row count: the model does not depend on
+    the cluster's size.  Row subsampling in tree ensembles depends on the order of
     rows within partitions, so rows are hash-partitioned and sorted by
     ``key``: the same seed then gives the same model whatever order the
     rows arrived in.
     """
     n = df.count()
-    parallel = df.sparkSession.sparkContext.defaultParallelism
-    parts = max(1, min(parallel * 4, math.ceil(n / rows_per_partition)))
+    parts = max(1, math.ceil(n / rows_per_partition))
     if key in df.columns:
         return df.repartition(parts, key).sortWithinPartitions(key)
     return df.repartition(parts)

@@ -12,8 +12,9 @@ weighted row count) plus one weight per tree.  From that table alone:
   count, so large ensembles use the array form;
 * ``tree_shap`` computes exact path-dependent Shapley values of the margin
   (Lundberg, Erion and Lee, "Consistent individualized feature attribution
-  for tree ensembles", 2018, Algorithm 2), using the weighted row counts as
-  node covers; the base value is the cover-weighted expected margin.
+  for tree ensembles", 2018, Algorithm 2).  With the number of training rows
+  in each node as covers (``with_covers``), the base value is the mean margin
+  of the training rows; MLlib's own counts are weighted by class.
 
 MLlib's boosted trees give P(engaged) = 1 / (1 + exp(-2 F)) with F the
 weighted sum of tree outputs, so the log-odds margin is 2 F.
@@ -22,7 +23,8 @@ weighted sum of tree outputs, so the log-odds margin is 2 F.
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -161,11 +163,12 @@ def node_arrays(trees_: list[Tree]) -> NodeArrays:
                       max(depth(t) for t in trees_))
 
 
-def margins(x: np.ndarray, arrays: NodeArrays) -> np.ndarray:
-    """Log-odds margin of each row of ``x``: every tree walks one level per step."""
+def _levels(x: np.ndarray, arrays: NodeArrays) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Where each row of ``x`` stands in each tree, level by level, and whether it just got there."""
     n, n_trees = x.shape[0], arrays.weight.shape[0]
     node = np.zeros((n, n_trees), dtype=np.int64)
     tree = np.arange(n_trees)[None, :]
+    yield node, np.ones((n, n_trees), dtype=bool)
     for _ in range(arrays.depth):
         feat = arrays.feature[tree, node]
         leaf = feat < 0
@@ -174,9 +177,48 @@ def margins(x: np.ndarray, arrays: NodeArrays) -> np.ndarray:
         nxt = np.where(xv <= arrays.threshold[tree, node], arrays.left[tree, node],
                        arrays.right[tree, node])
         node = np.where(leaf, node, nxt)
+        yield node, ~leaf
+
+
+def margins(x: np.ndarray, arrays: NodeArrays) -> np.ndarray:
+    """Log-odds margin of each row of ``x``."""
+    for node, _ in _levels(x, arrays):
+        pass  # only the leaves count
+    tree = np.arange(arrays.weight.shape[0])[None, :]
     return 2.0 * (arrays.value[tree, node] * arrays.weight[None, :]).sum(axis=1)
 
 
+def rows_per_node(df: DataFrame, trees_: list[Tree], features: list[str]) -> DataFrame:
+    """How many rows of ``df`` reach each node of each tree: (tree, node, rows).
+
+    Each task adds up its own rows first, so what is shuffled has the model's size.
+    """
+    import pandas as pd
+    bc = df.sparkSession.sparkContext.broadcast(node_arrays(trees_))  # model-sized
+    names = [f"_f{i}" for i in range(len(features))]
+
+    def count(frames):
+        arrays = bc.value
+        total = np.zeros(arrays.left.shape, dtype=np.int64)
+        tree = np.arange(arrays.left.shape[0])[None, :]
+        for pdf in frames:
+            for node, arrived in _levels(pdf[names].to_numpy(dtype=np.float64), arrays):
+                np.add.at(total, (np.broadcast_to(tree, node.shape)[arrived], node[arrived]), 1)
+        at_tree, at_node = np.nonzero(total)
+        yield pd.DataFrame({"tree": at_tree, "node": at_node, "rows": total[at_tree, at_node]})
+
+    staged = df.select(*[F.col("`" + c + "`").cast("double").alias(n) for c, n in zip(features, names)])
+    return staged.mapInPandas(count, "tree long, node long, rows long").groupBy("tree", "node").agg(
+        F.sum("rows").alias("rows"))
+
+
+def with_covers(trees_: list[Tree], counts: DataFrame) -> list[Tree]:
+    """The trees with ``rows_per_node`` as node covers."""
+    rows = {(r["tree"], r["node"]): float(r["rows"]) for r in counts.collect()}  # model-sized
+    return [replace(t, cover=[rows.get((i, j), 0.0) for j in range(len(t.left))])
+            for i, t in enumerate(trees_)]
+
+
 def score_with_node_arrays(df: DataFrame, trees_: list[Tree], features: list[str],
                            id_col: str = "lead_id") -> DataFrame:
     """Probability from the node table, in Arrow batches; the arrays are broadcast."""

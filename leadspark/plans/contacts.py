@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import labels, profile, split
 from leadspark.operators.contact_state import current_state, merge_export, state_history
-from leadspark.session import new_work_path
+from leadspark.session import lasting_path, new_work_path
 from leadspark.sources.contacts import clean_contacts, read_contacts, write_checked
 
 # Personal-data columns of the export, and its id/state columns: never model inputs.
@@ -50,9 +50,9 @@ def drop_personal_data_job(spark: SparkSession, folder: str, report: str | None
 
 
 def latest_contact_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the export, as an upsert, into a new state table under the shared folder."""
+    """Merge the export, as an upsert, into its lasting state table under the shared folder."""
     raw = read_contacts(spark, folder)
-    return merge_export(spark, new_work_path(spark, "contact_state"), raw)
+    return merge_export(spark, lasting_path(spark, "contact_state", folder), raw)
 
 
 def latest_contact_state_batch(spark: SparkSession, folder: str) -> DataFrame:

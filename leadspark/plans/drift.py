@@ -12,7 +12,7 @@ from leadspark.operators.labels import label_engagement
 from leadspark.plans.contacts import contacts
 from leadspark.plans.logs import predictions
 from leadspark.sources.logs import PARSED_PREDICTIONS_SQL as _PARSED
-from leadspark.session import new_work_path
+from leadspark.session import lasting_path, new_work_path
 
 SPLIT_AT = dt.datetime(2025, 5, 19, tzinfo=dt.timezone.utc)
 BASELINE_END = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
@@ -135,50 +135,67 @@ def retrain_signals(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF
     return row.select("*", level.alias("alert_level"), retrain.alias("retrain"))
 
 
-def weekly_counts(entries: DataFrame, baseline_end: dt.datetime = BASELINE_END):
-    """Count tables comparing each Monday-to-Monday week with the fixed baseline.
+BASELINE = "baseline"
+ENTRIES = "entries"  # stands in for a feature where entries are counted
 
-    Baseline counts per (feature, value) are attached to every week that has
-    entries for that feature by an equi-join on the feature; the work grows
-    with weeks x baseline distinct values, never with raw rows.
+
+def value_counts(entries: DataFrame, baseline_end: dt.datetime = BASELINE_END) -> DataFrame:
+    """How often each feature has each value, in the baseline and in every later week.
+
+    Columns: period (``baseline`` or a Monday), feature, number or text, n.
+    Counts of separate parts of the log add up to those of the whole log.
+    """
+    week = F.to_date(F.date_trunc("week", F.col("ts"))).cast("string")
+    period = F.when(F.col("ts") < _ts(baseline_end), BASELINE).otherwise(week)
+
+    def pair(feature, number=None, text=None):
+        return F.struct(F.lit(feature).alias("feature"), F.lit(number).cast("double").alias("number"),
+                        F.lit(text).cast("string").alias("text"))
+
+    pairs = F.array(pair(ENTRIES, text=ENTRIES), *[pair(f, number=F.col(f)) for f in drift.NUMERIC_FEATURES],
+                    *[pair(f, text=F.col(f)) for f in drift.CATEGORICAL_FEATURES])
+    return (entries.select(period.alias("period"), F.inline(pairs))
+            .where(F.col("number").isNotNull() | F.col("text").isNotNull())
+            .groupBy("period", "feature", "number", "text").agg(F.count(F.lit(1)).alias("n")))
+
+
+def drift_of_weeks(counts: DataFrame) -> DataFrame:
+    """Drift verdict of each week in ``value_counts``, against the baseline.
+
+    The baseline's counts are paired with every week that has entries of the
+    feature, so the work grows with weeks and distinct values, not with entries.
     """
-    end = _ts(baseline_end)
-    week = F.to_date(F.date_trunc("week", F.col("ts")))
-    base = entries.where(F.col("ts") < end)
-    later = entries.where(F.col("ts") >= end)
-
-    def counts(features, numeric):
-        ref = drift.long_values(base, features, numeric, F.lit("base"), F.lit("ref")) \
-            .groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n_ref"))
-        cur = drift.long_values(later, features, numeric, week.cast("string"), F.lit("cur")) \
-            .groupBy("cmp", "feature", "value").agg(F.count(F.lit(1)).alias("n_cur"))
-        pairs = cur.select("cmp", "feature").distinct()
-        # (week, feature) pairs number weeks x features: broadcast them, so the
-        # baseline counts are never shuffled onto a handful of feature keys.
-        ref_w = ref.join(F.broadcast(pairs), "feature").select("cmp", "feature", "value", "n_ref",
-                                                  F.lit(0).cast("long").alias("n_cur"))
-        cur_w = cur.select("cmp", "feature", "value", F.lit(0).cast("long").alias("n_ref"), "n_cur")
-        return ref_w.unionByName(cur_w).groupBy("cmp", "feature", "value").agg(
+    base, later = (counts.where(c) for c in (F.col("period") == BASELINE, F.col("period") != BASELINE))
+
+    def paired(features, value):
+        ref = base.where(F.col("feature").isin(*features)).select(
+            "feature", F.col(value).alias("value"), F.col("n").alias("n_ref"), F.lit(0).cast("long").alias("n_cur"))
+        cur = later.where(F.col("feature").isin(*features)).select(
+            F.col("period").alias("cmp"), "feature", F.col(value).alias("value"),
+            F.lit(0).cast("long").alias("n_ref"), F.col("n").alias("n_cur"))
+        weeks = cur.select("cmp", "feature").distinct()  # weeks x features: a small broadcast
+        return ref.join(F.broadcast(weeks), "feature").unionByName(cur).groupBy("cmp", "feature", "value").agg(
             F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
 
-    sizes = later.groupBy(week.cast("string").alias("cmp")).agg(F.count(F.lit(1)).alias("n_rows"))
-    return counts(drift.NUMERIC_FEATURES, True), counts(drift.CATEGORICAL_FEATURES, False), sizes
+    sizes = later.where(F.col("feature") == ENTRIES).groupBy(F.col("period").alias("cmp")).agg(
+        F.sum("n").alias("n_rows"))
+    summary = drift.dataset_drift(drift.drift_report(paired(drift.NUMERIC_FEATURES, "number"),
+                                                     paired(drift.CATEGORICAL_FEATURES, "text")))
+    return sizes.join(summary, "cmp", "left").select(
+        F.to_date("cmp").alias("week_start"), "n_rows",
+        F.coalesce("n_features", F.lit(0)).alias("n_features"), F.coalesce("n_drifted", F.lit(0)).alias("n_drifted"),
+        "drift_share", F.coalesce("dataset_drift", F.lit(False)).alias("dataset_drift"))
 
 
 def weekly_drift(entries: DataFrame, baseline_end: dt.datetime = BASELINE_END) -> DataFrame:
-    num, cat, sizes = weekly_counts(entries, baseline_end)
-    summary = drift.dataset_drift(drift.drift_report(num, cat))
-    out = sizes.join(summary, "cmp", "left")
-    return out.select(F.to_date("cmp").alias("week_start"), "n_rows",
-                      F.coalesce("n_features", F.lit(0)).alias("n_features"),
-                      F.coalesce("n_drifted", F.lit(0)).alias("n_drifted"),
-                      "drift_share", F.coalesce("dataset_drift", F.lit(False)).alias("dataset_drift"))
+    """Drift verdict of each week of a log; its entries are read once."""
+    return drift_of_weeks(value_counts(entries, baseline_end).persist())
 
 
 def drift_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly drift verdicts; each week is (re)written as its own partition."""
     weekly = weekly_drift(predictions(spark, folder))
-    path = new_work_path(spark, "drift_windows")
+    path = lasting_path(spark, "drift_windows", folder)
     weekly.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("week_start").parquet(path)
     return spark.read.parquet(path).select("week_start", "n_rows", "n_features", "n_drifted",
                                            "drift_share", "dataset_drift")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadspark.operators import monitor
-from leadspark.session import new_work_path
+from leadspark.session import lasting_path
 from leadspark.sources.archive import (REQUEST_ARCHIVE_COLUMNS, append_new, archive_rows,
                                       read_archive, request_archive_rows)
 from leadspark.sources.logs import parse_prediction_lines, parse_request_lines
@@ -31,8 +31,8 @@ def parse_request_log(spark, folder):
 
 
 def archive_prediction_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive the log into a new date-partitioned table (rerunning it adds nothing)."""
-    path = new_work_path(spark, "prediction_archive")
+    """Add the log to its lasting, date-partitioned archive (rerunning it adds nothing)."""
+    path = lasting_path(spark, "prediction_archive", folder)
     append_new(spark, archive_rows(predictions(spark, folder, keep_raw=True)), path)
     return read_archive(spark, path)
 
@@ -98,8 +98,8 @@ def health_check_alerts(spark, folder):
 
 
 def archive_request_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Store request-log entries in a date-partitioned table with deterministic ids."""
-    path = new_work_path(spark, "request_archive")
+    """Add request-log entries to their lasting, date-partitioned archive, once each."""
+    path = lasting_path(spark, "request_archive", folder)
     lines = read_table(spark, folder, "request_lines")
     rows = request_archive_rows(parse_request_lines(lines, keep_raw=True))
     append_new(spark, rows, path, REQUEST_ARCHIVE_COLUMNS)

@@ -1,20 +1,23 @@
 """The production model: training and export, batch scoring, compiled scoring, explanations.
 
-``production_artifacts`` trains the production boosted trees once per data
-folder and session, saves model, encoders and the drift baseline under the
-shared folder, logs the run, and is then reused by the scoring and
-explanation jobs (loaded from storage, like the scoring service does).
+``train_and_export_model`` trains on every call and saves the model under its
+version, together with the encoders, the drift baseline and its test scores.
+The scoring and explanation jobs load the newest saved model of their data
+folder, as the scoring service does, and train one only if there is none.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import evaluate, trees
@@ -23,73 +26,97 @@ from leadspark.operators.ranking import score_confidence, score_label
 from leadspark.operators.split import hash_sample
 from leadspark.plans.features import FittedFeatures, fit_features, split_rows
 from leadspark.plans.prepare import training_rows, validate_leads
-from leadspark.session import new_work_path
+from leadspark.session import lasting_path, new_work_path
+from leadspark.sources.contacts import write_checked
 from leadspark.sources.enrichment import PRESETS
 
+# What is saved about a model; written last, so only complete models have it.
+ABOUT = ("model_version string, saved_at timestamp, n_train bigint, n_test bigint, n_features int, "
+         "f1 double, precision double, recall double, roc_auc double")
+
 
 @dataclass
-class Artifacts:
+class SavedModel:
     path: str
     version: str
-    model: PipelineModel
-    features: FittedFeatures
-    n_train: int
-    n_test: int
-    test_scores: DataFrame
-    metrics: dict
 
+    def model(self) -> PipelineModel:
+        return PipelineModel.load(os.path.join(self.path, "model"))
+
+    def features(self, spark: SparkSession) -> FittedFeatures:
+        return FittedFeatures.load(os.path.join(self.path, "features"), spark)
+
+    def trees(self, spark: SparkSession) -> list[trees.Tree]:
+        return trees.load_trees(trees.node_table(spark, os.path.join(self.path, "model")))
 
-_TRAINED: dict[tuple[str, str], Artifacts] = {}
+    def table(self, spark: SparkSession, name: str) -> DataFrame:
+        """A table saved with the model: about, baseline, rows_per_node or test_scores."""
+        return spark.read.parquet(os.path.join(self.path, name))
 
 
-def train_and_save(spark: SparkSession, rows: DataFrame, path: str) -> Artifacts:
-    """Fit encoders and the production model on train rows; save everything under ``path``."""
-    train = rows.where(F.col("split") == "train")
-    fitted = fit_features(train)
+def train_and_save(spark: SparkSession, rows: DataFrame, models: str,
+                   params: dict = PRODUCTION_GBT) -> SavedModel:
+    """Fit encoders and boosted trees on the train rows; save them as a new version under ``models``."""
+    version = "gbt-" + uuid.uuid4().hex[:12]
+    saved = SavedModel(os.path.join(models, version), version)
+    fitted = fit_features(rows.where(F.col("split") == "train"))
     m = fitted.transform(rows, keep=("engaged", "split")).persist()
-    model = fit(ModelSpec("boosted_trees", PRODUCTION_GBT), m.where(F.col("split") == "train"),
-                fitted.columns)
-    model.save(os.path.join(path, "model"))
-    fitted.save(os.path.join(path, "features"), spark)
-    baseline = hash_sample(m.where(F.col("split") == "train"), 100)
-    baseline.write.parquet(os.path.join(path, "baseline"))
-    version = "gbt-" + uuid.uuid4().hex[:8]
-    test = m.where(F.col("split") == "test")
-    test_scores = score(model, test, ("lead_id", "engaged")).persist()
+    train, test = m.where(F.col("split") == "train"), m.where(F.col("split") == "test")
+    model = fit(ModelSpec("boosted_trees", params), train, fitted.columns)
+    model.save(os.path.join(saved.path, "model"))
+    fitted.save(os.path.join(saved.path, "features"), spark)
+    hash_sample(train, 100).write.parquet(os.path.join(saved.path, "baseline"))
+    trees.rows_per_node(train, saved.trees(spark), fitted.columns).write.parquet(
+        os.path.join(saved.path, "rows_per_node"))
+    test_scores = write_checked(score(model, test, ("lead_id", "engaged")),
+                                os.path.join(saved.path, "test_scores"))
     ev = evaluate.evaluate_scores(test_scores.withColumn("split", F.lit("test")), "split",
                                   ["test"]).first()
     metrics = {k: ev[k] for k in ("f1", "precision", "recall", "roc_auc")}
-    counts = rows.groupBy("split").count().collect()  # two rows
-    n = {r["split"]: r["count"] for r in counts}
+    n = {r["split"]: r["count"] for r in m.groupBy("split").count().collect()}  # two rows
+    m.unpersist()
     from leadspark.plans.training import log_runs
     log_runs(spark, [{"run_name": "production_boosted_trees", "model": "boosted_trees",
                       "feature_set": "all", "n_features": len(fitted.columns),
-                      "params": PRODUCTION_GBT, **metrics}])
-    return Artifacts(path, version, PipelineModel.load(os.path.join(path, "model")), fitted,
-                     n.get("train", 0), n.get("test", 0), test_scores, metrics)
+                      "params": {"model_version": version, **params}, **metrics}])
+    about = (version, datetime.now(timezone.utc), n.get("train", 0), n.get("test", 0),
+             len(fitted.columns), *metrics.values())
+    spark.createDataFrame([about], ABOUT).coalesce(1).write.parquet(os.path.join(saved.path, "about"))
+    return saved
+
+
+def models_path(spark: SparkSession, folder: str) -> str:
+    return lasting_path(spark, "models", folder)
+
 
+def newest_model(spark: SparkSession, models: str) -> SavedModel | None:
+    """The model saved last under ``models``, or None if there is none."""
+    try:
+        about = spark.read.schema(ABOUT).parquet(os.path.join(models, "*", "about"))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+    version = about.agg(F.max_by("model_version", "saved_at")).first()[0]
+    return version and SavedModel(os.path.join(models, version), version)
 
-def production_artifacts(spark: SparkSession, folder: str) -> Artifacts:
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
-    if key not in _TRAINED:
-        _TRAINED[key] = train_and_save(spark, split_rows(spark, folder).persist(),
-                                       new_work_path(spark, "production_model"))
-    return _TRAINED[key]
 
+def train_production_model(spark: SparkSession, folder: str) -> SavedModel:
+    rows = split_rows(spark, folder).persist()
+    try:
+        return train_and_save(spark, rows, models_path(spark, folder))
+    finally:
+        rows.unpersist()
 
-def load_artifacts(spark: SparkSession, path: str) -> tuple[PipelineModel, FittedFeatures]:
-    return (PipelineModel.load(os.path.join(path, "model")),
-            FittedFeatures.load(os.path.join(path, "features"), spark))
+
+def production_model(spark: SparkSession, folder: str) -> SavedModel:
+    """The newest saved model for the data of ``folder``, trained now if there is none."""
+    return newest_model(spark, models_path(spark, folder)) or train_production_model(spark, folder)
 
 
 def train_and_export_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train, evaluate, save and register the production model; one summary row."""
-    a = production_artifacts(spark, folder)
-    row = (a.version, a.n_train, a.n_test, len(a.features.columns), a.metrics["f1"],
-           a.metrics["precision"], a.metrics["recall"], a.metrics["roc_auc"])
-    return spark.createDataFrame([row], "model_version string, n_train bigint, n_test bigint, "
-                                        "n_features int, f1 double, precision double, "
-                                        "recall double, roc_auc double")
+    return train_production_model(spark, folder).table(spark, "about").drop("saved_at")
 
 
 def typed_inputs(rows: DataFrame) -> DataFrame:
@@ -101,64 +128,76 @@ def typed_inputs(rows: DataFrame) -> DataFrame:
 
 def score_rows(model: PipelineModel, fitted: FittedFeatures, rows: DataFrame,
                version: str) -> DataFrame:
-    """Score prepared lead rows: label and confidence from the unrounded score."""
-    m = fitted.transform(rows)
-    s = score(model, m)
+    """Score prepared lead rows: label and confidence from the unrounded score.
+
+    The lead's own fields are carried along as ``input``, for the log.
+    """
+    fields = [c for c in rows.columns if c not in ("lead_id", "engaged", "split")]
+    m = fitted.transform(rows.withColumn("input", F.struct(*fields)), keep=("input",))
+    s = score(model, m, ("lead_id", "input"))
     return s.select("lead_id", "score", score_label(F.col("score")).alias("label"),
                     score_confidence(F.col("score")).alias("confidence"),
-                    F.lit(version).alias("model_version"))
+                    F.lit(version).alias("model_version"), "input")
 
 
-def prediction_log_rows(scored: DataFrame, inputs: DataFrame) -> DataFrame:
-    """Prediction-log entries: time, the scored lead (nulls left out), score, label, version."""
-    lead_fields = [c for c in inputs.columns if c not in ("lead_id", "engaged", "split")]
-    joined = scored.join(inputs, "lead_id")
-    return joined.select(
+def prediction_log_rows(scored: DataFrame, inference_ms: float | Column) -> DataFrame:
+    """Prediction-log entries: time, the scored lead (nulls left out), score, label, version, latency."""
+    return scored.select(
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").alias("timestamp"),
-        F.struct(*lead_fields).alias("input"), F.round("score", 4).alias("score"), "label",
-        "model_version")
+        "input", F.round("score", 4).alias("score"), "label", "model_version",
+        F.lit(inference_ms).alias("inference_ms"))
+
+
+def score_and_store(spark: SparkSession, saved: SavedModel, valid: DataFrame,
+                    target: str) -> tuple[DataFrame, float]:
+    """Write the scored rows to ``target``; also the mean milliseconds that a lead took."""
+    model, fitted = saved.model(), saved.features(spark)
+    started = time.perf_counter()
+    scored = write_checked(score_rows(model, fitted, valid, saved.version), target, mode="overwrite")
+    return scored, 1000 * (time.perf_counter() - started) / max(scored.count(), 1)
 
 
 def score_leads(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate, score and log all labelled leads with the saved production model."""
-    a = production_artifacts(spark, folder)
-    model, fitted = load_artifacts(spark, a.path)
-    checked = validate_leads(training_rows(spark, folder, raw_llm_text=True))
-    base = new_work_path(spark, "scoring")
-    checked.where(~F.col("valid")).write.parquet(os.path.join(base, "quarantine"))
+    """Validate and score all labelled leads with the newest saved model; append them to the log."""
+    saved = production_model(spark, folder)
+    checked = validate_leads(training_rows(spark, folder, raw_llm_text=True)).persist()
+    log = lasting_path(spark, "scoring", folder)
+    checked.where(~F.col("valid")).write.mode("append").parquet(os.path.join(log, "quarantine"))
     valid = typed_inputs(checked.where("valid").drop("errors", "valid"))
-    scored = score_rows(model, fitted, valid, a.version).persist()
-    prediction_log_rows(scored, valid).write.json(os.path.join(base, "prediction_log"))
-    return scored
+    scored, latency = score_and_store(spark, saved, valid, new_work_path(spark, "scores"))
+    checked.unpersist()
+    prediction_log_rows(scored, latency).write.mode("append").json(os.path.join(log, "prediction_log"))
+    return scored.drop("input")
 
 
 def compiled_tree_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """Score all labelled leads from the saved node table alone."""
-    a = production_artifacts(spark, folder)
-    ts = trees.load_trees(trees.node_table(spark, os.path.join(a.path, "model")))
-    fitted = FittedFeatures.load(os.path.join(a.path, "features"), spark)
+    saved = production_model(spark, folder)
+    fitted = saved.features(spark)
     rows = typed_inputs(training_rows(spark, folder, raw_llm_text=True))
-    m = fitted.transform(rows)
-    return trees.score_with_node_arrays(m, ts, fitted.columns)
+    return trees.score_with_node_arrays(fitted.transform(rows), saved.trees(spark), fitted.columns)
 
 
 def feature_importance(spark: SparkSession, folder: str, top: int = 20) -> DataFrame:
     """The production model's 20 most important features."""
-    a = production_artifacts(spark, folder)
-    gbt = a.model.stages[-1]
-    imp = gbt.featureImportances.toArray()
-    rows = sorted(zip(a.features.columns, (float(v) for v in imp)), key=lambda r: (-r[1], r[0]))
+    saved = production_model(spark, folder)
+    imp = saved.model().stages[-1].featureImportances.toArray()
+    columns = saved.features(spark).columns
+    rows = sorted(zip(columns, (float(v) for v in imp)), key=lambda r: (-r[1], r[0]))
     out = [(i + 1, f, v, i < 5) for i, (f, v) in enumerate(rows[:top])]
     return spark.createDataFrame(out, "rank int, feature string, importance double, top5 boolean")
 
 
 def shap_attributions(spark: SparkSession, folder: str) -> DataFrame:
-    """Exact TreeSHAP of the margin for the baseline-sample leads, one row per feature."""
-    a = production_artifacts(spark, folder)
-    ts = trees.load_trees(trees.node_table(spark, os.path.join(a.path, "model")))
+    """Exact TreeSHAP of the margin for the baseline-sample leads, one row per feature.
+
+    The base is the mean margin of the training rows.
+    """
+    saved = production_model(spark, folder)
+    ts = trees.with_covers(saved.trees(spark), saved.table(spark, "rows_per_node"))
     base = trees.base_value(ts)
-    cols = a.features.columns
-    sample = spark.read.parquet(os.path.join(a.path, "baseline"))
+    cols = saved.features(spark).columns
+    sample = saved.table(spark, "baseline")
     bc = spark.sparkContext.broadcast((ts, cols, base))  # the model: bounded by its size
 
     def explain(frames):

@@ -8,7 +8,6 @@ not depend on each other run concurrently.
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -18,17 +17,18 @@ from pyspark.sql import functions as F
 from leadspark.operators import evaluate
 from leadspark.operators.models import (COMPARISON_GBT, ModelSpec, feature_sets, fit, fit_many,
                                         score)
+from leadspark.operators.ranking import score_label
 from leadspark.plans.contacts import stratified_folds
 from leadspark.plans.features import fit_features, split_rows
 from leadspark.plans.prepare import training_rows
-from leadspark.session import checkpoint_dir
+from leadspark.session import lasting_path
 
 PARALLELISM = 8
 
 
 def runs_table(spark: SparkSession) -> str:
     """The append-only experiment-runs table under the shared folder."""
-    return os.path.join(checkpoint_dir(spark), "tables", "model_runs")
+    return lasting_path(spark, "model_runs")
 
 
 def log_runs(spark: SparkSession, rows: list[dict]) -> None:
@@ -70,10 +70,9 @@ def train_random_forest(spark, folder):
 
 def train_boosted_trees(spark, folder):
     """The production boosted trees' test-split scores and labels."""
-    from leadspark.plans.production import production_artifacts
-    art = production_artifacts(spark, folder)
-    return art.test_scores.select("lead_id", "score", F.when(F.col("score") >= 0.5, "engaged")
-                                  .otherwise("not_engaged").alias("label"))
+    from leadspark.plans.production import train_production_model
+    scores = train_production_model(spark, folder).table(spark, "test_scores")
+    return scores.select("lead_id", "score", score_label(F.col("score")).alias("label"))
 
 
 def _metrics(scored: DataFrame, label: str = "engaged") -> dict:
@@ -91,12 +90,13 @@ MODEL_GRID = (
 )
 
 
-def compare_models(spark: SparkSession, folder: str) -> DataFrame:
+def compare_models(spark: SparkSession, folder: str,
+                   models: tuple[ModelSpec, ...] = MODEL_GRID) -> DataFrame:
     """Each model on each feature set, ranked by test F1; each run is logged."""
     m, cols = matrix(spark, folder)
     train, test = m.where(F.col("split") == "train"), m.where(F.col("split") == "test")
     sets = feature_sets(cols)
-    jobs = [(spec, name, feats) for spec in MODEL_GRID for name, feats in sets.items()]
+    jobs = [(spec, name, feats) for spec in models for name, feats in sets.items()]
 
     def one(spec, name, feats):
         model = fit(spec, train, feats)
@@ -135,16 +135,22 @@ def _fold_matrix(rows: DataFrame, fold: int):
     return m, fitted.columns
 
 
-def cross_validated_metrics(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Mean and population deviation over folds of train and test metrics."""
+def _fold_metrics(spark: SparkSession, folder: str, k: int, metrics: tuple[str, ...],
+                  models: tuple[ModelSpec, ...], lasso: bool = False) -> DataFrame:
+    """Mean and deviation over folds of train and test metrics, per model and feature set.
+
+    With ``lasso`` there is one more feature set per fold: the features that a
+    lasso keeps on the rows of the other folds.
+    """
+    from leadspark.plans.selection import lasso_selected
     rows = fold_rows(spark, folder)
     mats = {f: _fold_matrix(rows, f) for f in range(k)}
     jobs = []
-    for f in range(k):
-        m, cols = mats[f]
-        for spec in CV_MODELS:
-            for name, feats in feature_sets(cols).items():
-                jobs.append((f, spec, name, feats))
+    for f, (m, cols) in mats.items():
+        sets = feature_sets(cols)
+        if lasso:
+            sets["lasso"] = lasso_selected(m.where(F.col("fold") != f), cols) or cols
+        jobs += [(f, spec, name, feats) for spec in models for name, feats in sets.items()]
 
     def one(f, spec, name, feats):
         m, _ = mats[f]
@@ -153,7 +159,7 @@ def cross_validated_metrics(spark: SparkSession, folder: str, k: int = 5) -> Dat
             "_split", F.when(F.col("fold") == f, "test").otherwise("train"))
         ev = evaluate.evaluate_scores(scored, "_split", ["train", "test"]).collect()
         return [(spec.kind, name, r["split"], metric, f, float(r[metric] or 0.0))
-                for r in ev for metric in ("accuracy", "precision", "recall", "f1", "roc_auc")
+                for r in ev for metric in metrics
                 if r[metric] is not None or metric != "roc_auc"]  # undefined without both classes
 
     out = [row for part in fit_many(jobs, one, PARALLELISM) for row in part]
@@ -166,6 +172,12 @@ def cross_validated_metrics(spark: SparkSession, folder: str, k: int = 5) -> Dat
         F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
 
 
+def cross_validated_metrics(spark: SparkSession, folder: str, k: int = 5,
+                            models: tuple[ModelSpec, ...] = CV_MODELS) -> DataFrame:
+    """Mean and population deviation over folds of train and test metrics."""
+    return _fold_metrics(spark, folder, k, ("accuracy", "precision", "recall", "f1", "roc_auc"), models)
+
+
 def out_of_fold_scores(spark: SparkSession, folder: str, k: int = 5,
                        spec: ModelSpec | None = None) -> DataFrame:
     """Each labelled lead scored by the model of the folds that exclude it."""
@@ -184,36 +196,7 @@ def out_of_fold_scores(spark: SparkSession, folder: str, k: int = 5,
     return out.select("lead_id", F.col("fold").cast("int"), F.col("engaged").cast("int"), "score")
 
 
-def overfit_report(spark: SparkSession, folder: str) -> DataFrame:
+def overfit_report(spark: SparkSession, folder: str, k: int = 5,
+                   models: tuple[ModelSpec, ...] = CV_MODELS) -> DataFrame:
     """Train-test F1 gaps per model and feature set, and lasso against classical."""
-    from leadspark.plans.selection import lasso_selected_features
-    rows = fold_rows(spark, folder)
-    lasso = set(lasso_selected_features(spark, folder))
-    k = 5
-    mats = {f: _fold_matrix(rows, f) for f in range(k)}
-    jobs = []
-    for f in range(k):
-        m, cols = mats[f]
-        sets = feature_sets(cols)
-        sets["lasso"] = [c for c in cols if c in lasso] or cols
-        for spec in CV_MODELS[:2]:
-            for name, feats in sets.items():
-                jobs.append((f, spec, name, feats))
-
-    def one(f, spec, name, feats):
-        m, _ = mats[f]
-        model = fit(spec, m.where(F.col("fold") != f), feats)
-        scored = score(model, m, ("lead_id", "engaged", "fold")).withColumn(
-            "_split", F.when(F.col("fold") == f, "test").otherwise("train"))
-        ev = evaluate.evaluate_scores(scored, "_split", ["train", "test"]).collect()
-        return [(spec.kind, name, r["split"], "f1", f, float(r["f1"])) for r in ev]
-
-    out = [row for part in fit_many(jobs, one, PARALLELISM) for row in part]
-    for m, _ in mats.values():
-        m.unpersist()
-    rows.unpersist()
-    cv = spark.createDataFrame(out, "model string, feature_set string, split string, "
-                                    "metric string, fold int, value double")
-    cv = cv.groupBy("model", "feature_set", "split", "metric").agg(
-        F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"))
-    return evaluate.overfit_report(cv)
+    return evaluate.overfit_report(_fold_metrics(spark, folder, k, ("f1",), models, lasso=True))

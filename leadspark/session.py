@@ -9,6 +9,7 @@ setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -74,6 +75,19 @@ def new_work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def lasting_path(spark: SparkSession, name: str, folder: str = "") -> str:
+    """The place of a table that outlives the application: later runs find and extend it.
+
+    Tables that jobs keep about the data of one ``folder`` have a place per folder.
+    Spark gives each application a checkpoint folder of its own below
+    ``spark.checkpoint.dir``, so lasting tables lie beside these folders.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    if folder:
+        name += "-" + hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:12]
+    return os.path.join(base, "lasting", name)
+
+
 _SHIPPED: set[str] = set()
 
 

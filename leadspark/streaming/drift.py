@@ -1,10 +1,10 @@
 """Weekly drift verdicts kept current as log lines arrive.
 
-Each micro-batch stores its parsed entries under its batch id (replays
-overwrite themselves), then recomputes the drift verdicts of only the weeks
-that the batch touched, from all stored entries of those weeks and the
-fixed baseline, and overwrites those weeks' partitions.  Late lines simply
-make their week be recomputed; rewriting a week is idempotent.
+Each micro-batch stores how often each feature has each value, per week and in
+the baseline, under its batch id (a replay overwrites itself).  The verdicts of
+the weeks that the batch touched are then computed from the stored counts, and
+replace those weeks' partitions; late baseline entries touch every week.  The
+log itself is read once.
 """
 
 from __future__ import annotations
@@ -15,27 +15,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from leadspark.plans.drift import BASELINE, drift_of_weeks, value_counts
 from leadspark.sources.logs import parse_prediction_lines
 
 
 def start_drift_windows(spark: SparkSession, landing: str, root: str, checkpoint: str) -> StreamingQuery:
-    from leadspark.plans.drift import BASELINE_END, _ts, weekly_drift
-    entries_path = os.path.join(root, "entries")
-    weeks_path = os.path.join(root, "weeks")
+    counts_path, weeks_path = os.path.join(root, "counts"), os.path.join(root, "weeks")
     lines = spark.readStream.schema("source string, line string").parquet(landing)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        parsed = parse_prediction_lines(batch)
-        parsed.write.mode("overwrite").parquet(os.path.join(entries_path, f"batch_id={batch_id}"))
-        stored = s.read.parquet(entries_path).drop("batch_id")
-        touched = (parsed.where(F.col("ts") >= _ts(BASELINE_END))
-                   .select(F.to_date(F.date_trunc("week", "ts")).alias("w")).distinct())
-        week = F.to_date(F.date_trunc("week", "ts"))
-        relevant = stored.where(F.col("ts") < _ts(BASELINE_END)).unionByName(
-            stored.join(touched, week == touched.w, "left_semi"))
-        result = weekly_drift(relevant)
-        result.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy("week_start").parquet(weeks_path)
+        part = os.path.join(counts_path, f"batch_id={batch_id}")
+        value_counts(parse_prediction_lines(batch)).write.mode("overwrite").parquet(part)
+        session = batch.sparkSession
+        touched = [r[0] for r in session.read.parquet(part).select("period").distinct().collect()]  # weeks
+        session.catalog.refreshByPath(counts_path)  # else what the last batch kept in memory would be used again
+        counts = session.read.parquet(counts_path)
+        if BASELINE not in touched:
+            counts = counts.where(F.col("period").isin(BASELINE, *touched))
+        (drift_of_weeks(counts).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
+         .partitionBy("week_start").parquet(weeks_path))
 
     return (lines.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())

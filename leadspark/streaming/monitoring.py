@@ -9,7 +9,7 @@
   state store, so every line counts however late it arrives (repeated lines
   can be re-written months later).  A watermark can be given to also cap the
   number of windows kept, at the price of dropping lines older than it.
-  Each batch upserts the windows it updated.
+  Each batch writes the windows it updated under its batch id.
 """
 
 from __future__ import annotations
@@ -57,21 +57,25 @@ def error_windows_result(spark: SparkSession, target: str, max_error_rate: float
 
 def start_latency_windows(spark: SparkSession, landing: str, target: str, checkpoint: str,
                           watermark: str | None = None) -> StreamingQuery:
-    """p95 latency per five-minute window with bounded state; windows upserted by start."""
+    """p95 latency per five-minute window with bounded state; each batch writes the windows it updated."""
     parsed = parse_request_lines(_lines(spark, landing))
     if watermark:
         parsed = parsed.withWatermark("ts", watermark)
     windows = latency_windows(parsed)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        # Each updated window replaces its own partition.
-        (batch.withColumn("day", F.to_date("window_start")).write.option("partitionOverwriteMode", "dynamic").mode("overwrite")
-         .partitionBy("day", "window_start").parquet(target))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
 
-    return (windows.writeStream.outputMode("update").foreachBatch(upsert)
+    return (windows.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
+def latency_windows_result(spark: SparkSession, target: str) -> DataFrame:
+    """Current latency windows: of each window, what the last batch that updated it wrote."""
+    newest = F.max_by(F.struct("requests", "p95_ms", "alert"), "batch_id").alias("w")
+    return spark.read.parquet(target).groupBy("window_start").agg(newest).select("window_start", "w.*")
+
+
 def start_engagement_days(spark: SparkSession, landing: str, target: str,
                           checkpoint: str) -> StreamingQuery:
     """Per-batch partial prediction and engaged counts per UTC day, written by batch id."""

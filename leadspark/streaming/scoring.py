@@ -17,23 +17,21 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from leadspark.plans.prepare import validate_leads
+from leadspark.plans.production import SavedModel, prediction_log_rows, score_and_store, typed_inputs
 
 
-def start_scoring(spark: SparkSession, landing: str, schema: T.StructType, artifacts: str,
-                  version: str, target: str, checkpoint: str) -> StreamingQuery:
-    from leadspark.plans.production import (load_artifacts, prediction_log_rows, score_rows,
-                                            typed_inputs)
-    model, fitted = load_artifacts(spark, artifacts)
+def start_scoring(spark: SparkSession, landing: str, schema: T.StructType, saved: SavedModel,
+                  target: str, checkpoint: str) -> StreamingQuery:
     leads = spark.readStream.schema(schema).parquet(landing)
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         checked = validate_leads(batch).persist()
-        checked.where("NOT valid").write.mode("overwrite").parquet(
-            os.path.join(target, "quarantine", f"batch_id={batch_id}"))
+        part = f"batch_id={batch_id}"
+        checked.where("NOT valid").write.mode("overwrite").parquet(os.path.join(target, "quarantine", part))
         valid = typed_inputs(checked.where("valid").drop("errors", "valid"))
-        scored = score_rows(model, fitted, valid, version)
-        prediction_log_rows(scored, valid).write.mode("overwrite").json(
-            os.path.join(target, "prediction_log", f"batch_id={batch_id}"))
+        scored, latency = score_and_store(batch.sparkSession, saved, valid, os.path.join(target, "scores", part))
+        prediction_log_rows(scored, latency).write.mode("overwrite").json(
+            os.path.join(target, "prediction_log", part))
         checked.unpersist()
 
     return (leads.writeStream.foreachBatch(score_batch).option("checkpointLocation", checkpoint)

@@ -47,3 +47,12 @@ def test_only_a_missing_table_reads_as_none(spark, tmp_path):
     (tmp_path / "bad").mkdir()
     with pytest.raises(Exception):
         read_if_stored(spark, str(tmp_path / "bad"))
+
+
+def test_jobs_extend_their_own_tables(spark, small):
+    from leadspark.plans import contacts, logs
+    for job in (logs.archive_prediction_log, logs.archive_request_log, contacts.latest_contact_state):
+        first = job(spark, small)
+        before = first.collect()
+        again = job(spark, small)
+        assert sorted(map(str, again.collect())) == sorted(map(str, before)) and before

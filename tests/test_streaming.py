@@ -85,7 +85,7 @@ def test_request_archive_is_idempotent(spark, small):
 
 def test_latency_windows_stream_matches_batch(spark, small):
     from leadspark.operators.monitor import latency_windows
-    from leadspark.streaming.monitoring import start_latency_windows
+    from leadspark.streaming.monitoring import latency_windows_result, start_latency_windows
     root = tempfile.mkdtemp(prefix="latency-")
     # Lines arrive in file order (late lines are at most days behind), first half first.
     lines = read_table(spark, small, "request_lines").withColumn("_pos", F.monotonically_increasing_id())
@@ -96,7 +96,7 @@ def test_latency_windows_stream_matches_batch(spark, small):
     lines.where(F.col("_pos") > half).drop("_pos").write.mode("append").parquet(landing)
     start_latency_windows(spark, landing, target, cp).awaitTermination()
     lines = lines.drop("_pos")
-    streamed = {r["window_start"]: r for r in spark.read.parquet(target).collect()}
+    streamed = {r["window_start"]: r for r in latency_windows_result(spark, target).collect()}
     parsed = parse_request_lines(lines).where("response_ms IS NOT NULL")
     batch = {r["window_start"]: r for r in latency_windows(parsed).collect()}
     assert set(streamed) == set(batch)
