@@ -9,9 +9,10 @@ call, and each reply is stored with its batch so that parsing
 
 Spend control is decided before any call: batches are admitted in a fixed
 order while the running estimated cost stays under the budget (a
-distributed running sum), so no executor needs shared mutable state.
-Spark may rerun a task, so a call can be made more than once; replies are
-keyed by (preset, batch) and the stored table keeps one per key.
+distributed running sum), so no executor needs shared mutable state.  Replies
+are stored under a key of model and prompt, and a prompt that has a reply is not
+sent again.  Only if an executor is lost before its replies are stored does
+Spark repeat their calls.
 """
 
 from __future__ import annotations
@@ -105,20 +106,71 @@ def estimate_tokens(text: Column) -> Column:
     return F.ceil(F.length(text) / 4.0).cast("long")
 
 
+def prompt_key(model: Column, prompt: Column) -> Column:
+    """Under which a reply is stored: the same prompt to the same model has the same key."""
+    return F.sha2(F.concat(model, F.lit("\n"), prompt), 256)
+
+
+def admit_calls(calls: DataFrame, model: str, prices: DataFrame, budget_usd: float | None,
+                known: DataFrame | None = None, expected_output_tokens: int = 300) -> DataFrame:
+    """Price calls (``preset``, ``batch``, ``prompt`` and more) and admit them while the budget lasts.
+
+    Calls whose ``prompt_key`` is in ``known`` have been paid for and are left
+    out.  Without a budget every call is admitted.
+    """
+    keyed = calls.withColumn("model", F.lit(model)).withColumn(
+        "prompt_key", prompt_key(F.col("model"), F.col("prompt")))
+    if known is not None:
+        keyed = keyed.join(known.select("prompt_key"), "prompt_key", "left_anti")
+    cost = (estimate_tokens(F.col("prompt")) * F.col("input_usd_per_mtok")
+            + F.lit(expected_output_tokens) * F.col("output_usd_per_mtok")) / 1e6
+    priced = keyed.join(F.broadcast(prices), "model", "left").withColumn(
+        "est_cost_usd", F.coalesce(cost, F.lit(0.0))).drop("input_usd_per_mtok", "output_usd_per_mtok")
+    if budget_usd is None:
+        return priced.withColumn("admitted", F.lit(True))
+    ranked = running_totals(priced, [F.col("preset"), F.col("batch")], {"_spent": F.col("est_cost_usd")})
+    return ranked.withColumn("admitted", F.col("_spent") - F.col("est_cost_usd") < budget_usd).drop("_spent")
+
+
 def plan_calls(batches: DataFrame, presets: list[str], model: str, prices: DataFrame,
-               budget_usd: float, expected_output_tokens: int = 300) -> DataFrame:
+               budget_usd: float | None, known: DataFrame | None = None) -> DataFrame:
     """One planned call per (preset, batch) with its estimated cost and admission."""
-    per = batches.select("batch", "lead_ids", F.explode(F.array(
+    calls = batches.select("batch", "lead_ids", F.explode(F.array(
         *[F.struct(F.lit(p).alias("preset"), prompt_for(p, F.col("rows")).alias("prompt"))
           for p in presets])).alias("c")).select("batch", "lead_ids", "c.preset", "c.prompt")
-    priced = per.withColumn("model", F.lit(model)).join(F.broadcast(prices), "model", "left")
-    cost = (estimate_tokens(F.col("prompt")) * F.col("input_usd_per_mtok")
-            + F.lit(expected_output_tokens) * F.col("output_usd_per_mtok")) / 1e6
-    priced = priced.withColumn("est_cost_usd", F.coalesce(cost, F.lit(0.0)))
-    ranked = running_totals(priced, [F.col("preset"), F.col("batch")],
-                            {"_spent": F.col("est_cost_usd")})
-    return ranked.select("preset", "batch", "lead_ids", "prompt", "model", "est_cost_usd",
-                         ((F.col("_spent") - F.col("est_cost_usd")) < budget_usd).alias("admitted"))
+    return admit_calls(calls, model, prices, budget_usd, known)
+
+
+NO_DATA = "[No data]"
+
+
+def text_id(text: Column) -> Column:
+    """Identifies a text that a question is asked about; a null text is sent as ``[No data]``."""
+    return F.sha2(F.coalesce(text, F.lit(NO_DATA)), 256)
+
+
+def question_calls(texts: DataFrame, column: str, template: str, field: str,
+                   answered: DataFrame | None = None, batch_size: int = 10) -> DataFrame:
+    """Calls that ask the caller's own question about each different text, ten texts a call.
+
+    In ``template``, ``{count}`` stands for the number of texts and ``{items}``
+    for a JSON array of objects with ``index`` and ``text``, so that a text may
+    hold anything.  Texts whose id is the ``lead_id`` of a row in ``answered``
+    are not asked about again.
+    """
+    asked = texts.select(text_id(F.col(column)).alias("id"), F.coalesce(column, F.lit(NO_DATA)).alias("text"))
+    asked = asked.dropDuplicates(["id"])
+    if answered is not None:
+        asked = asked.join(answered.select(F.col("lead_id").alias("id")), "id", "left_anti")
+    place = F.col("_pos") - 1
+    items = F.array_sort(F.collect_list(F.struct(
+        (place % batch_size).cast("int").alias("index"), "text", "id")))  # at most ten
+    grouped = with_position(asked, [F.col("id")], "_pos").groupBy(
+        F.floor(place / batch_size).alias("batch")).agg(items.alias("items"))
+    shown = F.to_json(F.transform("items", lambda x: F.struct(x["index"].alias("index"), x["text"].alias("text"))))
+    counted = F.replace(F.lit(template), F.lit("{count}"), F.size("items").cast("string"))
+    return grouped.select(F.lit(field).alias("preset"), "batch", F.col("items.id").alias("lead_ids"),
+                          F.replace(counted, F.lit("{items}"), shown).alias("prompt"))
 
 
 def call_model(planned: DataFrame, client_factory: Callable[[], Callable[[str], tuple]],
@@ -129,7 +181,8 @@ def call_model(planned: DataFrame, client_factory: Callable[[], Callable[[str],
     the client.  A failed call is retried up to ``max_retries`` attempts with
     exponential back-off; a batch whose attempts all fail keeps null replies.
     """
-    out_schema = ("preset string, batch long, lead_ids array<bigint>, model string, attempt int, "
+    ids = planned.schema["lead_ids"].dataType.simpleString()
+    out_schema = (f"preset string, batch long, lead_ids {ids}, model string, prompt_key string, attempt int, "
                   "status string, response string, input_tokens int, output_tokens int, "
                   "requested_at timestamp")
 
@@ -142,21 +195,21 @@ def call_model(planned: DataFrame, client_factory: Callable[[], Callable[[str],
                     started = pd.Timestamp.now(tz="UTC")
                     try:
                         reply, n_in, n_out = client(rec.prompt)
-                        rows.append((rec.preset, rec.batch, list(rec.lead_ids), rec.model, attempt,
+                        rows.append((rec.preset, rec.batch, list(rec.lead_ids), rec.model, rec.prompt_key, attempt,
                                      "ok", reply, n_in, n_out, started))
                         break
                     except Exception:
-                        rows.append((rec.preset, rec.batch, list(rec.lead_ids), rec.model, attempt,
+                        rows.append((rec.preset, rec.batch, list(rec.lead_ids), rec.model, rec.prompt_key, attempt,
                                      "error", None, None, None, started))
                         if attempt < max_retries and backoff_s:
                             time.sleep(backoff_s ** attempt)
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in out_schema.split(", ")])
 
-    admitted = planned.where("admitted").select("preset", "batch", "lead_ids", "prompt", "model")
+    admitted = planned.where("admitted").select("preset", "batch", "lead_ids", "prompt", "model", "prompt_key")
     calls = admitted.mapInPandas(run, out_schema)
     # Spark may rerun a task; keep one row per (preset, batch, attempt).
-    calls = calls.dropDuplicates(["preset", "batch", "attempt"])
-    key = F.xxhash64("preset", "batch", "attempt")
+    calls = calls.dropDuplicates(["prompt_key", "preset", "batch", "attempt"])
+    key = F.xxhash64("prompt_key", "preset", "batch", "attempt", "requested_at")
     return calls.select(key.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("call_id"), "*")
 
 

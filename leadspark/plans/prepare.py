@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import importlib
+import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import enrich, labels, profile
 from leadspark.plans.contacts import contacts
-from leadspark.session import new_work_path
+from leadspark.session import lasting_path, new_work_path
 from leadspark.sources.contacts import write_checked
 from leadspark.sources.enrichment import (PRESETS, enrichment_columns, enrichment_text_columns,
                                           parse_enrichment_responses)
+from leadspark.sources.stored import read_if_stored
 from leadspark.sources.tables import read_table
 
 # Non-personal lead columns carried into the training table.
@@ -169,14 +173,54 @@ def offline_client_factory():
     return client
 
 
+def _cheapest_model(spark: SparkSession, prices: DataFrame) -> str:
+    return spark.conf.get("leadspark.enrichment.model", None) or \
+        prices.orderBy("input_usd_per_mtok", "model").select("model").first()[0]
+
+
+def _call_and_store(spark: SparkSession, planned: DataFrame, client, store: str, backoff_s: float) -> DataFrame:
+    """Make the admitted calls, add them to the store, and return all calls stored there."""
+    calls = enrich.call_model(planned, client, backoff_s=backoff_s)
+    write_checked(calls, os.path.join(store, f"run={uuid.uuid4().hex}"))
+    return spark.read.parquet(store).drop("run")
+
+
 def enrich_leads_with_llm(spark: SparkSession, folder: str, budget_usd: float = 10.0,
-                          model: str | None = None) -> DataFrame:
-    """Enrich every contact for all presets, in batches of ten, within a budget."""
+                          model: str | None = None, client=None, backoff_s: float = 2.0) -> DataFrame:
+    """Enrich every contact for all presets, in batches of ten, within a budget per run.
+
+    Returns all stored calls.  A prompt that has a reply from an earlier run is not sent again.
+    """
     prices = read_table(spark, folder, "model_prices")
-    model = model or spark.conf.get("leadspark.enrichment.model", None) or \
-        prices.orderBy("input_usd_per_mtok", "model").select("model").first()[0]
-    profiles = build_profile_text(spark, folder)
-    batches = enrich.batch_contacts(profiles)
-    planned = enrich.plan_calls(batches, [p for p, _, _ in PRESETS], model, prices, budget_usd)
-    calls = enrich.call_model(planned, _configured_client(spark))
-    return write_checked(calls, new_work_path(spark, "enrichment_calls"))
+    store = lasting_path(spark, "model_replies", folder)
+    stored = read_if_stored(spark, store)
+    batches = enrich.batch_contacts(build_profile_text(spark, folder))
+    planned = enrich.plan_calls(batches, [p for p, _, _ in PRESETS], model or _cheapest_model(spark, prices),
+                                prices, budget_usd, known=stored and stored.where("status = 'ok'"))
+    return _call_and_store(spark, planned, client or _configured_client(spark), store, backoff_s)
+
+
+def enrich_custom_field(spark: SparkSession, folder: str, column: str, template: str, field: str,
+                        client=None, budget_usd: float | None = None, model: str | None = None,
+                        backoff_s: float = 2.0) -> DataFrame:
+    """Answers of a language model to the caller's own question about one column of every contact.
+
+    ``template`` is described in ``enrich.question_calls``; the model answers
+    with a JSON array of objects with ``index`` and ``field``.  Each different
+    text is paid for once, also across runs.  A contact without an answer has a
+    null ``value`` and is asked about again on the next run.  What the calls
+    cost so far is written to a table of its own under the shared folder.
+    """
+    prices = read_table(spark, folder, "model_prices")
+    model = model or _cheapest_model(spark, prices)
+    question = hashlib.sha256("\n".join((model, field, template)).encode()).hexdigest()[:12]
+    store = lasting_path(spark, f"answers-{question}", folder)
+    stored = read_if_stored(spark, store)
+    leads = read_table(spark, folder, "contacts").select("lead_id", column)
+    calls = enrich.question_calls(leads, column, template, field, stored and parse_enrichment_responses(stored))
+    stored = _call_and_store(spark, enrich.admit_calls(calls, model, prices, budget_usd),
+                             client or _configured_client(spark), store, backoff_s)
+    enrich.cost_report(stored, prices).write.parquet(new_work_path(spark, "enrichment_cost"))
+    answers = parse_enrichment_responses(stored).select(F.col("lead_id").alias("_text"), "value")
+    return leads.withColumn("_text", enrich.text_id(F.col(column))).join(answers, "_text", "left").select(
+        "lead_id", "value")

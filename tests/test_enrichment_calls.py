@@ -5,6 +5,7 @@ import json
 from pyspark.sql import functions as F
 
 from leadspark.operators import enrich
+from leadspark.plans import prepare
 from leadspark.sources.enrichment import parse_enrichment_responses
 
 
@@ -48,3 +49,55 @@ def test_batches_budget_retries_and_matching(spark):
     got = {r["lead_id"]: r["value"] for r in parsed.collect()}
     assert got[1003] == "30" and got[1000] == "0"
     assert len(got) == 10 * admitted
+
+
+def _counting_client(calls, fail_on=None):
+    """A made-up model for the test: answers each text with its length, items in reverse."""
+    def factory():
+        def client(prompt):
+            calls.add(1)
+            if fail_on and fail_on in prompt:
+                raise RuntimeError("made up for the test: the model is busy")
+            items = json.loads(prompt.split("\n", 1)[1])
+            return json.dumps([{"index": i["index"], "n": len(i["text"])} for i in reversed(items)]), 10, 5
+        return client
+    return factory
+
+
+def test_own_question_is_paid_for_once(spark, tmp_path):
+    # Made-up taglines that try to break out of their place in the prompt.
+    texts = ["plain", None, "two\nlines", "{count} {items}", '"}] [1] x', "", "h\u00e9 \U0001f600", "plain"] + [
+        f"text {'x' * i}" for i in range(20)]
+    spark.createDataFrame(list(enumerate(texts)), "lead_id long, tagline string").write.parquet(
+        str(tmp_path / "contacts.parquet"))
+    spark.createDataFrame([("m", 1.0, 1.0)], "model string, input_usd_per_mtok double, output_usd_per_mtok double"
+                          ).write.parquet(str(tmp_path / "model_prices.parquet"))
+
+    def ask(client):
+        rows = prepare.enrich_custom_field(spark, str(tmp_path), "tagline", "Count {count}:\n{items}", "n",
+                                           client, backoff_s=0.0)
+        return {r["lead_id"]: r["value"] for r in rows.collect()}
+
+    want = {i: str(len("[No data]" if t is None else t)) for i, t in enumerate(texts)}
+    failing, first, second = (spark.sparkContext.accumulator(0) for _ in range(3))
+    partly = ask(_counting_client(failing, fail_on="two"))
+    assert failing.value == 5 and partly[2] is None  # 27 texts in three calls, one tried three times
+    assert all(v in (None, want[i]) for i, v in partly.items()) and len(partly) == len(texts)
+    assert ask(_counting_client(first)) == want and first.value == 1
+    assert ask(_counting_client(second)) == want and second.value == 0
+
+
+def test_a_rerun_sends_no_prompt_again(spark, small):
+    def factory_of(calls):
+        def factory():
+            def client(prompt):
+                calls.add(1)
+                return "[]", 1, 1
+            return client
+        return factory
+
+    first, second = (spark.sparkContext.accumulator(0) for _ in range(2))
+    stored = prepare.enrich_leads_with_llm(spark, small, 1000.0, client=factory_of(first)).count()
+    assert first.value == stored > 0
+    assert prepare.enrich_leads_with_llm(spark, small, 1000.0, client=factory_of(second)).count() == stored
+    assert second.value == 0
