@@ -99,12 +99,17 @@ def read_contacts_csv(spark: SparkSession, path: str, schema: T.StructType = CON
 
 
 def write_csv_checked(df: DataFrame, path: str) -> DataFrame:
-    """Write a headed CSV (for outreach lists) and check row count on read-back."""
+    """Write a headed CSV (for outreach lists) and check row count on read-back.
+
+    Returns the file's rows, all columns as text; any text reads back as it was.
+    """
+    exact = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     written = Observation()
-    df.observe(written, F.count(F.lit(1)).alias("rows")).write.option("header", True).option("escape", '"').csv(path)
-    back = df.sparkSession.read.option("header", True).option("multiLine", True) \
-        .option("escape", '"').schema(T.StructType([T.StructField(c, T.StringType())
-                                                  for c in df.columns])).csv(path)
+    df.observe(written, F.count(F.lit(1)).alias("rows")).write.options(**exact).csv(path)
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in df.columns])
+    empty = "\0"  # the file tells empty texts from nulls, and so must the reader
+    back = df.sparkSession.read.options(**exact, multiLine=True, emptyValue=empty).schema(schema).csv(path)
+    back = back.select(*[F.when(F.col(c) == empty, "").otherwise(F.col(c)).alias(c) for c in back.columns])
     expected = written.get["rows"]
     if back.count() != expected:
         raise RuntimeError(f"wrote {expected} rows to {path} but read back another count")

@@ -5,7 +5,7 @@ import pytest
 from leadspark.functions import features as fx
 from leadspark.operators import enrich, evaluate, labels, monitor, profile, ranking
 from leadspark.operators.contact_state import LATEST_CONTACT_STATE_SQL, LEAD_STATE_HISTORY_SQL
-from leadspark.plans import contacts, drift, features, logs, prepare, runs, scores
+from leadspark.plans import contacts, drift, features, logs, outcomes, prepare, runs, scores
 from leadspark.sources.contacts import standardize_column_names_job
 from leadspark.sources.enrichment import PARSE_ENRICHMENT_RESPONSES_SQL
 from leadspark.sources.logs import PARSED_PREDICTIONS_SQL, PARSED_REQUESTS_SQL
@@ -13,6 +13,8 @@ from leadspark.sources.logs import PARSED_PREDICTIONS_SQL, PARSED_REQUESTS_SQL
 from helpers import duck, same_rows
 
 CASES = [
+    (outcomes.weekly_outreach_list, outcomes.WEEKLY_OUTREACH_LIST_SQL),
+    (outcomes.shadow_model_comparison, outcomes.SHADOW_MODEL_COMPARISON_SQL),
     (contacts.lead_state_history, LEAD_STATE_HISTORY_SQL),
     (scores.score_calibration, ranking.SCORE_CALIBRATION_SQL),
     (contacts.labelled, labels.LABEL_ENGAGEMENT_SQL),
