@@ -4,9 +4,15 @@ In each pass, every vector gets a key of concatenated random hashes (on which
 side of a random plane does it lie?), and vectors are sorted by it.  Similar
 vectors tend to share a long beginning of their keys, so each is compared
 with its neighbours in a bounded window of the order.  Verified pairs of all
-passes are united into components.  The number of passes follows from the
-number of vectors, so that a pair just at the limit is missed with a fixed,
-small probability.
+passes are united into components.
+
+A pair just at the limit is missed with a fixed, small probability.  The
+number of vectors gives the first number of passes; where many vectors point
+roughly the same way, their keys share long beginnings and windows reach less
+far.  The sorted keys show for each vector how many bits a partner must share
+to be in its window, and so how likely all passes miss it.  While that is too
+likely for some vectors, further passes follow, or these vectors are compared
+with all others once that takes fewer copies.
 
 A window cannot hold all partners in a dense group, but every partner is in
 the same component.  Links are therefore counted between all members of a
@@ -17,6 +23,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +37,8 @@ from leadspark.operators.ordering import with_position
 from leadspark.session import ship_package
 
 SLICE = 1024
+#: Vectors on either side of a piece of work that compares crowded vectors with all.
+SIDE = 4096
 _KEY_BITS = 62
 
 
@@ -39,14 +48,20 @@ def usable(vector: Column) -> Column:
                       & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def _bit_agreement(cosine: float) -> float:
+    """Probability that two vectors at ``cosine`` lie on the same side of a random plane."""
+    return 1 - math.acos(cosine) / math.pi
+
+
 def passes_needed(n: int, cosine: float, window: int, miss: float) -> int:
     """Passes after which a pair at ``cosine`` shares no window with probability ``miss``.
 
-    Two keys agree in each bit with a probability given by the angle; the pair
-    meets if they agree until about ``window`` vectors are left.
+    The pair meets if its keys agree until about ``window`` vectors are left.
+    This holds for vectors that point in all directions, of which each bit
+    leaves half.
     """
     bits = max(0.0, math.log2(max(n, 1) / window))
-    meet = (1 - math.acos(cosine) / math.pi) ** math.ceil(bits)
+    meet = _bit_agreement(cosine) ** math.ceil(bits)
     return 1 if meet >= 1 else math.ceil(math.log(miss) / math.log(1 - meet))
 
 
@@ -66,7 +81,7 @@ def _units(flat: np.ndarray, starts: np.ndarray, dim: int) -> np.ndarray:
     return rows / np.sqrt((rows * rows).sum(1, keepdims=True))
 
 
-def projection_keys(vectors: DataFrame, passes: int, seed: int = 0) -> DataFrame:
+def projection_keys(vectors: DataFrame, passes: range, seed: int = 0) -> DataFrame:
     """``node, dim, pass, key`` for each vector and pass, from ``node, vector``."""
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights = 1 << np.arange(_KEY_BITS, dtype=np.int64)[::-1]
@@ -76,7 +91,7 @@ def projection_keys(vectors: DataFrame, passes: int, seed: int = 0) -> DataFrame
             for dim in np.unique(sizes):
                 at = np.flatnonzero(sizes == dim)
                 rows = _units(flat, starts[at], dim)
-                for p in range(passes):
+                for p in passes:
                     planes = np.random.default_rng([seed, p, int(dim)]).normal(size=(dim, _KEY_BITS))
                     keys = (rows @ planes > 0) @ weights
                     yield pa.RecordBatch.from_arrays(
@@ -85,15 +100,18 @@ def projection_keys(vectors: DataFrame, passes: int, seed: int = 0) -> DataFrame
     return vectors.select("node", "vector").mapInArrow(project, "node long, dim int, pass int, key long")
 
 
-def window_links(vectors: DataFrame, cosine: float, passes: int, window: int) -> DataFrame:
+def window_blocks(vectors: DataFrame, passes: range, window: int) -> DataFrame:
+    """``node, dim, pass, key, block``: the order of each pass, cut into blocks of ``window``."""
+    placed = with_position(projection_keys(vectors, passes), [F.col("key"), F.col("node")], "position", ["dim", "pass"])
+    return placed.withColumn("block", F.floor((F.col("position") - 1) / window)).drop("position")
+
+
+def window_links(blocks: DataFrame, vectors: DataFrame, cosine: float) -> DataFrame:
     """Pairs ``a, b`` of nodes that connect all verified neighbours of all passes.
 
-    The order is cut into blocks of ``window``; each vector is compared with
-    its own block and the one before, so with ``window`` neighbours at least.
+    Each vector is compared with its own block and those before and after it.
     """
-    placed = with_position(projection_keys(vectors, passes), [F.col("key"), F.col("node")], "position", ["dim", "pass"])
-    block = F.floor((F.col("position") - 1) / window)
-    blocks = placed.select("node", "dim", "pass", F.explode(F.array(block, block + 1)).alias("block"))
+    met = blocks.select("node", "dim", "pass", F.explode(F.array("block", F.col("block") + 1)).alias("block"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = whole(batches)
@@ -114,10 +132,96 @@ def window_links(vectors: DataFrame, cosine: float, passes: int, window: int) ->
             if len(own):
                 yield pa.RecordBatch.from_arrays([pa.array(node[at[own]]), pa.array(node[at[label[own]]])], ["a", "b"])
 
-    return (blocks.join(vectors.select("node", "vector"), "node").repartition("dim", "pass", "block")
+    return (met.join(vectors.select("node", "vector"), "node").repartition("dim", "pass", "block")
             .mapInArrow(compare, "a long, b long"))
 
 
+def crowded_links(crowded: DataFrame, n_crowded: int, vectors: DataFrame, n: int, cosine: float) -> DataFrame:
+    """Pairs ``a, b`` of nodes that connect all links of ``crowded`` nodes, each compared with all ``vectors``."""
+    def sliced(rows: DataFrame, own: str, count: int, other: str, others: int) -> DataFrame:
+        return rows.select("node", "vector", F.size("vector").alias("dim"), F.lit(own == "row").alias("crowded"),
+                           F.pmod(F.xxhash64(F.lit(7), "node"), F.lit(count)).alias(own),
+                           F.explode(F.expr(f"sequence(0L, {others - 1}L)")).alias(other))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = whole(batches)
+        if rows is None:
+            return
+        node, crowd = rows.column("node").to_numpy(), rows.column("crowded").to_numpy()
+        flat, starts, ends = _unit_rows(rows.column("vector"))
+        order, edges = bounds(*(rows.column(c).to_numpy() for c in ("dim", "row", "column")))
+        for a, b in zip(edges, edges[1:]):
+            at = order[a:b]
+            unit, up = _units(flat, starts[at], ends[at[0]] - starts[at[0]]), crowd[at]
+            linked = unit[up] @ unit[~up].T >= cosine
+            linked &= node[at[up]][:, None] != node[at[~up]][None]
+            left, right = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+            if not len(left):
+                continue
+            linked, label = linked[np.ix_(left, right)], np.arange(len(left))
+            while True:
+                reached = np.where(linked, label[:, None], len(left)).min(0)
+                least = np.where(linked, reached, len(left)).min(1)
+                if np.array_equal(least, label):
+                    break
+                label = least
+            first = node[at[up][left]]
+            yield pa.RecordBatch.from_arrays([pa.array(np.append(first, node[at[~up][right]])),
+                                              pa.array(first[np.append(label, reached)])], ["a", "b"])
+
+    rows, columns = math.ceil(n_crowded / SIDE), math.ceil(n / SIDE)
+    work = sliced(crowded, "row", rows, "column", columns).unionByName(sliced(vectors, "column", columns, "row", rows))
+    return work.repartition("dim", "row", "column").mapInArrow(compare, "a long, b long")
+
+
+def log_miss(blocks: DataFrame, cosine: float) -> DataFrame:
+    """``node, log_miss``: how likely no pass compares a node with a partner at ``cosine``.
+
+    A partner is compared for certain if its key shares more bits with the
+    node's than the nearest keys outside the compared blocks do.
+    """
+    place = ["dim", "pass", "block"]
+    ends = blocks.groupBy(*place).agg(F.min("key").alias("least"), F.max("key").alias("most"))
+    before = ends.select("dim", "pass", (F.col("block") + 2).alias("block"), F.col("most").alias("before"))
+    after = ends.select("dim", "pass", (F.col("block") - 2).alias("block"), F.col("least").alias("after"))
+
+    def shared_bits(other: str) -> Column:
+        differing = F.col("key").bitwiseXOR(F.col(other))
+        return F.when(differing == 0, _KEY_BITS).otherwise(_KEY_BITS - F.length(F.bin(differing)))
+
+    needed = F.coalesce(F.greatest(shared_bits("before"), shared_bits("after")) + 1, F.lit(0))
+    meet = F.when(needed > _KEY_BITS, 0.0).otherwise(F.pow(F.lit(_bit_agreement(cosine)), needed))
+    return (blocks.join(before, place, "left").join(after, place, "left")
+            .groupBy("node").agg(F.sum(F.log(F.greatest(1 - meet, F.lit(1e-12)))).alias("log_miss")))
+
+
+def find_links(vectors: DataFrame, cosine: float, window: int, miss: float) -> DataFrame:
+    """Pairs ``a, b`` of nodes that connect all linked vectors.
+
+    A pair at ``cosine`` is missed with probability ``miss`` at most, also in
+    a dense group.  Vectors outside the group take part in its further passes,
+    because partners may lie at its edge.
+    """
+    n, limit, done = vectors.count(), math.log(miss), 0
+    passes, found, misses = passes_needed(n, cosine, window, miss), [], []
+    while True:
+        blocks = window_blocks(vectors, range(done, done + passes), window)
+        found.append(window_links(blocks, vectors, cosine))
+        misses.append(stored(log_miss(blocks, cosine), "vector-misses"))
+        done += passes
+        crowded = (reduce(DataFrame.union, misses).groupBy("node").agg(F.sum("log_miss").alias("log_miss"))
+                   .where(F.col("log_miss") > limit))
+        further = done * (limit / F.least("log_miss", F.lit(-1e-9)) - 1)
+        n_crowded, more = crowded.agg(F.count("*"), F.percentile_approx(further, 0.9)).first()
+        if not n_crowded:
+            break
+        passes = math.ceil(more)
+        if n_crowded / SIDE <= passes:  # fewer copies of the vectors than in further passes
+            found.append(crowded_links(vectors.join(crowded, "node"), n_crowded, vectors, n, cosine))
+            break
+    return reduce(DataFrame.union, found)
+
+
 def count_links(members: DataFrame, cosine: float) -> DataFrame:
     """``node, links``: copies of other vectors of the same root within ``cosine``.
 
@@ -160,8 +264,7 @@ def similar_vectors(table: DataFrame, cosine: float = 0.9, window: int = 128, mi
     # Equal vectors are compared once, however many there are.
     distinct = stored(rows.where(good).groupBy("vector").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
                       .withColumn("node", F.monotonically_increasing_id()), "vectors")
-    passes = passes_needed(distinct.count(), cosine, window, miss)
-    roots = stored(connected_components(window_links(distinct, cosine, passes, window)), "vector-components")
+    roots = stored(connected_components(find_links(distinct, cosine, window, miss)), "vector-components")
     links = count_links(distinct.join(roots, "node"), cosine)
     named = (distinct.join(roots, "node", "left").join(links, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))

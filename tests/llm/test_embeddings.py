@@ -28,6 +28,25 @@ def test_links_equal_brute_force(spark, monkeypatch, slice_size):
         assert tuple(found[1000 + i]) == (1000 + i, 0, 1000 + i, True)
 
 
+@pytest.mark.parametrize("topic_cosine, side", [(0.8, 500), (0.5, 4)])
+def test_pairs_in_a_dense_topic_are_found(spark, monkeypatch, topic_cosine, side):
+    """Vectors of one topic, all below the limit with each other but for 100 planted pairs."""
+    monkeypatch.setattr(embeddings, "SIDE", side)
+    rng = np.random.default_rng(0)
+
+    def mixed(base, cosine):
+        other = rng.normal(size=(len(base), 64))
+        other -= (other * base).sum(1, keepdims=True) * base
+        return cosine * base + np.sqrt(1 - cosine**2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+
+    topic = mixed(np.repeat(np.eye(1, 64), 2000, 0), np.sqrt(topic_cosine))
+    vectors = np.concatenate([topic, mixed(topic[:100], 0.901)])
+    linked = vectors @ vectors.T >= 0.9
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.similar_vectors(table, window=8).collect()}
+    assert [found[i] for i in range(len(vectors))] == (linked.sum(1) - 1).tolist()
+
+
 def test_more_vectors_need_more_passes():
     assert embeddings.passes_needed(100, 0.9, 128, 0.001) == 1
     assert embeddings.passes_needed(10**5, 0.9, 128, 0.001) < embeddings.passes_needed(10**7, 0.9, 128, 0.001)
