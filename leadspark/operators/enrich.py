@@ -38,10 +38,10 @@ PROFILE_FIELDS = (
     ("Lives in", "location", None),
     ("Employer's seat", "companyLocation", None),
     ("Speaks", "languages", None),
-    ("Can do", "skills", 300),
+    ("Can do", "skills", None),
     ("About the contact", "summary", 500),
     ("About the employer", "companyDescription", 300),
-    ("Employer offers", "companySpecialties", 300),
+    ("Employer offers", "companySpecialties", None),
 )
 NO_PROFILE = "No profile data"
 

@@ -31,6 +31,12 @@ def test_profile_text(spark):
     assert build_profile_text(other).first()["profile_text"] == NO_PROFILE
 
 
+def test_profile_text_keeps_long_lists_whole(spark):
+    skills, offers = ", ".join(f"skill {i}" for i in range(900)), ", ".join(f"service {i}" for i in range(90))
+    df = spark.createDataFrame([(1, skills, offers)], "lead_id long, skills string, companySpecialties string")
+    assert build_profile_text(df).first()["profile_text"] == f"Can do: {skills}\nEmployer offers: {offers}"
+
+
 def test_every_contact_gets_a_profile_and_a_score_input(spark, small):
     contacts = spark.read.parquet(f"{small}/contacts.parquet").select("lead_id")
     for rows in (profile_job(spark, small), scoring_rows(spark, small)):
