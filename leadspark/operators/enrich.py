@@ -10,9 +10,9 @@ call, and each reply is stored with its batch so that parsing
 Spend control is decided before any call: batches are admitted in a fixed
 order while the running estimated cost stays under the budget (a
 distributed running sum), so no executor needs shared mutable state.  Replies
-are stored under a key of model and prompt, and a prompt that has a reply is not
-sent again.  Only if an executor is lost before its replies are stored does
-Spark repeat their calls.
+are stored, and a contact is not asked about again once a reply holds an answer.
+Only if an executor is lost before its replies are stored does Spark repeat
+their calls.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadspark.operators.ordering import running_totals, with_position
+from leadspark.sources.enrichment import parse_enrichment_responses
 
 # What a prompt tells about a contact, with the longest text kept.  The presets
 # ask about the role, the employer and the market; names and addresses are left out.
@@ -75,21 +76,42 @@ def build_profile_text(df: DataFrame, output: str = "profile_text") -> DataFrame
     return df.withColumn(output, F.when(text != "", text).otherwise(NO_PROFILE))
 
 
+def unanswered(profiles: DataFrame, presets: list[str], model: str, stored: DataFrame | None,
+               text: str = "profile_text") -> DataFrame:
+    """``profiles`` once per ``preset`` that has no answer of ``model`` about the present text.
+
+    A reply that is cut off or empty, leaves a contact out, or gives it no value is no answer.
+    """
+    asked = profiles.withColumn("preset", F.explode(F.array(*[F.lit(p) for p in presets])))
+    if stored is None or "text_ids" not in stored.columns:
+        return asked
+    about = F.arrays_zip(F.col("lead_ids").alias("lead"), F.col("text_ids").alias("text"))
+    answers = parse_enrichment_responses(
+        stored.where((F.col("model") == model) & F.col("text_ids").isNotNull()).withColumn("lead_ids", about))
+    known = answers.where("value IS NOT NULL").select(
+        F.col("lead_id.lead").alias("lead_id"), F.col("lead_id.text").alias("_text"), "preset")
+    return asked.withColumn("_text", text_id(F.col(text))).join(
+        known, ["lead_id", "_text", "preset"], "left_anti").drop("_text")
+
+
 def batch_contacts(profiles: DataFrame, batch_size: int = 10, text: str = "profile_text") -> DataFrame:
     """Group contacts into numbered batches of ``batch_size`` in lead_id order.
 
-    Returns one row per batch: ``batch``, ``lead_ids`` in prompt order and the
-    numbered ``rows`` text.  Each group holds at most ``batch_size`` rows.
+    Returns one row per batch: ``batch``, ``lead_ids`` in prompt order, the ids
+    of their texts and the numbered ``rows`` text.  Each group holds at most
+    ``batch_size`` rows.  With a column ``preset``, each preset has its own batches.
     """
-    ranked = with_position(profiles.select("lead_id", text), [F.col("lead_id")], "_pos")
-    keyed = ranked.select(((F.col("_pos") - 1) / batch_size).cast("long").alias("batch"),
+    group = [c for c in profiles.columns if c == "preset"]
+    ranked = with_position(profiles.select(*group, "lead_id", text), [F.col("lead_id")], "_pos", group)
+    keyed = ranked.select(*group, ((F.col("_pos") - 1) / batch_size).cast("long").alias("batch"),
                           ((F.col("_pos") - 1) % batch_size).cast("int").alias("idx"),
-                          "lead_id", F.coalesce(F.col(text), F.lit("[No data]")).alias("t"))
-    grouped = keyed.groupBy("batch").agg(F.array_sort(F.collect_list(
+                          "lead_id", F.coalesce(F.col(text), F.lit(NO_DATA)).alias("t"))
+    grouped = keyed.groupBy(*group, "batch").agg(F.array_sort(F.collect_list(
         F.struct("idx", "lead_id", "t"))).alias("items"))
     numbered = F.transform("items", lambda x: F.concat(
         F.lit("["), x["idx"].cast("string"), F.lit("] "), x["t"]))
-    return grouped.select("batch", F.transform("items", lambda x: x["lead_id"]).alias("lead_ids"),
+    return grouped.select(*group, "batch", F.transform("items", lambda x: x["lead_id"]).alias("lead_ids"),
+                          F.transform("items", lambda x: text_id(x["t"])).alias("text_ids"),
                           F.array_join(numbered, "\n\n").alias("rows"))
 
 
@@ -112,16 +134,13 @@ def prompt_key(model: Column, prompt: Column) -> Column:
 
 
 def admit_calls(calls: DataFrame, model: str, prices: DataFrame, budget_usd: float | None,
-                known: DataFrame | None = None, expected_output_tokens: int = 300) -> DataFrame:
+                expected_output_tokens: int = 300) -> DataFrame:
     """Price calls (``preset``, ``batch``, ``prompt`` and more) and admit them while the budget lasts.
 
-    Calls whose ``prompt_key`` is in ``known`` have been paid for and are left
-    out.  Without a budget every call is admitted.
+    Without a budget every call is admitted.
     """
     keyed = calls.withColumn("model", F.lit(model)).withColumn(
         "prompt_key", prompt_key(F.col("model"), F.col("prompt")))
-    if known is not None:
-        keyed = keyed.join(known.select("prompt_key"), "prompt_key", "left_anti")
     cost = (estimate_tokens(F.col("prompt")) * F.col("input_usd_per_mtok")
             + F.lit(expected_output_tokens) * F.col("output_usd_per_mtok")) / 1e6
     priced = keyed.join(F.broadcast(prices), "model", "left").withColumn(
@@ -133,12 +152,15 @@ def admit_calls(calls: DataFrame, model: str, prices: DataFrame, budget_usd: flo
 
 
 def plan_calls(batches: DataFrame, presets: list[str], model: str, prices: DataFrame,
-               budget_usd: float | None, known: DataFrame | None = None) -> DataFrame:
-    """One planned call per (preset, batch) with its estimated cost and admission."""
-    calls = batches.select("batch", "lead_ids", F.explode(F.array(
-        *[F.struct(F.lit(p).alias("preset"), prompt_for(p, F.col("rows")).alias("prompt"))
-          for p in presets])).alias("c")).select("batch", "lead_ids", "c.preset", "c.prompt")
-    return admit_calls(calls, model, prices, budget_usd, known)
+               budget_usd: float | None) -> DataFrame:
+    """One planned call per (preset, batch) with its estimated cost and admission.
+
+    Batches without a column ``preset`` are asked about for all ``presets``.
+    """
+    if "preset" not in batches.columns:
+        batches = batches.withColumn("preset", F.explode(F.array(*[F.lit(p) for p in presets])))
+    prompt = F.coalesce(*[F.when(F.col("preset") == p, prompt_for(p, F.col("rows"))) for p in presets])
+    return admit_calls(batches.withColumn("prompt", prompt).drop("rows"), model, prices, budget_usd)
 
 
 NO_DATA = "[No data]"
@@ -180,32 +202,35 @@ def call_model(planned: DataFrame, client_factory: Callable[[], Callable[[str],
     ``client_factory`` is called once per task on the executor and returns
     the client.  A failed call is retried up to ``max_retries`` attempts with
     exponential back-off; a batch whose attempts all fail keeps null replies.
+    ``text_ids``, if planned, are stored with the replies.
     """
     ids = planned.schema["lead_ids"].dataType.simpleString()
+    texts = [c for c in planned.columns if c == "text_ids"]
     out_schema = (f"preset string, batch long, lead_ids {ids}, model string, prompt_key string, attempt int, "
                   "status string, response string, input_tokens int, output_tokens int, "
-                  "requested_at timestamp")
+                  "requested_at timestamp" + "".join(f", {c} array<string>" for c in texts))
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
         for frame in frames:
             rows = []
             for rec in frame.itertuples(index=False):
+                about = [list(getattr(rec, c)) for c in texts]
                 for attempt in range(1, max_retries + 1):
                     started = pd.Timestamp.now(tz="UTC")
                     try:
                         reply, n_in, n_out = client(rec.prompt)
                         rows.append((rec.preset, rec.batch, list(rec.lead_ids), rec.model, rec.prompt_key, attempt,
-                                     "ok", reply, n_in, n_out, started))
+                                     "ok", reply, n_in, n_out, started, *about))
                         break
                     except Exception:
                         rows.append((rec.preset, rec.batch, list(rec.lead_ids), rec.model, rec.prompt_key, attempt,
-                                     "error", None, None, None, started))
+                                     "error", None, None, None, started, *about))
                         if attempt < max_retries and backoff_s:
                             time.sleep(backoff_s ** attempt)
             yield pd.DataFrame(rows, columns=[c.split()[0] for c in out_schema.split(", ")])
 
-    admitted = planned.where("admitted").select("preset", "batch", "lead_ids", "prompt", "model", "prompt_key")
+    admitted = planned.where("admitted").select("preset", "batch", "lead_ids", "prompt", "model", "prompt_key", *texts)
     calls = admitted.mapInPandas(run, out_schema)
     # Spark may rerun a task; keep one row per (preset, batch, attempt).
     calls = calls.dropDuplicates(["prompt_key", "preset", "batch", "attempt"])

@@ -182,21 +182,22 @@ def _call_and_store(spark: SparkSession, planned: DataFrame, client, store: str,
     """Make the admitted calls, add them to the store, and return all calls stored there."""
     calls = enrich.call_model(planned, client, backoff_s=backoff_s)
     write_checked(calls, os.path.join(store, f"run={uuid.uuid4().hex}"))
-    return spark.read.parquet(store).drop("run")
+    return spark.read.option("mergeSchema", True).parquet(store).drop("run")
 
 
 def enrich_leads_with_llm(spark: SparkSession, folder: str, budget_usd: float = 10.0,
                           model: str | None = None, client=None, backoff_s: float = 2.0) -> DataFrame:
     """Enrich every contact for all presets, in batches of ten, within a budget per run.
 
-    Returns all stored calls.  A prompt that has a reply from an earlier run is not sent again.
+    Returns all stored calls.  A contact is asked about again on later runs until
+    a reply answers the preset for its present profile.
     """
     prices = read_table(spark, folder, "model_prices")
     store = lasting_path(spark, "model_replies", folder)
-    stored = read_if_stored(spark, store)
-    batches = enrich.batch_contacts(build_profile_text(spark, folder))
-    planned = enrich.plan_calls(batches, [p for p, _, _ in PRESETS], model or _cheapest_model(spark, prices),
-                                prices, budget_usd, known=stored and stored.where("status = 'ok'"))
+    stored = read_if_stored(spark, store, mergeSchema=True)  # older replies have no text ids
+    model, presets = model or _cheapest_model(spark, prices), [p for p, _, _ in PRESETS]
+    open_questions = enrich.unanswered(build_profile_text(spark, folder), presets, model, stored)
+    planned = enrich.plan_calls(enrich.batch_contacts(open_questions), presets, model, prices, budget_usd)
     return _call_and_store(spark, planned, client or _configured_client(spark), store, backoff_s)
 
 

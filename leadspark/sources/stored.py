@@ -6,10 +6,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_if_stored(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_stored(spark: SparkSession, path: str, **options) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none; other errors are raised."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.options(**options).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -1,6 +1,7 @@
 """Batched enrichment with a stub model client that sometimes fails and misnumbers items."""
 
 import json
+import re
 
 from pyspark.sql import functions as F
 
@@ -87,17 +88,38 @@ def test_own_question_is_paid_for_once(spark, tmp_path):
     assert ask(_counting_client(second)) == want and second.value == 0
 
 
-def test_a_rerun_sends_no_prompt_again(spark, small):
-    def factory_of(calls):
-        def factory():
-            def client(prompt):
-                calls.add(1)
-                return "[]", 1, 1
-            return client
-        return factory
+def _preset_client(calls, skip=None):
+    """A made-up model for the test: answers 1 for each contact but the one at ``skip``."""
+    def factory():
+        def client(prompt):
+            calls.add(1)
+            preset = next(p for p in enrich.PRESET_QUESTIONS if f'"{p}": <value>' in prompt)
+            n = len(re.findall(r"^\[\d+\] ", prompt, re.M))
+            return json.dumps([{"index": i, preset: 1} for i in range(n) if i != skip]), 1, 1
+        return client
+    return factory
+
 
+def test_a_rerun_sends_no_prompt_again(spark, small):
     first, second = (spark.sparkContext.accumulator(0) for _ in range(2))
-    stored = prepare.enrich_leads_with_llm(spark, small, 1000.0, client=factory_of(first)).count()
+    stored = prepare.enrich_leads_with_llm(spark, small, 1000.0, client=_preset_client(first)).count()
     assert first.value == stored > 0
-    assert prepare.enrich_leads_with_llm(spark, small, 1000.0, client=factory_of(second)).count() == stored
+    assert prepare.enrich_leads_with_llm(spark, small, 1000.0, client=_preset_client(second)).count() == stored
     assert second.value == 0
+
+
+def test_contacts_without_an_answer_are_asked_about_again(spark, tmp_path):
+    contacts = [(i, f"role {i}") for i in range(20)]
+    spark.createDataFrame(contacts, "lead_id long, jobTitle string").write.parquet(str(tmp_path / "contacts.parquet"))
+    spark.createDataFrame([("m", 1.0, 1.0)], "model string, input_usd_per_mtok double, output_usd_per_mtok double"
+                          ).write.parquet(str(tmp_path / "model_prices.parquet"))
+
+    def answered(client=None):
+        calls = prepare.enrich_leads_with_llm(spark, str(tmp_path), client=client, backoff_s=0.0)
+        return parse_enrichment_responses(calls).where("value = '1'").count()
+
+    partly, rest, none = (spark.sparkContext.accumulator(0) for _ in range(3))
+    assert answered() == 0  # the offline client
+    assert answered(_preset_client(partly, skip=3)) == 18 * 8 and partly.value == 2 * 8
+    assert answered(_preset_client(rest)) == 20 * 8 and rest.value == 8  # both left out, in one call per preset
+    assert answered(_preset_client(none)) == 20 * 8 and none.value == 0
