@@ -100,7 +100,7 @@ def _closed(rounded: DataFrame, rounds: int = 8) -> DataFrame:
         can_turn = F.when(F.col("gap") > 0, F.col("copies") < F.col("rate")).otherwise(F.col("copies") > F.col("rate"))
         best = (rounded.join(F.broadcast(now), "place").where(can_turn & (miss < F.abs("gap")))
                 .join(F.broadcast(done), "row", "left_anti")
-                .groupBy("place").agg(F.min(F.struct(miss.alias("miss"), F.col("size"), F.xxhash64("id"), F.col("row"))).alias("best")).collect())
+                .groupBy("place").agg(F.min(F.struct(miss.alias("miss"), F.col("size"), F.col("draw"), F.col("row"))).alias("best")).collect())
         for place, pick in best:
             step = 1 if gaps[place] > 0 else -1
             turned[pick.row] = step
@@ -114,13 +114,14 @@ def _closed(rounded: DataFrame, rounds: int = 8) -> DataFrame:
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), ceiling: int = 3,
                 text: str = "text", source: str = "source", doc_id: str = "doc_id",
-                prior: Column | None = None) -> DataFrame:
+                prior: Column | None = None, draw_by: str | None = None) -> DataFrame:
     """Choose how often each document enters a mix of the same total size.
 
     Sources in code-point order, null last, take ``weights`` in turn, repeated;
     a target is at most ``ceiling`` times the source's size.  ``prior`` gives
     documents unequal rates to start from (1 each by default; null or negative
-    counts as 0).  No document is taken more than ``ceiling`` times.
+    counts as 0).  No document is taken more than ``ceiling`` times.  Chance
+    orders documents of equal size by a hash of ``draw_by``, the id by default.
 
     Returns one row per row of ``docs``: the id, ``source``, ``size`` (words),
     ``source_size``, ``target``, ``rate``, ``copies`` and ``taken`` (words).
@@ -131,6 +132,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), c
     start = F.lit(1.0) if prior is None else F.greatest(F.coalesce(prior.cast("double"), F.lit(0.0)), F.lit(0.0))
     sized = stored(docs.select(F.col(doc_id).alias("id"), F.col(source).cast("string").alias("source"),
                                word_count(F.col(text)).alias("size"), start.alias("prior"),
+                               hash_key(F.col(draw_by or doc_id).cast("string")).alias("draw"),
                                F.monotonically_increasing_id().alias("row")), "sizes")
     totals = sorted(sized.groupBy("source").agg(F.sum("size").alias("size")).collect(),
                     key=lambda r: (r.source is None, (r.source or "").encode()))
@@ -143,7 +145,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), c
     multipliers = spark.createDataFrame([(-1, 0.0), *_balance(placed, float(ceiling)).items()],
                                         "place int, multiplier double")
     rated = placed.join(F.broadcast(multipliers), "place", "left").withColumn("rate", _rate(float(ceiling)))
-    order = [F.col("size"), hash_key(F.col("id").cast("string")), F.col("id")]
+    order = [F.col("size"), F.col("draw"), F.col("id")]
     # Whole millionths keep the running sum exact, whatever the order of addition.
     summed = running_totals(rated.drop("multiplier", "prior").withColumn("part", F.round(F.col("rate") * 1_000_000).cast("long")),
                             order, {"total": F.col("part")}, group=["place"])
