@@ -28,9 +28,11 @@ from pyspark.ml.classification import (GBTClassifier, LogisticRegression,
                                        RandomForestClassifier)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadspark.session import new_work_path
+
 LABEL = "engaged"
 WEIGHT = "_weight"
 
@@ -151,9 +153,21 @@ def fit(spec: ModelSpec, train: DataFrame, features: list[str], label: str = LAB
         raise ValueError(f"unknown model kind {k}")
     data = training_partitions(data).persist()
     try:
-        return Pipeline(stages=stages).fit(data)
+        model = Pipeline(stages=stages).fit(data)
     finally:
         data.unpersist()
+    return without_summary(train.sparkSession, model) if k == "logistic_regression" else model
+
+
+def without_summary(spark: SparkSession, model: PipelineModel) -> PipelineModel:
+    """The same model without its training summary, by saving and loading it.
+
+    The summary holds the session.  A session that has observed a write cannot be
+    sent to executors, so a fresh model with a summary could not score there.
+    """
+    path = new_work_path(spark, "model")
+    model.save(path)
+    return PipelineModel.load(path)
 
 
 def score(model: PipelineModel, rows: DataFrame, keep: Sequence[str] = ("lead_id",)) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import drift
@@ -30,10 +30,21 @@ def sided(spark: SparkSession, folder: str, split_at: dt.datetime = SPLIT_AT) ->
     return p.withColumn("side", F.when(F.col("ts") < _ts(split_at), "ref").otherwise("cur"))
 
 
-def _counts(rows: DataFrame):
-    num = drift.paired_counts(drift.long_values(rows, drift.NUMERIC_FEATURES, True))
-    cat = drift.paired_counts(drift.long_values(rows, drift.CATEGORICAL_FEATURES, False))
-    return num, cat
+def side_counts(rows: DataFrame) -> DataFrame:
+    """How often each feature has each value on each side; the log is read once."""
+    return feature_values(rows, F.col("side")).groupBy("feature", "number", "text").agg(
+        F.count_if(F.col("side") == "ref").alias("n_ref"), F.count_if(F.col("side") == "cur").alias("n_cur")).persist()
+
+
+def _by_kind(counts: DataFrame) -> list[DataFrame]:
+    """Counts of numeric and of categorical values, as the drift tests take them."""
+    return [counts.where(F.col("feature").isin(*features)).select(
+        F.lit("all").alias("cmp"), "feature", F.col(value).alias("value"), "n_ref", "n_cur")
+        for features, value in ((drift.NUMERIC_FEATURES, "number"), (drift.CATEGORICAL_FEATURES, "text"))]
+
+
+def _counts(rows: DataFrame) -> list[DataFrame]:
+    return _by_kind(side_counts(rows))
 
 
 def score_drift_ks(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,24 +77,28 @@ def distance_drift(spark: SparkSession, folder: str) -> DataFrame:
                       F.coalesce(F.col("distance") >= drift.DISTANCE_THRESHOLD, F.lit(False)).alias("drift"))
 
 
-def _report(spark, folder):
-    rows = sided(spark, folder)
-    n_ref = rows.where(F.col("side") == "ref").select(F.count(F.lit(1))).first()[0]
-    if n_ref == 0:
+def _report(rows: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    counts = side_counts(rows)
+    if not counts.where((F.col("feature") == ENTRIES) & (F.col("n_ref") > 0)).count():
         raise ValueError("the reference period has no log entries")
-    num, cat = _counts(rows)
+    num, cat = _by_kind(counts)
     return drift.drift_report(num, cat), num, cat
 
 
+def summarize_drift(rows: DataFrame) -> DataFrame:
+    """Dataset drift verdict between the log entries of side ref and side cur."""
+    report, _, _ = _report(rows)
+    return drift.dataset_drift(report).drop("cmp")
+
+
 def data_drift_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset drift verdict: features tested, drifted, and their share."""
-    report, _, _ = _report(spark, folder)
-    return drift.dataset_drift(report).drop("cmp")
+    return summarize_drift(sided(spark, folder))
 
 
 def drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-feature report; both sides' value distributions are written as a side table."""
-    report, num, cat = _report(spark, folder)
+    report, num, cat = _report(sided(spark, folder))
     dist = num.withColumn("value", F.col("value").cast("string")).unionByName(cat)
     dist.write.parquet(new_work_path(spark, "drift_distributions"))
     return report.drop("cmp")
@@ -139,6 +154,17 @@ BASELINE = "baseline"
 ENTRIES = "entries"  # stands in for a feature where entries are counted
 
 
+def feature_values(entries: DataFrame, *keep: Column) -> DataFrame:
+    """One row per entry and feature that it has: ``keep``, feature, and the value as number or text."""
+    def pair(feature, number=None, text=None):
+        return F.struct(F.lit(feature).alias("feature"), F.lit(number).cast("double").alias("number"),
+                        F.lit(text).cast("string").alias("text"))
+
+    pairs = F.array(pair(ENTRIES, text=ENTRIES), *[pair(f, number=F.col(f)) for f in drift.NUMERIC_FEATURES],
+                    *[pair(f, text=F.col(f)) for f in drift.CATEGORICAL_FEATURES])
+    return entries.select(*keep, F.inline(pairs)).where(F.col("number").isNotNull() | F.col("text").isNotNull())
+
+
 def value_counts(entries: DataFrame, baseline_end: dt.datetime = BASELINE_END) -> DataFrame:
     """How often each feature has each value, in the baseline and in every later week.
 
@@ -147,23 +173,16 @@ def value_counts(entries: DataFrame, baseline_end: dt.datetime = BASELINE_END) -
     """
     week = F.to_date(F.date_trunc("week", F.col("ts"))).cast("string")
     period = F.when(F.col("ts") < _ts(baseline_end), BASELINE).otherwise(week)
-
-    def pair(feature, number=None, text=None):
-        return F.struct(F.lit(feature).alias("feature"), F.lit(number).cast("double").alias("number"),
-                        F.lit(text).cast("string").alias("text"))
-
-    pairs = F.array(pair(ENTRIES, text=ENTRIES), *[pair(f, number=F.col(f)) for f in drift.NUMERIC_FEATURES],
-                    *[pair(f, text=F.col(f)) for f in drift.CATEGORICAL_FEATURES])
-    return (entries.select(period.alias("period"), F.inline(pairs))
-            .where(F.col("number").isNotNull() | F.col("text").isNotNull())
+    return (feature_values(entries, period.alias("period"))
             .groupBy("period", "feature", "number", "text").agg(F.count(F.lit(1)).alias("n")))
 
 
 def drift_of_weeks(counts: DataFrame) -> DataFrame:
     """Drift verdict of each week in ``value_counts``, against the baseline.
 
-    The baseline's counts are paired with every week that has entries of the
-    feature, so the work grows with weeks and distinct values, not with entries.
+    The baseline's counts are paired with every week that has entries, also where
+    a feature has no values in that week.  The work grows with weeks and distinct
+    values, not with entries.
     """
     base, later = (counts.where(c) for c in (F.col("period") == BASELINE, F.col("period") != BASELINE))
 
@@ -173,7 +192,9 @@ def drift_of_weeks(counts: DataFrame) -> DataFrame:
         cur = later.where(F.col("feature").isin(*features)).select(
             F.col("period").alias("cmp"), "feature", F.col(value).alias("value"),
             F.lit(0).cast("long").alias("n_ref"), F.col("n").alias("n_cur"))
-        weeks = cur.select("cmp", "feature").distinct()  # weeks x features: a small broadcast
+        every = F.array(*[F.lit(f) for f in features])
+        weeks = later.select(F.col("period").alias("cmp")).distinct().select("cmp", F.explode(every).alias("feature"))
+        # Weeks x features: a small broadcast.
         return ref.join(F.broadcast(weeks), "feature").unionByName(cur).groupBy("cmp", "feature", "value").agg(
             F.sum("n_ref").alias("n_ref"), F.sum("n_cur").alias("n_cur"))
 

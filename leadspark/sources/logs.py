@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from leadspark.functions.json_text import one_json_object
+from leadspark.functions.json_text import with_json_object
 
 # Fields of a scored lead, with their types, in log column order.
 LEAD_FIELDS = (
@@ -60,8 +60,7 @@ def parse_prediction_lines(lines: DataFrame, keep_raw: bool = False) -> DataFram
     With ``keep_raw`` the raw ``line`` and the ``input`` object as JSON text
     (``input_json``) are kept as well.
     """
-    j = one_json_object(F.col("line"), _PREDICTION.simpleString())
-    stage = lines.select("source", "line", j.alias("j"))
+    stage = with_json_object(lines.select("source", "line"), "line", _PREDICTION.simpleString(), "j")
     stage = stage.select("source", "line", iso_timestamp(F.col("j.timestamp")).alias("ts"),
                          "j", F.from_json("j.input", _INPUT).alias("i"))
     cols = [F.col("source"), F.col("ts"),
@@ -76,8 +75,7 @@ def parse_prediction_lines(lines: DataFrame, keep_raw: bool = False) -> DataFram
 
 def parse_request_lines(lines: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Typed request-log rows; newer (path, response_time_ms) and older names both read."""
-    j = one_json_object(F.col("line"), _REQUEST.simpleString())
-    stage = lines.select("source", "line", j.alias("j")).select(
+    stage = with_json_object(lines.select("source", "line"), "line", _REQUEST.simpleString(), "j").select(
         "source", "line", "j", iso_timestamp(F.col("j.timestamp")).alias("ts"))
     cols = [F.col("source"), F.col("ts"), F.col("j.method").alias("method"),
             F.coalesce("j.path", "j.endpoint").alias("endpoint"),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from leadspark.functions.stats import ks_pvalue
 from leadspark.operators import drift
+from leadspark.plans.drift import summarize_drift, weekly_drift
+from leadspark.plans.logs import predictions
 
 
 def _rows(spark, ref, cur, feature="x", numeric=True):
@@ -77,3 +79,15 @@ def test_nearly_equal_large_samples_do_not_drift():
     assert ks_pvalue(1e-6, 10**6, 10**6) == 1.0
     below, above = (ks_pvalue(x / 500**0.5, 1000, 1000) for x in (1.1799999, 1.1800001))
     assert abs(below - above) < 1e-6
+
+
+def test_week_without_values_of_a_feature_counts_it_as_the_summary_does(spark, small):
+    rows = predictions(spark, small)
+    week = F.col("ts").between(F.to_timestamp(F.lit("2025-06-02T00:00:00Z")), F.to_timestamp(F.lit("2025-06-08T23:59:59Z")))
+    base = F.col("ts") < F.to_timestamp(F.lit("2025-02-03T00:00:00Z"))
+    rows = (rows.where(week | base).withColumn("languages", F.when(base, F.col("languages")))
+            .withColumn("llm_quality", F.when(base, F.col("llm_quality"))).persist())
+    verdict = weekly_drift(rows).first()
+    summary = summarize_drift(rows.withColumn("side", F.when(base, "ref").otherwise("cur"))).first()
+    assert verdict.n_features == summary.n_features == 16
+    assert (verdict.n_drifted, verdict.drift_share) == (summary.n_drifted, summary.drift_share)

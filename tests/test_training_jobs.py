@@ -4,7 +4,9 @@ import math
 
 from pyspark.sql import functions as F
 
+from leadspark.operators.models import ModelSpec, fit, score
 from leadspark.plans import selection
+from leadspark.sources.contacts import write_checked
 
 
 def test_lasso_finds_the_feature_that_matters(spark):
@@ -17,3 +19,10 @@ def test_lasso_finds_the_feature_that_matters(spark):
     assert w[0] > 0.3 and abs(w[1]) < 0.05
     mean, deviation = scaled.agg(F.avg("a"), F.stddev_pop("a")).first()
     assert math.isclose(mean, 0, abs_tol=1e-9) and math.isclose(deviation, 1, abs_tol=1e-9)
+
+
+def test_logistic_model_scores_after_a_checked_write(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id AS lead_id", "cast(id % 2 AS int) AS engaged", "id % 7 + id % 2 AS a")
+    write_checked(rows, str(tmp_path / "rows"))
+    model = fit(ModelSpec("logistic_regression"), rows, ["a"])
+    assert score(model, rows).where("score BETWEEN 0 AND 1").count() == 200
