@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.llm import (embeddings, exact_dedup, language_model, mixing, packing, quality, rows, shards, simhash,
-                           token_counts, tokens)
+from leadspark.llm import (decontamination, embeddings, exact_dedup, language_model, mixing, packing, quality,
+                           resampling, rows, shards, simhash, token_counts, tokens)
 from leadspark.sources.tables import read_table
 
 #: Texts that score lower are treated as bad.
@@ -96,3 +96,19 @@ def training_shards(spark: SparkSession, folder: str) -> DataFrame:
 def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Links and groups of embeddings with a cosine of 0.9 or more."""
     return embeddings.similar_vectors(read_table(spark, folder, "embeddings"), cosine=0.9)
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Which tenth of the documents to take so that their words resemble those of the benchmark."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"),
+                               percent=10, min_words=20)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs = rows.with_row_key(read_table(spark, folder, "documents").select("doc_id", "text"))
+    found = decontamination.find_passages(docs, read_table(spark, folder, "benchmark"), length=10, key=rows.KEY)
+    n_hit = decontamination.words_hit(F.col("spans"))
+    return found.select(F.col(f"{rows.KEY}.id").alias("doc_id"), F.col("n_words").cast("long").alias("n_words"), n_hit.alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"), F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"))
