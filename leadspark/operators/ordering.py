@@ -9,9 +9,10 @@ table through one core.  ``running_totals`` instead
 2. freezes that bucketing with a reliable checkpoint, so the bucket ids seen
    by the totals job and by the final job are the same even if executors are
    lost and tasks rerun;
-3. sums each bucket (at most ``n`` + groups rows), turns those sums into
-   offsets with a tiny window, and broadcasts them (size bounded by ``n``
-   times the number of groups spanning a bucket);
+3. sums each bucket and group, turns those sums into offsets with a window
+   per group, and broadcasts the offsets of groups that span buckets: a bucket
+   continues at most one group of the bucket before it, so these are at
+   most 2 ``n`` rows, however many groups there are;
 4. runs the real window inside each bucket and adds the offset.
 
 Every stage is parallel across ``n`` tasks.
@@ -71,12 +72,17 @@ def running_totals(
         cols.append(F.lead("_first").over(Window.partitionBy(*group).orderBy(_BUCKET))
                     .alias("_next_first"))
     offsets = totals.select(*cols)
+    needed = F.lit(False)
+    for name in sums:
+        needed |= F.col(f"_o_{name}") != 0
+    if next_of:
+        needed |= F.col("_next_first").isNotNull()
 
-    joined = ranged.join(F.broadcast(offsets), [_BUCKET, *group])
+    joined = ranged.join(F.broadcast(offsets.where(needed)), [_BUCKET, *group], "left")
     inside = Window.partitionBy(_BUCKET, *group).orderBy(*order)
     running = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     out = [F.col(c) for c in df.columns]
-    out += [(F.col(f"_o_{name}") + F.sum(f"_v_{name}").over(running)).alias(name)
+    out += [(F.coalesce(f"_o_{name}", F.lit(0)) + F.sum(f"_v_{name}").over(running)).alias(name)
             for name in sums]
     if next_of:
         out.append(F.coalesce(F.lead(next_of).over(inside), F.col("_next_first"))
