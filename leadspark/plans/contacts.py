@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import labels, profile, split
+from leadspark.operators.anonymize import pseudonym, remove_values
 from leadspark.operators.contact_state import current_state, merge_export, state_history
 from leadspark.session import lasting_path, new_work_path
 from leadspark.sources.contacts import clean_contacts, read_contacts, write_checked
@@ -49,6 +50,33 @@ def drop_personal_data_job(spark: SparkSession, folder: str, report: str | None
     return kept
 
 
+# Free texts in which people may be named, and the columns that tell how.
+FREE_TEXTS = ("tagline", "summary", "icebreaker")
+NAMING_COLUMNS = ("firstname", "lastname", "email", "phone", "linkedinurl")
+
+
+def anonymize(export: DataFrame, secret: str) -> DataFrame:
+    """Contact rows fit for long-term storage: no personal data, also not within free texts.
+
+    ``person`` stands for the contact's id: the same in every export that is
+    anonymised with the same secret.  All other columns stay as they are.
+    """
+    columns = []
+    for c in export.columns:
+        if c == "_id":
+            columns.append(pseudonym("_id", secret).alias("person"))
+        elif c in FREE_TEXTS:
+            columns.append(remove_values(c, NAMING_COLUMNS).alias(c))
+        elif c not in PERSONAL_COLUMNS:
+            columns.append(F.col(c))
+    return export.select(*columns)
+
+
+def anonymize_contact_export(spark: SparkSession, folder: str, secret: str, target: str | None = None) -> DataFrame:
+    """Write the anonymised export to ``target``, by default a new table under the shared folder."""
+    return write_checked(anonymize(contacts(spark, folder), secret), target or new_work_path(spark, "contacts_anonymous"))
+
+
 def latest_contact_state(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the export, as an upsert, into its lasting state table under the shared folder."""
     raw = read_contacts(spark, folder)

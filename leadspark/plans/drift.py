@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import drift
 from leadspark.operators.labels import label_engagement
+from leadspark.operators.ranking import ranking_quality
+from leadspark.operators.separation import cross_scored
 from leadspark.plans.contacts import contacts
 from leadspark.plans.logs import predictions
 from leadspark.sources.logs import PARSED_PREDICTIONS_SQL as _PARSED
@@ -150,6 +152,23 @@ def retrain_signals(spark: SparkSession, folder: str, as_of: dt.datetime = AS_OF
     return row.select("*", level.alias("alert_level"), retrain.alias("retrain"))
 
 
+def multivariate_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a classifier tells entries after the split date from earlier ones, by all inputs together."""
+    rows = predictions(spark, folder, keep_raw=True)
+    return separability(rows, F.col("ts") >= _ts(SPLIT_AT))
+
+
+def separability(rows: DataFrame, current: Column) -> DataFrame:
+    """Entries per side and ROC AUC of telling the sides apart; about 0.5 if nothing has changed.
+
+    ``rows`` have the log's ``line``, by which repeats of an entry are recognised.
+    The area is null where a side is empty.
+    """
+    scored = cross_scored(rows, current, F.col("line"), drift.NUMERIC_FEATURES, drift.CATEGORICAL_FEATURES)
+    sizes = rows.agg(F.count_if(~current).alias("n_ref"), F.count_if(current).alias("n_cur"))
+    return sizes.join(ranking_quality(scored).select("roc_auc"), how="left")  # one row each
+
+
 BASELINE = "baseline"
 ENTRIES = "entries"  # stands in for a feature where entries are counted
 
