@@ -30,19 +30,9 @@ from leadspark.sources.enrichment import parse_enrichment_responses
 # What a prompt tells about a contact, with the longest text kept.  The presets
 # ask about the role, the employer and the market; names and addresses are left out.
 PROFILE_FIELDS = (
-    ("Works as", "jobTitle", None),
-    ("Describes their work as", "tagline", None),
-    ("Employer", "companyName", None),
-    ("Employer's industry", "companyIndustry", None),
-    ("Employees", "companySize", None),
-    ("Legal form", "companyType", None),
-    ("Lives in", "location", None),
-    ("Employer's seat", "companyLocation", None),
-    ("Speaks", "languages", None),
-    ("Can do", "skills", None),
-    ("About the contact", "summary", 500),
-    ("About the employer", "companyDescription", 300),
-    ("Employer offers", "companySpecialties", None),
+    ("jobTitle", None), ("tagline", None), ("companyName", None), ("companyIndustry", None), ("companySize", None),
+    ("companyType", None), ("location", None), ("companyLocation", None), ("languages", None), ("skills", None),
+    ("summary", 500), ("companyDescription", 300), ("companySpecialties", None),
 )
 NO_PROFILE = "No profile data"
 
@@ -60,7 +50,7 @@ PRESET_QUESTIONS = {
 
 
 def build_profile_text(df: DataFrame, output: str = "profile_text") -> DataFrame:
-    """Add one prompt text per contact: a ``Label: value`` line for each field it has.
+    """Add one prompt text per contact: a ``column: value`` line for each field it has.
 
     Blank fields and absent columns are left out, long texts are cut, and white
     space is folded so that a value stays on its line.  A contact without any
@@ -68,10 +58,10 @@ def build_profile_text(df: DataFrame, output: str = "profile_text") -> DataFrame
     """
     present = {c.lower(): c for c in df.columns}
     lines = []
-    for label, column, limit in PROFILE_FIELDS:
+    for column, limit in PROFILE_FIELDS:
         if column.lower() in present:
             value = F.trim(F.regexp_replace(F.col(present[column.lower()]).cast("string"), r"\s+", " "))
-            lines.append(F.when(value != "", F.concat(F.lit(f"{label}: "), F.substring(value, 1, limit) if limit else value)))
+            lines.append(F.when(value != "", F.concat(F.lit(f"{column}: "), F.substring(value, 1, limit) if limit else value)))
     text = F.concat_ws("\n", *lines) if lines else F.lit("")
     return df.withColumn(output, F.when(text != "", text).otherwise(NO_PROFILE))
 

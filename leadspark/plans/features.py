@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leadspark.functions import features as fx
 from leadspark.operators import profile
+from leadspark.operators.correlation import correlated_pairs, rank_correlated_pairs
 from leadspark.operators.encode import (Medians, OneHot, Scaler, TargetEncoder,
                                         fill_categories)
 from leadspark.plans.contacts import contacts, stratified_split
@@ -117,16 +118,19 @@ CORRELATION_COLUMNS = NUMERIC + ("has_summary", "has_skills", "has_jobtitle", "s
                                  "jobtitle_length", "skills_count")
 
 
+def _numeric_features(spark: SparkSession, folder: str) -> DataFrame:
+    return training_rows(spark, folder).select("lead_id", *NUMERIC, *fx.text_feature_columns()[:6])
+
+
 def correlated_feature_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Numeric feature pairs with |r| >= 0.9 and the member to drop."""
-    rows = training_rows(spark, folder)
-    text = rows.select("lead_id", *NUMERIC, *fx.text_feature_columns()[:6])
-    return profile_correlations(text, list(CORRELATION_COLUMNS))
+    return correlated_pairs(_numeric_features(spark, folder), list(CORRELATION_COLUMNS))
 
 
-def profile_correlations(df: DataFrame, columns: list[str], threshold: float = 0.9) -> DataFrame:
-    from leadspark.operators.correlation import correlated_pairs
-    return correlated_pairs(df, columns, threshold)
+def rank_correlated_features(spark: SparkSession, folder: str, threshold: float = 0.9,
+                             protected: tuple[str, ...] = ("summary_length", "skills_count")) -> DataFrame:
+    """Rank correlations of all pairs of numeric features, and which to drop while keeping protected ones."""
+    return rank_correlated_pairs(_numeric_features(spark, folder), list(CORRELATION_COLUMNS), threshold, protected)
 
 
 # ----------------------------------------------------------------------------

@@ -2,8 +2,9 @@
 
 ``train_and_export_model`` trains on every call and saves the model under its
 version, together with the encoders, the drift baseline and its test scores.
-The scoring and explanation jobs load the newest saved model of their data
-folder, as the scoring service does, and train one only if there is none.
+The scoring and explanation jobs load the deployed model of their data folder,
+as the scoring service does, and train one only if there is none.  Saving a model
+does not deploy it: ``retrain_on_new_labels`` saves two and deploys the better.
 """
 
 from __future__ import annotations
@@ -21,14 +22,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.operators import evaluate, trees
-from leadspark.operators.models import ModelSpec, PRODUCTION_GBT, fit, score
+from leadspark.operators.models import ModelSpec, PRODUCTION_GBT, fit, fit_many, score
 from leadspark.operators.ranking import score_confidence, score_label
 from leadspark.operators.split import hash_sample
+from leadspark.plans.contacts import contacts
 from leadspark.plans.features import FittedFeatures, fit_features, split_rows
 from leadspark.plans.prepare import training_rows, validate_leads
 from leadspark.session import lasting_path, new_work_path
 from leadspark.sources.contacts import write_checked
 from leadspark.sources.enrichment import PRESETS
+from leadspark.sources.stored import read_if_stored
 
 # What is saved about a model; written last, so only complete models have it.
 ABOUT = ("model_version string, saved_at timestamp, n_train bigint, n_test bigint, n_features int, "
@@ -72,7 +75,7 @@ def train_and_save(spark: SparkSession, rows: DataFrame, models: str,
                                 os.path.join(saved.path, "test_scores"))
     ev = evaluate.evaluate_scores(test_scores.withColumn("split", F.lit("test")), "split",
                                   ["test"]).first()
-    metrics = {k: ev[k] for k in ("f1", "precision", "recall", "roc_auc")}
+    metrics = {k: ev and ev[k] for k in ("f1", "precision", "recall", "roc_auc")}  # none without test rows
     n = {r["split"]: r["count"] for r in m.groupBy("split").count().collect()}  # two rows
     m.unpersist()
     from leadspark.plans.training import log_runs
@@ -101,17 +104,72 @@ def newest_model(spark: SparkSession, models: str) -> SavedModel | None:
     return version and SavedModel(os.path.join(models, version), version)
 
 
+DEPLOYMENTS = "deployments"
+
+
+def deploy(spark: SparkSession, models: str, saved: SavedModel) -> None:
+    """From now on, jobs score with this model."""
+    (spark.createDataFrame([(saved.version, datetime.now(timezone.utc))], "model_version string, deployed_at timestamp")
+     .coalesce(1).write.mode("append").parquet(os.path.join(models, DEPLOYMENTS)))
+
+
+def deployed_model(spark: SparkSession, models: str) -> SavedModel | None:
+    """The model deployed last; the newest one where none was ever deployed."""
+    deployments = read_if_stored(spark, os.path.join(models, DEPLOYMENTS))
+    if deployments is None:
+        return newest_model(spark, models)
+    version = deployments.agg(F.max_by("model_version", "deployed_at")).first()[0]
+    return SavedModel(os.path.join(models, version), version)
+
+
 def train_production_model(spark: SparkSession, folder: str) -> SavedModel:
-    rows = split_rows(spark, folder).persist()
+    """Train, save and deploy a model for the data of ``folder``."""
+    rows, models = split_rows(spark, folder).persist(), models_path(spark, folder)
     try:
-        return train_and_save(spark, rows, models_path(spark, folder))
+        saved = train_and_save(spark, rows, models)
     finally:
         rows.unpersist()
+    deploy(spark, models, saved)
+    return saved
 
 
 def production_model(spark: SparkSession, folder: str) -> SavedModel:
-    """The newest saved model for the data of ``folder``, trained now if there is none."""
-    return newest_model(spark, models_path(spark, folder)) or train_production_model(spark, folder)
+    """The deployed model for the data of ``folder``, trained now if there is none."""
+    return deployed_model(spark, models_path(spark, folder)) or train_production_model(spark, folder)
+
+
+NEW_FROM = datetime(2025, 5, 19, tzinfo=timezone.utc)
+
+
+def retrain(spark: SparkSession, rows: DataFrame, models: str, new_from: datetime = NEW_FROM,
+            params: dict = PRODUCTION_GBT) -> DataFrame:
+    """Fit a model with and one without the new train rows; deploy the one that does better on new test rows.
+
+    ``rows`` are labelled leads with ``split`` and ``exported_at``; those exported from
+    ``new_from`` on are new.  ``current`` learns from old train rows, ``candidate`` from all;
+    the candidate is deployed only if its F1 is higher.  Both are saved and logged as runs.
+    """
+    new, train = F.col("exported_at") >= F.lit(new_from), F.col("split") == "train"
+    tests = ~train & new
+    sides = {"current": rows.where((train & ~new) | tests), "candidate": rows.where(train | tests)}
+    saved = dict(zip(sides, fit_many([(side,) for side in sides.values()],
+                                     lambda side: train_and_save(spark, side, models, params), 2)))
+    about = {name: model.table(spark, "about").first() for name, model in saved.items()}
+    best = "candidate" if (about["candidate"].f1 or 0) > (about["current"].f1 or 0) else "current"
+    deploy(spark, models, saved[best])
+    return spark.createDataFrame(
+        [(name, a.n_train, a.n_test, a.f1, a.precision, a.recall, a.roc_auc, name == best) for name, a in about.items()],
+        "model string, n_train bigint, n_test bigint, f1 double, precision double, recall double, roc_auc double, deployed boolean")
+
+
+def retrain_on_new_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrain the production model with the newest labels, and deploy the result if it is better."""
+    exported = contacts(spark, folder).select("lead_id", "exported_at")
+    rows = split_rows(spark, folder).join(exported, "lead_id").persist()
+    try:
+        return retrain(spark, rows, models_path(spark, folder))
+    finally:
+        rows.unpersist()
 
 
 def train_and_export_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ def test_profile_text(spark):
         [(1, "Ana", "CTO", " ", "y" * 600), (2, "Li", None, "Lyon,\n FR", None), (3, "Al", "", None, " ")],
         "lead_id long, firstName string, jobTitle string, location string, summary string")
     out = {r["lead_id"]: r["profile_text"] for r in build_profile_text(df).collect()}
-    assert out == {1: "Works as: CTO\nAbout the contact: " + "y" * 500, 2: "Lives in: Lyon, FR", 3: NO_PROFILE}
+    assert out == {1: "jobTitle: CTO\nsummary: " + "y" * 500, 2: "location: Lyon, FR", 3: NO_PROFILE}
     other = spark.createDataFrame([(1, "x")], "lead_id long, other string")
     assert build_profile_text(other).first()["profile_text"] == NO_PROFILE
 
@@ -34,7 +34,7 @@ def test_profile_text(spark):
 def test_profile_text_keeps_long_lists_whole(spark):
     skills, offers = ", ".join(f"skill {i}" for i in range(900)), ", ".join(f"service {i}" for i in range(90))
     df = spark.createDataFrame([(1, skills, offers)], "lead_id long, skills string, companySpecialties string")
-    assert build_profile_text(df).first()["profile_text"] == f"Can do: {skills}\nEmployer offers: {offers}"
+    assert build_profile_text(df).first()["profile_text"] == f"skills: {skills}\ncompanySpecialties: {offers}"
 
 
 def test_every_contact_gets_a_profile_and_a_score_input(spark, small):

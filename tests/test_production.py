@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from leadspark.operators import trees
@@ -44,6 +45,27 @@ def test_a_later_model_is_the_newest(spark, rows, tmp_path):
     assert first.version != second.version and production.newest_model(spark, models) == second
 
 
+@pytest.mark.parametrize("new_labels_mislead,served", [(True, "current"), (False, "candidate")])
+def test_only_a_better_candidate_is_served(spark, rows, tmp_path, new_labels_mislead, served):
+    """Made-up outcomes: quality tells them on test rows, and the opposite on some of the training rows."""
+    place = F.row_number().over(Window.orderBy("lead_id"))
+    new, test = F.col("place") % 7 < 5, F.col("place") % 3 == 0
+    right = F.when(test, True).otherwise(new != F.lit(new_labels_mislead))
+    blank = {c: F.lit(None).cast(t) for c, t in rows.dtypes if c not in ("lead_id", "engaged", "split", "llm_quality")}
+    leads = rows.withColumns(blank).withColumn("place", place).withColumns({
+        "engaged": (F.col("place") % 2).cast("int"), "split": F.when(test, "test").otherwise("train"),
+        "exported_at": F.when(new, F.lit("2025-06-01")).otherwise("2025-03-01").cast("timestamp"),
+        "llm_quality": F.when((F.col("place") % 2 == 1) == right, 90).otherwise(10)}).drop("place").persist()
+    models = str(tmp_path / "models")
+    found = {r.model: r for r in production.retrain(spark, leads, models, params={**FEW_TREES, "depth": 1, "pos_weight": 1}).collect()}
+    assert [name for name, r in found.items() if r.deployed] == [served] and found[served].f1 > 0.9
+    assert found["candidate"].n_train == leads.where("split = 'train'").count() > found["current"].n_train
+    assert found["candidate"].n_test == leads.where("split = 'test' AND exported_at > '2025-05-19'").count()
+    kept = production.deployed_model(spark, models).table(spark, "about").first()
+    assert (kept.n_train, kept.f1) == (found[served].n_train, found[served].f1)
+    assert spark.read.parquet(f"{models}/*/about").count() == 2
+
+
 def test_attributions_start_from_the_mean_training_margin(spark, small, rows, saved):
     train = saved.features(spark).transform(rows.where("split = 'train'"))
     scores = [r["score"] for r in score(saved.model(), train).collect()]
