@@ -87,7 +87,7 @@ def update_alert_log(spark: SparkSession, path: str, windows: DataFrame) -> Data
     if before is None or now.exceptAll(before).count() or before.exceptAll(now).count():
         version += 1
         # One file, so that a version is there as a whole or not at all; a row of nulls marks a version without alerts.
-        mark = spark.createDataFrame([(None, None, None)], now.schema)
+        mark = spark.range(1).select(*[F.lit(None).cast(t).alias(c) for c, t in now.dtypes])
         now.unionAll(mark).withColumn("version", F.lit(version)).coalesce(1).write.mode("append").partitionBy("version").parquet(path)
     length = F.unix_timestamp("ended_at") - F.unix_timestamp("started_at")
     for used in (windows, now, before):

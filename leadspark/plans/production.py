@@ -57,8 +57,24 @@ class SavedModel:
         return spark.read.parquet(os.path.join(self.path, name))
 
 
+def log_models(spark: SparkSession, saved: list[SavedModel], params: dict) -> None:
+    """Append the test metrics of saved models to the runs table."""
+    from leadspark.plans.training import log_runs
+    about = [m.table(spark, "about").first() for m in saved]
+    log_runs(spark, [{"run_name": "production_boosted_trees", "model": "boosted_trees", "feature_set": "all",
+                      "n_features": a.n_features, "params": {"model_version": a.model_version, **params},
+                      **{k: a[k] for k in ("f1", "precision", "recall", "roc_auc")}} for a in about])
+
+
 def train_and_save(spark: SparkSession, rows: DataFrame, models: str,
                    params: dict = PRODUCTION_GBT) -> SavedModel:
+    """Fit and save as ``fit_and_save`` does, and log the run."""
+    saved = fit_and_save(spark, rows, models, params)
+    log_models(spark, [saved], params)
+    return saved
+
+
+def fit_and_save(spark: SparkSession, rows: DataFrame, models: str, params: dict = PRODUCTION_GBT) -> SavedModel:
     """Fit encoders and boosted trees on the train rows; save them as a new version under ``models``."""
     version = "gbt-" + uuid.uuid4().hex[:12]
     saved = SavedModel(os.path.join(models, version), version)
@@ -78,10 +94,6 @@ def train_and_save(spark: SparkSession, rows: DataFrame, models: str,
     metrics = {k: ev and ev[k] for k in ("f1", "precision", "recall", "roc_auc")}  # none without test rows
     n = {r["split"]: r["count"] for r in m.groupBy("split").count().collect()}  # two rows
     m.unpersist()
-    from leadspark.plans.training import log_runs
-    log_runs(spark, [{"run_name": "production_boosted_trees", "model": "boosted_trees",
-                      "feature_set": "all", "n_features": len(fitted.columns),
-                      "params": {"model_version": version, **params}, **metrics}])
     about = (version, datetime.now(timezone.utc), n.get("train", 0), n.get("test", 0),
              len(fitted.columns), *metrics.values())
     spark.createDataFrame([about], ABOUT).coalesce(1).write.parquet(os.path.join(saved.path, "about"))
@@ -153,7 +165,8 @@ def retrain(spark: SparkSession, rows: DataFrame, models: str, new_from: datetim
     tests = ~train & new
     sides = {"current": rows.where((train & ~new) | tests), "candidate": rows.where(train | tests)}
     saved = dict(zip(sides, fit_many([(side,) for side in sides.values()],
-                                     lambda side: train_and_save(spark, side, models, params), 2)))
+                                     lambda side: fit_and_save(spark, side, models, params), 2)))
+    log_models(spark, list(saved.values()), params)  # together: a table takes one writer at a time
     about = {name: model.table(spark, "about").first() for name, model in saved.items()}
     best = "candidate" if (about["candidate"].f1 or 0) > (about["current"].f1 or 0) else "current"
     deploy(spark, models, saved[best])

@@ -63,7 +63,9 @@ def test_only_a_better_candidate_is_served(spark, rows, tmp_path, new_labels_mis
     assert found["candidate"].n_test == leads.where("split = 'test' AND exported_at > '2025-05-19'").count()
     kept = production.deployed_model(spark, models).table(spark, "about").first()
     assert (kept.n_train, kept.f1) == (found[served].n_train, found[served].f1)
-    assert spark.read.parquet(f"{models}/*/about").count() == 2
+    versions = [r.model_version for r in spark.read.parquet(f"{models}/*/about").collect()]
+    runs = spark.read.parquet(training.runs_table(spark))
+    assert len(versions) == 2 == runs.where(F.get_json_object("params", "$.model_version").isin(versions)).count()
 
 
 def test_attributions_start_from_the_mean_training_margin(spark, small, rows, saved):
