@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadspark.llm.graph import connected_components
-from leadspark.llm.groups import bounds, sliced_groups, whole
+from leadspark.llm.groups import bounds, sliced_groups, whole_groups
 from leadspark.llm.storage import stored
 from leadspark.operators.ordering import with_position
 from leadspark.session import ship_package
@@ -114,25 +114,24 @@ def window_links(blocks: DataFrame, vectors: DataFrame, cosine: float) -> DataFr
     met = blocks.select("node", "dim", "pass", F.explode(F.array("block", F.col("block") + 1)).alias("block"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = whole(batches)
-        if rows is None:
-            return
-        node = rows.column("node").to_numpy()
-        flat, starts, ends = _unit_rows(rows.column("vector"))
-        order, edges = bounds(*(rows.column(c).to_numpy() for c in ("dim", "pass", "block")))
-        for a, b in zip(edges, edges[1:]):
-            at = order[a:b]
-            unit = _units(flat, starts[at], ends[at[0]] - starts[at[0]])
-            linked = unit @ unit.T >= cosine
-            np.fill_diagonal(linked, True)
-            label = np.arange(len(at))
-            while not np.array_equal(least := np.where(linked, label, len(at)).min(1), label):
-                label = least
-            own = np.flatnonzero(label != np.arange(len(at)))
-            if len(own):
-                yield pa.RecordBatch.from_arrays([pa.array(node[at[own]]), pa.array(node[at[label[own]]])], ["a", "b"])
-
-    return (met.join(vectors.select("node", "vector"), "node").repartition("dim", "pass", "block")
+        for rows in whole_groups(batches, ("dim", "pass", "block")):
+            node = rows.column("node").to_numpy()
+            flat, starts, ends = _unit_rows(rows.column("vector"))
+            order, edges = bounds(*(rows.column(c).to_numpy() for c in ("dim", "pass", "block")))
+            for a, b in zip(edges, edges[1:]):
+                at = order[a:b]
+                unit = _units(flat, starts[at], ends[at[0]] - starts[at[0]])
+                linked = unit @ unit.T >= cosine
+                np.fill_diagonal(linked, True)
+                label = np.arange(len(at))
+                while not np.array_equal(least := np.where(linked, label, len(at)).min(1), label):
+                    label = least
+                own = np.flatnonzero(label != np.arange(len(at)))
+                if len(own):
+                    yield pa.RecordBatch.from_arrays([pa.array(node[at[own]]), pa.array(node[at[label[own]]])], ["a", "b"])
+
+    return (met.join(vectors.select("node", "vector"), "node")
+            .repartition("dim", "pass", "block").sortWithinPartitions("dim", "pass", "block")
             .mapInArrow(compare, "a long, b long"))
 
 
@@ -144,34 +143,32 @@ def crowded_links(crowded: DataFrame, n_crowded: int, vectors: DataFrame, n: int
                            F.explode(F.expr(f"sequence(0L, {others - 1}L)")).alias(other))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = whole(batches)
-        if rows is None:
-            return
-        node, crowd = rows.column("node").to_numpy(), rows.column("crowded").to_numpy()
-        flat, starts, ends = _unit_rows(rows.column("vector"))
-        order, edges = bounds(*(rows.column(c).to_numpy() for c in ("dim", "row", "column")))
-        for a, b in zip(edges, edges[1:]):
-            at = order[a:b]
-            unit, up = _units(flat, starts[at], ends[at[0]] - starts[at[0]]), crowd[at]
-            linked = unit[up] @ unit[~up].T >= cosine
-            linked &= node[at[up]][:, None] != node[at[~up]][None]
-            left, right = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
-            if not len(left):
-                continue
-            linked, label = linked[np.ix_(left, right)], np.arange(len(left))
-            while True:
-                reached = np.where(linked, label[:, None], len(left)).min(0)
-                least = np.where(linked, reached, len(left)).min(1)
-                if np.array_equal(least, label):
-                    break
-                label = least
-            first = node[at[up][left]]
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(first, node[at[~up][right]])),
-                                              pa.array(first[np.append(label, reached)])], ["a", "b"])
+        for rows in whole_groups(batches, ("dim", "row", "column")):
+            node, crowd = rows.column("node").to_numpy(), rows.column("crowded").to_numpy()
+            flat, starts, ends = _unit_rows(rows.column("vector"))
+            order, edges = bounds(*(rows.column(c).to_numpy() for c in ("dim", "row", "column")))
+            for a, b in zip(edges, edges[1:]):
+                at = order[a:b]
+                unit, up = _units(flat, starts[at], ends[at[0]] - starts[at[0]]), crowd[at]
+                linked = unit[up] @ unit[~up].T >= cosine
+                linked &= node[at[up]][:, None] != node[at[~up]][None]
+                left, right = np.flatnonzero(linked.any(1)), np.flatnonzero(linked.any(0))
+                if not len(left):
+                    continue
+                linked, label = linked[np.ix_(left, right)], np.arange(len(left))
+                while True:
+                    reached = np.where(linked, label[:, None], len(left)).min(0)
+                    least = np.where(linked, reached, len(left)).min(1)
+                    if np.array_equal(least, label):
+                        break
+                    label = least
+                first = node[at[up][left]]
+                yield pa.RecordBatch.from_arrays([pa.array(np.append(first, node[at[~up][right]])),
+                                                  pa.array(first[np.append(label, reached)])], ["a", "b"])
 
     rows, columns = math.ceil(n_crowded / SIDE), math.ceil(n / SIDE)
     work = sliced(crowded, "row", rows, "column", columns).unionByName(sliced(vectors, "column", columns, "row", rows))
-    return work.repartition("dim", "row", "column").mapInArrow(compare, "a long, b long")
+    return work.repartition("dim", "row", "column").sortWithinPartitions("dim", "row", "column").mapInArrow(compare, "a long, b long")
 
 
 def log_miss(blocks: DataFrame, cosine: float) -> DataFrame:
@@ -228,21 +225,19 @@ def count_links(members: DataFrame, cosine: float) -> DataFrame:
     ``members`` has ``node, root, vector, copies``.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = whole(batches)
-        if rows is None:
-            return
-        node, copies, own = (rows.column(c).to_numpy() for c in ("node", "copies", "slice"))
-        flat, starts, ends = _unit_rows(rows.column("vector"))
-        order, edges = bounds(*(rows.column(c).to_numpy() for c in ("root", "slice_a", "slice_b")))
-        first, second = rows.column("slice_a").to_numpy(), rows.column("slice_b").to_numpy()
-        for a, b in zip(edges, edges[1:]):
-            at = order[a:b]
-            unit = _units(flat, starts[at], ends[at[0]] - starts[at[0]])
-            linked = unit @ unit.T >= cosine
-            np.fill_diagonal(linked, False)
-            if first[at[0]] != second[at[0]]:  # pairs within a slice are counted with that slice
-                linked &= own[at][:, None] != own[at][None]
-            yield pa.RecordBatch.from_arrays([pa.array(node[at]), pa.array(linked @ copies[at])], ["node", "links"])
+        for rows in whole_groups(batches, ("root", "slice_a", "slice_b")):
+            node, copies, own = (rows.column(c).to_numpy() for c in ("node", "copies", "slice"))
+            flat, starts, ends = _unit_rows(rows.column("vector"))
+            order, edges = bounds(*(rows.column(c).to_numpy() for c in ("root", "slice_a", "slice_b")))
+            first, second = rows.column("slice_a").to_numpy(), rows.column("slice_b").to_numpy()
+            for a, b in zip(edges, edges[1:]):
+                at = order[a:b]
+                unit = _units(flat, starts[at], ends[at[0]] - starts[at[0]])
+                linked = unit @ unit.T >= cosine
+                np.fill_diagonal(linked, False)
+                if first[at[0]] != second[at[0]]:  # pairs within a slice are counted with that slice
+                    linked &= own[at][:, None] != own[at][None]
+                yield pa.RecordBatch.from_arrays([pa.array(node[at]), pa.array(linked @ copies[at])], ["node", "links"])
 
     work = sliced_groups(members, ["root"], "node", SLICE)
     return work.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("links"))

@@ -20,7 +20,7 @@ def sliced_groups(rows: DataFrame, key: list[str], member: str, limit: int) -> D
     """Spread the groups of ``rows`` over tasks; groups of one member are left out.
 
     Adds ``slice_a``, ``slice_b`` (the piece of work) and ``slice`` (the row's
-    own slice).  Rows with equal key and piece land in the same task.
+    own slice).  Rows with equal key and piece lie together in one task.
     """
     sizes = (rows.groupBy(*key).agg(F.count("*").alias("members")).where("members > 1")
              .select(*key, F.ceil(F.col("members") / limit).cast("int").alias("slices")))
@@ -29,17 +29,31 @@ def sliced_groups(rows: DataFrame, key: list[str], member: str, limit: int) -> D
     met = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
     return (met.withColumn("slice_a", F.least("slice", "other"))
             .withColumn("slice_b", F.greatest("slice", "other")).drop("other", "slices")
-            .repartition(*key, "slice_a", "slice_b"))
+            .repartition(*key, "slice_a", "slice_b").sortWithinPartitions(*key, "slice_a", "slice_b"))
 
 
-def whole(batches: Iterator[pa.RecordBatch]) -> pa.Table | None:
-    """All rows of a task, or None without rows.
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...], rows: int = 1 << 15) -> Iterator[pa.Table]:
+    """Cut the rows of a task, sorted by ``keys``, into tables of about ``rows`` rows that hold whole groups.
 
-    A task holds whole pieces of work; their size is bounded by the slice
-    limit, and Spark sizes the partitions.
+    Only one such table is in memory at a time, however many rows the task has.
     """
-    kept = [b for b in batches if b.num_rows]
-    return pa.Table.from_batches(kept).combine_chunks() if kept else None
+    held, waiting = [], 0
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            waiting += batch.num_rows
+        if waiting < rows:
+            continue
+        table = pa.Table.from_batches(held).combine_chunks()
+        differs = np.zeros(len(table), bool)
+        for values in (table.column(k).to_numpy() for k in keys):
+            differs |= values != values[-1]
+        last = int(np.flatnonzero(differs)[-1]) + 1 if differs.any() else 0  # where the last group begins
+        if last:
+            yield table.slice(0, last).combine_chunks()
+        held, waiting = table.slice(last).to_batches(), 0  # the last group may go on
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
 
 
 def bounds(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,9 +7,9 @@ one multiplier per source, under a ceiling:
 
     rate = ceiling / (1 + (ceiling - prior) / prior * exp(-multiplier))
 
-The multipliers solve a convex dual problem by Newton's method.  Each
-iteration is one aggregation over all documents that returns two sums per
-source.  The rates are then rounded into whole copies along the documents of
+The multipliers solve a convex dual problem by Newton's method.  A rate depends
+only on source and prior rate, so sizes are added up by these two once, and each
+iteration is an aggregation of that small table that returns two sums per source.  The rates are then rounded into whole copies along the documents of
 a source in order of size, so that rounding errors cancel; what is left of a
 source's error is closed by rounding a few documents the other way.
 """
@@ -142,7 +142,8 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), c
                                  "name string, place int, source_size long, target double")
     placed = stored(sized.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("name"))).drop("name"), "placed")
 
-    multipliers = spark.createDataFrame([(-1, 0.0), *_balance(placed, float(ceiling)).items()],
+    alike = stored(placed.groupBy("place", "prior").agg(F.first("target").alias("target"), F.sum("size").alias("size")), "alike")
+    multipliers = spark.createDataFrame([(-1, 0.0), *_balance(alike, float(ceiling)).items()],
                                         "place int, multiplier double")
     rated = placed.join(F.broadcast(multipliers), "place", "left").withColumn("rate", _rate(float(ceiling)))
     order = [F.col("size"), F.col("draw"), F.col("id")]

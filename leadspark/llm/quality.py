@@ -153,8 +153,9 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 16_000
                         doc_id: str = "doc_id", label: str = "quality") -> QualityModel:
     """Learn from documents with a label: 1 for good, 0 for bad.
 
-    At most ``sample`` labels are used, chosen by a hash of the id.  Rows with
-    a null id, text or label, or another label, are not learnt from.
+    At most ``sample`` labels are used, chosen by a hash of the id, and at most
+    as many documents, also where ids repeat.  Rows with a null id, text or label,
+    or another label, are not learnt from.
     """
     ship_package(docs.sparkSession)
     chosen = (labels.where(F.col(label).isin(0, 1) & F.col(doc_id).isNotNull())
@@ -170,7 +171,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, sample: int = 16_000
             yield pa.RecordBatch.from_arrays([b.column("id").cast(pa.string()), b.column("good"), pa.array(found)],
                                              ["id", "good", "grams"])
 
-    got = sorted(rows.mapInArrow(extract, "id string, good boolean, grams binary").collect(),
+    seen = rows.mapInArrow(extract, "id string, good boolean, grams binary")
+    got = sorted(seen.orderBy(hash_key("id"), "good", "grams").limit(sample).collect(),
                  key=lambda r: (zlib.crc32(r.id.encode()), r.id, bytes(r.grams)))
     return fit([np.frombuffer(r.grams, np.int32) for r in got], np.array([r.good for r in got], bool))
 

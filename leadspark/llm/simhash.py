@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from leadspark.llm.graph import connected_components
-from leadspark.llm.groups import root_of, sliced_groups, whole
+from leadspark.llm.groups import root_of, sliced_groups, whole_groups
 from leadspark.llm.storage import stored
 from leadspark.session import ship_package
 
@@ -123,19 +123,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
              .select("print", "key", F.col("print").bitwiseAND(F.col("mask")).alias("part")))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = whole(batches)
-        if rows is None:
-            return
-        columns = [rows.column(c).to_numpy() for c in ("key", "part", "slice_a", "slice_b")]
-        order = np.lexsort(columns)
-        changed = np.zeros(len(order), np.int64)
-        for c in columns:
-            changed[1:] |= c[order][1:] != c[order][:-1]
-        group = np.empty(len(order), np.int64)
-        group[order] = np.cumsum(changed)
-        values = rows.column("print").to_numpy()
-        a, b = close_pairs(group, values.view(np.uint64), max_bits)
-        yield pa.RecordBatch.from_arrays([pa.array(values[a]), pa.array(values[b])], ["a", "b"])
+        keys = ("key", "part", "slice_a", "slice_b")
+        for rows in whole_groups(batches, keys):
+            changed = np.zeros(len(rows), np.int64)
+            for c in (rows.column(k).to_numpy() for k in keys):
+                changed[1:] |= c[1:] != c[:-1]
+            values = rows.column("print").to_numpy()
+            a, b = close_pairs(np.cumsum(changed), values.view(np.uint64), max_bits)
+            yield pa.RecordBatch.from_arrays([pa.array(values[a]), pa.array(values[b])], ["a", "b"])
 
     work = sliced_groups(keyed, ["key", "part"], "print", SLICE)
     return work.mapInArrow(compare, "a long, b long")

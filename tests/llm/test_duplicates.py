@@ -3,10 +3,12 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from leadspark.llm import exact_dedup, rows, simhash
+from leadspark.llm.groups import whole_groups
 from helpers import duck
 from llm.helpers import ODD, SCHEMA, documents, prose
 
@@ -94,3 +96,12 @@ def test_exact_duplicates_equal_the_sql(spark, data_root):
     want = duck(folder).execute(exact_dedup.EXACT_DUPLICATES_SQL).fetchall()
     found = exact_dedup.exact_duplicates(spark.read.parquet(os.path.join(folder, "documents.parquet")))
     assert sorted(want) == sorted(map(tuple, found.collect()))
+
+
+def test_groups_are_handed_over_whole_and_few_at_a_time():
+    keys = np.repeat(np.arange(40), np.arange(40))
+    table = pa.table({"k": keys, "v": np.arange(len(keys))})
+    parts = list(whole_groups(iter(table.to_batches(max_chunksize=17)), ("k",), rows=50))
+    assert pa.concat_tables(parts).equals(table) and max(map(len, parts)) < 50 + 17 + 40
+    seen = [set(p.column("k").to_pylist()) for p in parts]
+    assert sum(map(len, seen)) == len(set().union(*seen)) and len(parts) > 5

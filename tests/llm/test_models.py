@@ -104,3 +104,12 @@ def test_token_counts_with_many_ties():
     for _ in range(500):
         word = "".join(rng.choices("abcd", k=rng.randint(1, 12)))
         assert ours.text(word)[1] == count(word)
+
+
+def test_repeated_ids_do_not_raise_the_number_of_rows_learnt_from(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(300)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1)], "doc_id long, quality int")
+    learnt = []
+    monkeypatch.setattr(quality, "fit", lambda rows, good: learnt.append(len(rows)))
+    quality.train_quality_model(docs, labels, sample=10)
+    assert learnt == [10]
