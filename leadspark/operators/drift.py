@@ -99,9 +99,12 @@ def ks_test(counts: DataFrame) -> DataFrame:
                                             "p_value")
 
 
-def chi2_test(counts: DataFrame) -> DataFrame:
+def chi2_test(counts: DataFrame, two_sample: bool = False) -> DataFrame:
     """Chi-square of current counts against reference shares; z-test when two values.
 
+    With ``two_sample``, both sides are samples: the expected counts of each
+    follow the shares of both together.
+
     Over reference categories, sum((o - e)^2 / e) = sum(o^2 / e) - 2 sum(o) + N_cur,
     because the expected counts sum to N_cur; so categories absent from the
     current period need no row of their own.
@@ -113,9 +116,14 @@ def chi2_test(counts: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("n_ref") > 0, F.try_divide(F.col("n_cur").cast("double") * F.col("n_cur"), expected))).alias("_s"),
         F.sum(F.when(F.col("n_ref") > 0, F.col("n_cur"))).alias("_o"),
         F.count_if((F.col("n_ref") == 0) & (F.col("n_cur") > 0)).alias("_new"),
+        F.sum(F.col("n_ref").cast("double") * F.col("n_ref") / (F.col("n_ref") + F.col("n_cur"))).alias("_pr"),
+        F.sum(F.col("n_cur").cast("double") * F.col("n_cur") / (F.col("n_ref") + F.col("n_cur"))).alias("_pc"),
         F.min("value").alias("_v"),
         F.min_by("n_ref", "value").alias("_r1"), F.min_by("n_cur", "value").alias("_c1"))
-    chi = F.coalesce(F.col("_s"), F.lit(0.0)) - 2.0 * F.coalesce(F.col("_o"), F.lit(0)) + F.col("tot_cur")
+    one = F.coalesce(F.col("_s"), F.lit(0.0)) - 2.0 * F.coalesce(F.col("_o"), F.lit(0)) + F.col("tot_cur")
+    both = (F.col("tot_ref") + F.col("tot_cur")) * (
+        F.try_divide("_pr", "tot_ref") + F.try_divide("_pc", "tot_cur") - 1)
+    chi = F.greatest(both, F.lit(0.0)) if two_sample else one
     p1 = F.try_divide("_r1", "tot_ref")
     p2 = F.try_divide("_c1", "tot_cur")
     pooled = (F.col("_r1") + F.col("_c1")) / (F.col("tot_ref") + F.col("tot_cur"))
@@ -126,8 +134,8 @@ def chi2_test(counts: DataFrame) -> DataFrame:
     stat = F.when(~one_sided, F.when(is_z, z).otherwise(chi))
     p = (F.when(one_sided, F.lit(None).cast("double"))
          .when(is_z, normal_two_sided_udf(z))
-         .when(F.col("_new") > 0, F.lit(0.0))
-         .otherwise(chi2_sf_udf(chi, F.col("k_ref") - 1)))
+         .when((F.col("_new") > 0) & F.lit(not two_sample), F.lit(0.0))
+         .otherwise(chi2_sf_udf(chi, F.col("k_all" if two_sample else "k_ref") - 1)))
     return agg.select("cmp", "feature", F.when(is_z, "z").otherwise("chi2").alias("test"),
                       stat.alias("statistic"), p.alias("p_value"),
                       F.col("tot_ref").cast("long").alias("n_ref"), F.col("tot_cur").cast("long").alias("n_cur"))
@@ -196,7 +204,8 @@ def psi(counts: DataFrame, floor: float = 1e-4) -> DataFrame:
 
 def drift_report(num_counts: DataFrame, cat_counts: DataFrame,
                  numeric: Sequence[str] = NUMERIC_FEATURES,
-                 large_reference: int = LARGE_REFERENCE, max_categorical_values: int = 5) -> DataFrame:
+                 large_reference: int = LARGE_REFERENCE, max_categorical_values: int = 5,
+                 two_sample: bool = False) -> DataFrame:
     """Per (cmp, feature): the chosen test, score, threshold, verdict and sample sizes.
 
     A numeric feature with at most ``max_categorical_values`` distinct
@@ -204,6 +213,7 @@ def drift_report(num_counts: DataFrame, cat_counts: DataFrame,
     ``large_reference`` reference rows a distance is used (Wasserstein for
     numeric, Jensen-Shannon for categorical, drift at >= 0.1); otherwise a
     test (KS for numeric, chi-square or z for categorical, drift at p < 0.05).
+    ``two_sample`` is passed on to ``chi2_test``.
     """
     num_counts = num_counts.persist()
     ref_distinct = num_counts.where(F.col("n_ref") > 0).groupBy("cmp", "feature").agg(
@@ -222,7 +232,7 @@ def drift_report(num_counts: DataFrame, cat_counts: DataFrame,
                      F.col("p_value").alias("score"), "n_ref", "n_cur")
     ws = dist.select("cmp", "feature", F.lit("wasserstein").alias("test"),
                      F.col("distance").alias("score"), "n_ref", "n_cur")
-    ch = chi2_test(cat_c).select("cmp", "feature", "test", F.col("p_value").alias("score"),
+    ch = chi2_test(cat_c, two_sample).select("cmp", "feature", "test", F.col("p_value").alias("score"),
                                  "n_ref", "n_cur")
     js = jensen_shannon(cat_c).select("cmp", "feature", F.lit("jensen_shannon").alias("test"),
                                       F.col("distance").alias("score"), "n_ref", "n_cur")

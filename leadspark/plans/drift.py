@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import drift
 from leadspark.operators.labels import label_engagement
+from leadspark.operators.ordering import with_position
 from leadspark.operators.ranking import ranking_quality
 from leadspark.operators.separation import cross_scored
 from leadspark.plans.contacts import contacts
 from leadspark.plans.logs import predictions
 from leadspark.sources.logs import PARSED_PREDICTIONS_SQL as _PARSED
 from leadspark.session import lasting_path, new_work_path
+from leadspark.sources.enrichment import enrichment_items
+from leadspark.sources.tables import read_table
 
 SPLIT_AT = dt.datetime(2025, 5, 19, tzinfo=dt.timezone.utc)
 BASELINE_END = dt.datetime(2025, 2, 3, tzinfo=dt.timezone.utc)
@@ -169,6 +172,42 @@ def separability(rows: DataFrame, current: Column) -> DataFrame:
     return sizes.join(ranking_quality(scored).select("roc_auc"), how="left")  # one row each
 
 
+NUMBER_PRESETS = ("quality_score", "engagement_score", "decision_maker_score")
+_JSON_NUMBER = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+
+
+def value_drift_of_calls(calls: DataFrame) -> DataFrame:
+    """Per enrichment preset, whether the values in replies to late calls differ from those to early ones.
+
+    The calls that yield an item are halved by time.  Numbers count if written as
+    such; labels are compared without case and outer white space.  Without values
+    on a side there is no test and no drift; a preset without items has no row.
+    """
+    items = enrichment_items(calls).groupBy("preset", "call_id", "requested_at", "idx").agg(
+        F.max_by("value", "pos").alias("value")).persist()  # of a repeated index, the later item counts
+    used = items.select("preset", "call_id", "requested_at").distinct()
+    sizes = used.groupBy("preset").agg(F.count(F.lit(1)).alias("calls"))  # one row per preset
+    placed = with_position(used, [F.col("requested_at"), F.col("call_id")], group=["preset"])
+    early = F.col("position") <= F.floor(F.col("calls") / 2)
+    sides = placed.join(F.broadcast(sizes), "preset").select("call_id", F.when(early, "ref").otherwise("cur").alias("side"))
+    text = F.regexp_replace("value", r"(?U)^\s+|\s+$", "")
+    values = items.join(sides, "call_id").select(F.lit("all").alias("cmp"), "side", F.col("preset").alias("feature"), text.alias("value"))
+    is_number = F.col("feature").isin(*NUMBER_PRESETS)
+    numbers = values.where(is_number & F.col("value").rlike(_JSON_NUMBER)).withColumn("value", F.col("value").cast("double"))
+    labels = values.where(~is_number & F.col("value").isNotNull()).withColumn("value", F.lower("value"))
+    report = drift.drift_report(drift.paired_counts(numbers), drift.paired_counts(labels), two_sample=True)
+    tested = F.col("score").isNotNull() & (F.col("n_ref") > 0) & (F.col("n_cur") > 0)
+    return sizes.join(report, F.col("preset") == F.col("feature"), "left").select(
+        "preset", *[F.when(tested, F.col(c)).alias(c) for c in ("test", "score", "threshold")],
+        F.coalesce(tested & F.col("drift"), F.lit(False)).alias("drift"),
+        F.coalesce("n_ref", F.lit(0)).alias("n_early"), F.coalesce("n_cur", F.lit(0)).alias("n_late"))
+
+
+def enrichment_value_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a changed model or prompt shows in the enrichment values of late calls."""
+    return value_drift_of_calls(read_table(spark, folder, "enrichment_calls"))
+
+
 BASELINE = "baseline"
 ENTRIES = "entries"  # stands in for a feature where entries are counted
 

@@ -51,8 +51,8 @@ def reply_items(reply: Column) -> Column:
     return F.from_json(picked, "array<string>")
 
 
-def parse_enrichment_responses(calls: DataFrame) -> DataFrame:
-    """One row per (lead_id, preset) with an item: its value text and call id."""
+def enrichment_items(calls: DataFrame) -> DataFrame:
+    """The items of all replies: lead_id, preset, value (text), call_id, requested_at, idx and pos in the reply."""
     ok = calls.where((F.col("status") == "ok") & F.col("response").isNotNull())
     items = ok.select("call_id", "preset", "lead_ids", "requested_at",
                       F.posexplode(reply_items(F.col("response"))).alias("pos", "item"))
@@ -62,10 +62,14 @@ def parse_enrichment_responses(calls: DataFrame) -> DataFrame:
                          fields.alias("m"), index.alias("idx"))
     valid = typed.where(F.col("m").isNotNull() & F.col("idx").isNotNull()
                         & (F.col("idx") >= 0) & (F.col("idx") < F.size("lead_ids")))
-    matched = valid.select(
+    return valid.select(
         F.get("lead_ids", F.col("idx").cast("int")).alias("lead_id"), "preset",
-        F.col("m")[F.col("preset")].alias("value"), "call_id", "requested_at", "pos")
-    best = matched.groupBy("lead_id", "preset").agg(F.max_by(
+        F.col("m")[F.col("preset")].alias("value"), "call_id", "requested_at", "idx", "pos")
+
+
+def parse_enrichment_responses(calls: DataFrame) -> DataFrame:
+    """One row per (lead_id, preset) with an item: its value text and call id."""
+    best = enrichment_items(calls).groupBy("lead_id", "preset").agg(F.max_by(
         F.struct("value", "call_id"), F.struct("requested_at", "call_id", "pos")).alias("b"))
     return best.select("lead_id", "preset", "b.value", "b.call_id")
 
