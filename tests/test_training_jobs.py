@@ -5,7 +5,7 @@ import math
 from pyspark.sql import functions as F
 
 from leadspark.operators.models import ModelSpec, fit, score
-from leadspark.plans import selection
+from leadspark.plans import prepare, selection, training
 from leadspark.sources.contacts import write_checked
 
 
@@ -26,3 +26,13 @@ def test_logistic_model_scores_after_a_checked_write(spark, tmp_path):
     write_checked(rows, str(tmp_path / "rows"))
     model = fit(ModelSpec("logistic_regression"), rows, ["a"])
     assert score(model, rows).where("score BETWEEN 0 AND 1").count() == 200
+
+
+def test_model_comparisons_after_a_checked_write(spark, small):
+    prepare.prepare_training_table(spark, small)
+    logistic = ModelSpec("logistic_regression", {"max_iter": 20})
+    found = training.compare_models(spark, small, (logistic, ModelSpec("majority"))).collect()
+    assert sorted(r["rank"] for r in found) == list(range(1, 7)) and {r.feature_set for r in found} == {"classical", "llm", "all"}
+    report = training.overfit_report(spark, small, 2, (logistic,)).collect()
+    assert {r.feature_set for r in report} == {"classical", "llm", "all", "lasso"}
+    assert all(abs(r.f1_gap - (r.train_f1 - r.test_f1)) < 1e-9 for r in report)
