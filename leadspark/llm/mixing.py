@@ -9,9 +9,10 @@ one multiplier per source, under a ceiling:
 
 The multipliers solve a convex dual problem by Newton's method.  A rate depends
 only on source and prior rate, so sizes are added up by these two once, and each
-iteration is an aggregation of that small table that returns two sums per source.  The rates are then rounded into whole copies along the documents of
-a source in order of size, so that rounding errors cancel; what is left of a
-source's error is closed by rounding a few documents the other way.
+iteration is an aggregation of that small table that returns two sums per source.
+The rates are then rounded into whole copies along the documents of a source in
+order of size, so that rounding errors cancel; what is left of a source's error
+is closed by rounding a few documents the other way.
 """
 
 from __future__ import annotations
