@@ -6,10 +6,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_if_stored(spark: SparkSession, path: str, **options) -> DataFrame | None:
+def read_if_stored(spark: SparkSession, path: str, schema: str | None = None, **options) -> DataFrame | None:
     """The Parquet table at ``path``, or None if there is none; other errors are raised."""
+    reader = spark.read.options(**options)
     try:
-        return spark.read.options(**options).parquet(path)
+        return (reader.schema(schema) if schema else reader).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
