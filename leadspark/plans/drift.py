@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from leadspark.operators import drift
 from leadspark.operators.labels import label_engagement
+from leadspark.operators.onset import shift_by_date
 from leadspark.operators.ordering import with_position
 from leadspark.operators.ranking import ranking_quality
 from leadspark.operators.separation import cross_scored
@@ -365,3 +366,8 @@ out AS (SELECT feature, 'wasserstein' AS method,
         SELECT feature, 'jensen_shannon', sqrt(greatest(d, 0.0)) FROM js)
 SELECT feature, method, distance, coalesce(distance >= 0.1, false) AS drift FROM out
 """
+
+
+def drift_onset(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of the log, how far the inputs since then differ from those before; the day of the largest shift."""
+    return shift_by_date(predictions(spark, folder), drift.NUMERIC_FEATURES, drift.CATEGORICAL_FEATURES)

@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import uuid
 
+from pyspark.ml.regression import IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadspark.functions.stats import normal_two_sided_udf
-from leadspark.operators import ranking
+from leadspark.operators import calibration, ranking
 from leadspark.operators.drift import P_THRESHOLD
 from leadspark.operators.labels import LABEL_ENGAGEMENT_SQL, engagement_label
 from leadspark.operators.ordering import with_position
 from leadspark.plans.contacts import contacts, labelled
 from leadspark.plans.drift import SPLIT_AT
-from leadspark.plans.scores import scored
-from leadspark.session import new_work_path
+from leadspark.plans.scores import scored, scored_labelled
+from leadspark.session import lasting_path, new_work_path
 from leadspark.sources.contacts import write_csv_checked
+from leadspark.sources.stored import read_if_stored
 from leadspark.sources.tables import read_table
 
 CONTACT_DETAILS = ("firstname", "lastname", "jobtitle", "companyname", "email", "phone", "linkedinurl")
@@ -97,3 +101,35 @@ def concept_drift(spark: SparkSession, folder: str, split_at: dt.datetime = SPLI
     tested = per.withColumn("p_value", normal_two_sided_udf(z))
     return tested.select("confidence", "n_ref", "n_cur", "rate_ref", "rate_cur", "p_value",
                          F.coalesce(F.col("p_value") < P_THRESHOLD, F.lit(False)).alias("drift"))
+
+
+def save_curve(spark: SparkSession, folder: str, curve: IsotonicRegressionModel) -> None:
+    """Keep a calibration curve for later scorings; earlier curves stay."""
+    curves, name = lasting_path(spark, "score_curves", folder), uuid.uuid4().hex
+    curve.save(os.path.join(curves, name))
+    saved = spark.createDataFrame([(name, dt.datetime.now(dt.timezone.utc))], "name string, saved_at timestamp")
+    saved.coalesce(1).write.mode("append").parquet(os.path.join(curves, "saved"))
+
+
+def saved_curve(spark: SparkSession, folder: str) -> IsotonicRegressionModel | None:
+    """The calibration curve saved last, or None if there is none."""
+    curves = lasting_path(spark, "score_curves", folder)
+    saved = read_if_stored(spark, os.path.join(curves, "saved"))
+    return saved and IsotonicRegressionModel.load(
+        os.path.join(curves, saved.agg(F.max_by("name", "saved_at")).first()[0]))
+
+
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scored lead with its chance of engagement, by a curve learnt from the outcomes and saved."""
+    curve = calibration.fit_curve(scored_labelled(spark, folder))
+    if curve is not None:
+        save_curve(spark, folder, curve)
+    return calibration.with_probability(scored(spark, folder), curve).select("lead_id", "score", "probability")
+
+
+def misjudged_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of leads that engage more or less often than their calibrated scores say."""
+    evidence = scored_labelled(spark, folder)
+    rated = calibration.with_probability(evidence, calibration.fit_curve(evidence))
+    about = contacts(spark, folder).select("lead_id", *calibration.SEGMENT_COLUMNS)
+    return calibration.misjudged_segments(rated.join(about, "lead_id"))
