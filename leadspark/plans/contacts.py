@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadspark.operators import labels, profile, split
+from leadspark.operators import erase, labels, profile, split
 from leadspark.operators.anonymize import pseudonym, remove_values
 from leadspark.operators.contact_state import current_state, merge_export, state_history
 from leadspark.session import lasting_path, new_work_path
 from leadspark.sources.contacts import clean_contacts, read_contacts, write_checked
+from leadspark.sources.tables import read_table
 
 # Personal-data columns of the export, and its id/state columns: never model inputs.
 PERSONAL_COLUMNS = ("email", "firstname", "lastname", "phone", "linkedinurl", "picture",
@@ -210,3 +211,9 @@ SELECT lead_id,
        CAST(u < (SELECT CASE WHEN n > 0 THEN pos / n END FROM st) AS INTEGER) AS random_prediction
 FROM d
 """
+
+
+def erase_people(spark: SparkSession, folder: str, people: DataFrame) -> DataFrame:
+    """Write a new data folder without anything about ``people`` (``_id``); rows removed and changed per table."""
+    tables = {name: read_table(spark, folder, name) for name in erase.ERASED_TABLES}
+    return erase.erase_people(spark, tables, people.select("_id").distinct(), new_work_path(spark, "erased"))

@@ -13,7 +13,7 @@ import datetime as dt
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +23,11 @@ from leadspark.sources.stored import read_if_stored
 from leadspark.streaming.archive import read_lines
 
 STORED = ("hour timestamp, measure string, name string, n long, min_ms double, max_ms double, sketch binary, "
-          "batch_id long, date date")
+          "batch_id long, month date")
+
+
+def _month(day: Column) -> Column:
+    return F.trunc(day, "month").alias("month")
 
 
 def _newest(stored: DataFrame) -> DataFrame:
@@ -37,16 +41,16 @@ def _start(spark: SparkSession, landing: str, target: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         new = summarise(batch).persist()
-        dates = [r[0] for r in new.select(F.to_date("hour")).distinct().collect()]  # so that only these folders are read
+        months = [r[0] for r in new.select(_month(F.col("hour"))).distinct().collect()]  # so that only these folders are read
         stored = read_if_stored(session, target, schema=STORED)
-        if stored is not None and dates:
-            touched = stored.where(F.col("date").isin(dates) & (F.col("batch_id") < batch_id)).alias("old").join(
+        if stored is not None and months:
+            touched = stored.where(F.col("month").isin(months) & (F.col("batch_id") < batch_id)).alias("old").join(
                 new.select(*SUMMARY_KEY).alias("new"),
                 (F.col("old.hour") == F.col("new.hour")) & F.col("old.name").eqNullSafe(F.col("new.name")), "left_semi")
             summaries = merged(new.unionByName(_newest(touched)), *SUMMARY_KEY)
         else:
             summaries = new
-        (summaries.withColumn("date", F.to_date("hour")).write.mode("overwrite").partitionBy("date")
+        (summaries.select("*", _month(F.col("hour"))).write.mode("overwrite").partitionBy("month")
          .parquet(os.path.join(target, f"batch_id={batch_id}")))
         new.unpersist()
 
@@ -71,9 +75,9 @@ def stored_summaries(spark: SparkSession, target: str, since: dt.date | None = N
     """The current summaries, of the dates from ``since`` up to before ``until`` if given."""
     stored = spark.read.schema(STORED).parquet(target)
     if since:
-        stored = stored.where(F.col("date") >= F.lit(since))
+        stored = stored.where((F.col("month") >= _month(F.lit(since))) & (F.to_date("hour") >= F.lit(since)))
     if until:
-        stored = stored.where(F.col("date") < F.lit(until))
+        stored = stored.where((F.col("month") <= _month(F.lit(until))) & (F.to_date("hour") < F.lit(until)))
     return _newest(stored)
 
 
