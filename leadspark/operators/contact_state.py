@@ -11,7 +11,7 @@ The merge is an upsert into a stored state table:
 Incoming rows already in the ledger are skipped, so applying an export again
 changes nothing, and because every combination rule (latest, earliest,
 count) is associative and commutative, exports may arrive in any order.
-Each merge writes a new state version; nothing is rewritten in place.
+Each merge of new rows writes a new state version; nothing is rewritten in place.
 """
 
 from __future__ import annotations
@@ -65,6 +65,8 @@ def merge_export(spark: SparkSession, root: str, export: DataFrame) -> DataFrame
         saved = stored.select("merge").distinct()  # one id per merge
         ledger = spark.read.parquet(ledger_path).join(F.broadcast(saved), "merge", "left_semi")
         fresh = export.join(ledger.select("lead_id"), "lead_id", "left_anti")
+        if fresh.isEmpty():
+            return state
     else:
         version, state, fresh = 0, None, export
     nxt = version + 1

@@ -17,6 +17,7 @@ def test_merge_is_idempotent_and_order_free(spark, odd):
     merge_export(spark, a, early)
     merge_export(spark, a, late)
     state_a = merge_export(spark, a, late)  # applied again: no change
+    assert spark.read.parquet(f"{a}/state").select("version").distinct().count() == 2
     b = tempfile.mkdtemp(prefix="state-b-")
     merge_export(spark, b, late)
     state_b = merge_export(spark, b, early)
