@@ -28,6 +28,13 @@ def test_logistic_model_scores_after_a_checked_write(spark, tmp_path):
     assert score(model, rows).where("score BETWEEN 0 AND 1").count() == 200
 
 
+def test_random_forest_scores_after_a_checked_write(spark, tmp_path):
+    rows = spark.range(200).selectExpr("id AS lead_id", "cast(id % 2 AS int) AS engaged", "id % 7 + id % 2 AS a")
+    write_checked(rows, str(tmp_path / "rows"))
+    model = fit(ModelSpec("random_forest", {"trees": 3}), rows, ["a"])
+    assert score(model, rows).where("score BETWEEN 0 AND 1").count() == 200
+
+
 def test_model_comparisons_after_a_checked_write(spark, small):
     prepare.prepare_training_table(spark, small)
     logistic = ModelSpec("logistic_regression", {"max_iter": 20})
