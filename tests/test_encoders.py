@@ -55,3 +55,16 @@ def test_long_form_keeps_exact_category_names(spark):
     rows = spark.createDataFrame([(1, "b"), (2, "B")], "lead_id long, x string")
     out = {(r["lead_id"], r["dummy"]): r["value"] for r in enc.long_form(rows).collect()}
     assert out == {(1, "x_B"): 0, (1, "x_b"): 1, (2, "x_B"): 1, (2, "x_b"): 0}
+
+
+def test_a_frequent_value_does_not_gather_rows_in_one_partition(spark):
+    train = spark.range(100).selectExpr("id AS lead_id", "if(id % 10 = 0, 'rare', 'frequent') AS c", "cast(id % 2 AS int) AS engaged")
+    enc = TargetEncoder.fit(train, ["c"])
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the lookup's size were unknown
+    try:
+        encoded = enc.add_columns(train.repartition(8, "lead_id"))
+        sizes = [r["count"] for r in encoded.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sum(sizes) == 100 and max(sizes) < 50
