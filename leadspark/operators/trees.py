@@ -200,10 +200,10 @@ def rows_per_node(df: DataFrame, trees_: list[Tree], features: list[str]) -> Dat
     def count(frames):
         arrays = bc.value
         total = np.zeros(arrays.left.shape, dtype=np.int64)
-        tree = np.arange(arrays.left.shape[0])[None, :]
+        first = np.arange(total.shape[0])[None, :] * total.shape[1]  # each tree's first node in the flat array
         for pdf in frames:
             for node, arrived in _levels(pdf[names].to_numpy(dtype=np.float64), arrays):
-                np.add.at(total, (np.broadcast_to(tree, node.shape)[arrived], node[arrived]), 1)
+                total += np.bincount((first + node)[arrived], minlength=total.size).reshape(total.shape)
         at_tree, at_node = np.nonzero(total)
         yield pd.DataFrame({"tree": at_tree, "node": at_node, "rows": total[at_tree, at_node]})
 
