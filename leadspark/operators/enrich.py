@@ -84,6 +84,44 @@ def unanswered(profiles: DataFrame, presets: list[str], model: str, stored: Data
         known, ["lead_id", "_text", "preset"], "left_anti").drop("_text")
 
 
+def affordable(questions: DataFrame, model: str, prices: DataFrame, budget_usd: float | None,
+               batch_size: int = 10, chars: str = "chars") -> DataFrame:
+    """The ``questions`` (contact and ``preset``) that calls within the budget can reach.
+
+    Calls are admitted in the order of preset and lead_id until the budget is
+    spent.  Where that is follows from the lengths of the texts (``chars``), so
+    only the texts that are sent need to be gathered into prompts.  The few
+    questions around the limit are kept; ``admit_calls`` decides about them.
+    """
+    if budget_usd is None:
+        return questions
+    lengths = questions.select("preset", "lead_id", chars).persist()  # ordering reads them twice
+    ranked = with_position(lengths, [F.col("lead_id")], "_pos", ["preset"])
+    place = F.col("_pos") - 1
+    number = F.length((place % batch_size).cast("string")) + 3  # "[0] "
+    batches = ranked.groupBy("preset", F.floor(place / batch_size).alias("batch")).agg(
+        (F.sum(F.col(chars) + number) + 2 * (F.count(F.lit(1)) - 1)).alias("_rows"), F.max("lead_id").alias("_last"))
+    head = F.coalesce(*[F.when(F.col("preset") == p, F.length(prompt_for(p, F.lit("")))) for p in PRESET_QUESTIONS])
+    priced = batches.withColumn("model", F.lit(model)).join(F.broadcast(prices), "model", "left").select(
+        "preset", "batch", "_last", estimate_cost(head + F.col("_rows")).alias("_cost"))
+    spent = running_totals(priced, [F.col("preset"), F.col("batch")], {"_spent": F.col("_cost")})
+    # Sums may differ in their last digits from those that admit the calls.
+    reached = spent.where(F.col("_spent") - F.col("_cost") < budget_usd + 1e-6 * abs(budget_usd))
+    ends = {r["preset"]: r["last"] for r in reached.groupBy("preset").agg(F.max("_last").alias("last")).collect()}
+    lengths.unpersist()
+    known = [last for last in ends.values() if last is not None]
+
+    def up_to(last):
+        return F.col("lead_id").isNull() | (F.col("lead_id") <= F.lit(last))  # nulls come first
+
+    within = F.lit(False)
+    for preset, last in ends.items():  # one per preset
+        within |= (F.col("preset") == preset) & up_to(last)
+    # The second condition is about contacts alone, so no text is made for those beyond it.
+    within &= up_to(max(known, default=None))
+    return questions.where(within)
+
+
 def batch_contacts(profiles: DataFrame, batch_size: int = 10, text: str = "profile_text") -> DataFrame:
     """Group contacts into numbered batches of ``batch_size`` in lead_id order.
 
@@ -113,9 +151,19 @@ def prompt_for(preset: str, rows: Column) -> Column:
     return F.concat(F.lit(head), rows)
 
 
-def estimate_tokens(text: Column) -> Column:
-    """Offline token estimate: about four characters per token."""
-    return F.ceil(F.length(text) / 4.0).cast("long")
+def estimate_tokens(chars: Column) -> Column:
+    """Offline token estimate for a text's length: about four characters per token."""
+    return F.ceil(chars / 4.0).cast("long")
+
+
+EXPECTED_OUTPUT_TOKENS = 300
+
+
+def estimate_cost(chars: Column, expected_output_tokens: int = EXPECTED_OUTPUT_TOKENS) -> Column:
+    """Estimated dollars for a prompt of ``chars`` characters, on rows joined with their model's prices."""
+    cost = (estimate_tokens(chars) * F.col("input_usd_per_mtok")
+            + F.lit(expected_output_tokens) * F.col("output_usd_per_mtok")) / 1e6
+    return F.coalesce(cost, F.lit(0.0))
 
 
 def prompt_key(model: Column, prompt: Column) -> Column:
@@ -124,17 +172,16 @@ def prompt_key(model: Column, prompt: Column) -> Column:
 
 
 def admit_calls(calls: DataFrame, model: str, prices: DataFrame, budget_usd: float | None,
-                expected_output_tokens: int = 300) -> DataFrame:
+                expected_output_tokens: int = EXPECTED_OUTPUT_TOKENS) -> DataFrame:
     """Price calls (``preset``, ``batch``, ``prompt`` and more) and admit them while the budget lasts.
 
     Without a budget every call is admitted.
     """
     keyed = calls.withColumn("model", F.lit(model)).withColumn(
         "prompt_key", prompt_key(F.col("model"), F.col("prompt")))
-    cost = (estimate_tokens(F.col("prompt")) * F.col("input_usd_per_mtok")
-            + F.lit(expected_output_tokens) * F.col("output_usd_per_mtok")) / 1e6
     priced = keyed.join(F.broadcast(prices), "model", "left").withColumn(
-        "est_cost_usd", F.coalesce(cost, F.lit(0.0))).drop("input_usd_per_mtok", "output_usd_per_mtok")
+        "est_cost_usd", estimate_cost(F.length("prompt"), expected_output_tokens)).drop(
+            "input_usd_per_mtok", "output_usd_per_mtok")
     if budget_usd is None:
         return priced.withColumn("admitted", F.lit(True))
     ranked = running_totals(priced, [F.col("preset"), F.col("batch")], {"_spent": F.col("est_cost_usd")})

@@ -52,6 +52,24 @@ def test_batches_budget_retries_and_matching(spark):
     assert len(got) == 10 * admitted
 
 
+def test_only_affordable_texts_become_prompts(spark):
+    # Made-up contacts, one of them twice and one without an id; their texts differ in length.
+    ids = [None, 7, *range(7, 60)]
+    asked = spark.createDataFrame([(p, i, "x" * (40 + (i or 0))) for p in ("industry", "seniority") for i in ids],
+                                  "preset string, lead_id long, profile_text string").withColumn("chars", F.length("profile_text"))
+    prices = spark.createDataFrame([("m", 1000.0, 0.0)], "model string, input_usd_per_mtok double, output_usd_per_mtok double")
+
+    def admitted(questions, budget):
+        planned = enrich.plan_calls(enrich.batch_contacts(questions), ["industry", "seniority"], "m", prices, budget)
+        return sorted((r["preset"], r["batch"], r["prompt"]) for r in planned.where("admitted").collect())
+
+    for budget, least, most in ((0.5, 1, 5), (1.8, 7, 11), (100.0, 12, 12)):  # in the first preset, the second, never
+        some = enrich.affordable(asked, "m", prices, budget)
+        assert admitted(some, budget) == admitted(asked, budget)
+        assert some.count() <= 10 * len(admitted(asked, budget)) + 1
+        assert least <= len(admitted(asked, budget)) <= most
+
+
 def _counting_client(calls, fail_on=None):
     """A made-up model for the test: answers each text with its length, items in reverse."""
     def factory():
