@@ -1,5 +1,6 @@
 """Log and enrichment-reply parsing on made-up lines, including broken ones."""
 
+from leadspark.sources import enrichment
 from leadspark.sources.enrichment import parse_enrichment_responses
 from leadspark.sources.logs import parse_prediction_lines, parse_request_lines
 
@@ -97,3 +98,10 @@ def test_replies_must_be_one_json_value(spark):
                                   "call_id long, preset string, lead_ids array<long>, response string").selectExpr(
         "*", "'ok' AS status", "timestamp'2025-01-06' AS requested_at")
     assert sorted(r.lead_id for r in parse_enrichment_responses(calls).collect()) == [0, 5]
+
+
+def test_filters_do_not_read_replies_again(spark):
+    calls = spark.createDataFrame([], "call_id long, preset string, lead_ids array<long>, requested_at timestamp, "
+                                      "status string, response string")
+    plan = enrichment.enrichment_items(calls.repartition(2))._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Filter" in line and "from_json" in line]
