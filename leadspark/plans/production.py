@@ -31,7 +31,7 @@ from leadspark.plans.prepare import training_rows, validate_leads
 from leadspark.session import lasting_path, new_work_path
 from leadspark.sources.contacts import write_checked
 from leadspark.sources.enrichment import PRESETS
-from leadspark.sources.stored import read_if_stored
+from leadspark.sources.stored import read_if_stored, stored_copy
 
 # What is saved about a model; written last, so only complete models have it.
 ABOUT = ("model_version string, saved_at timestamp, n_train bigint, n_test bigint, n_features int, "
@@ -79,7 +79,7 @@ def fit_and_save(spark: SparkSession, rows: DataFrame, models: str, params: dict
     version = "gbt-" + uuid.uuid4().hex[:12]
     saved = SavedModel(os.path.join(models, version), version)
     fitted = fit_features(rows.where(F.col("split") == "train"))
-    m = fitted.transform(rows, keep=("engaged", "split")).persist()
+    m = stored_copy(fitted.transform(rows, keep=("engaged", "split")), "matrix")
     train, test = m.where(F.col("split") == "train"), m.where(F.col("split") == "test")
     model = fit(ModelSpec("boosted_trees", params), train, fitted.columns)
     model.save(os.path.join(saved.path, "model"))
@@ -93,7 +93,6 @@ def fit_and_save(spark: SparkSession, rows: DataFrame, models: str, params: dict
                                   ["test"]).first()
     metrics = {k: ev and ev[k] for k in ("f1", "precision", "recall", "roc_auc")}  # none without test rows
     n = {r["split"]: r["count"] for r in m.groupBy("split").count().collect()}  # two rows
-    m.unpersist()
     about = (version, datetime.now(timezone.utc), n.get("train", 0), n.get("test", 0),
              len(fitted.columns), *metrics.values())
     spark.createDataFrame([about], ABOUT).coalesce(1).write.parquet(os.path.join(saved.path, "about"))
@@ -136,11 +135,8 @@ def deployed_model(spark: SparkSession, models: str) -> SavedModel | None:
 
 def train_production_model(spark: SparkSession, folder: str) -> SavedModel:
     """Train, save and deploy a model for the data of ``folder``."""
-    rows, models = split_rows(spark, folder).persist(), models_path(spark, folder)
-    try:
-        saved = train_and_save(spark, rows, models)
-    finally:
-        rows.unpersist()
+    models = models_path(spark, folder)
+    saved = train_and_save(spark, stored_copy(split_rows(spark, folder), "split_rows"), models)
     deploy(spark, models, saved)
     return saved
 
@@ -178,11 +174,8 @@ def retrain(spark: SparkSession, rows: DataFrame, models: str, new_from: datetim
 def retrain_on_new_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Retrain the production model with the newest labels, and deploy the result if it is better."""
     exported = contacts(spark, folder).select("lead_id", "exported_at")
-    rows = split_rows(spark, folder).join(exported, "lead_id").persist()
-    try:
-        return retrain(spark, rows, models_path(spark, folder))
-    finally:
-        rows.unpersist()
+    rows = stored_copy(split_rows(spark, folder).join(exported, "lead_id"), "split_rows")
+    return retrain(spark, rows, models_path(spark, folder))
 
 
 def train_and_export_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -43,3 +43,11 @@ def test_model_comparisons_after_a_checked_write(spark, small):
     report = training.overfit_report(spark, small, 2, (logistic,)).collect()
     assert {r.feature_set for r in report} == {"classical", "llm", "all", "lasso"}
     assert all(abs(r.f1_gap - (r.train_f1 - r.test_f1)) < 1e-9 for r in report)
+
+
+def test_fits_read_stored_rows(spark, small, capsys):
+    m, cols = training.matrix(spark, small)
+    m.explain()
+    plan = capsys.readouterr().out
+    assert "Scan parquet" in plan and "Join" not in plan  # not all that led to the rows
+    assert set(cols) < set(m.columns) and m.where("engaged IS NULL").count() == 0
